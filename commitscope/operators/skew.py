@@ -1,0 +1,86 @@
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
+
+A plain shuffle join sends every row of a key to one task, so a key holding
+a third of the history becomes one task holding a third of the data.  The
+join here finds the heaviest keys of the large side first (a cheap,
+map-side combined count), spreads each hot key's large-side rows over
+several salt values by a hash of the row, and repeats the matching
+small-side rows once per salt value.  Cold keys keep salt 0 and join as
+usual.  The hot-key table is capped at ``max_hot_keys`` rows, so
+broadcasting it is safe at any data size; salts are deterministic, so a
+recomputed task after an executor loss produces the same rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Rows of one key that one join task should handle at most.
+DEFAULT_ROWS_PER_SPLIT = 2_000_000
+# Number of keys that can be treated as hot (bounds the broadcast table).
+DEFAULT_MAX_HOT_KEYS = 1000
+# Upper bound on the splits of one key (bounds the small-side repetition).
+DEFAULT_MAX_SPLITS = 65536
+
+
+def hot_keys(
+    big: DataFrame,
+    key: str,
+    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    max_splits: int = DEFAULT_MAX_SPLITS,
+) -> DataFrame:
+    """(key, splits) for the heaviest keys of ``big`` above ``rows_per_split`` rows.
+
+    At most ``max_hot_keys`` rows.
+    """
+    counts = big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("rows"))
+    splits = F.least(F.ceil(F.col("rows") / F.lit(rows_per_split)), F.lit(max_splits)).cast("int")
+    return (
+        counts.where(F.col("rows") > rows_per_split)
+        .orderBy(F.desc("rows"))
+        .limit(max_hot_keys)
+        .select(key, splits.alias("splits"))
+    )
+
+
+def salted_join(
+    small: DataFrame,
+    big: DataFrame,
+    key: str,
+    big_row_id: list[Column],
+    condition=None,
+    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+) -> DataFrame:
+    """Inner join of ``small`` and ``big`` on their common column ``key``.
+
+    ``big_row_id`` are columns of ``big`` whose hash spreads a hot key's rows
+    over its salts; ``condition`` is an optional extra predicate over both
+    sides (a function of the two DataFrames).  The result holds the columns
+    of both inputs once (``key`` once).
+    """
+    hot = F.broadcast(hot_keys(big, key, rows_per_split, max_hot_keys))
+    big_salted = big.join(hot, key, "left").withColumn(
+        "_salt",
+        F.when(F.col("splits").isNull(), F.lit(0)).otherwise(
+            F.pmod(F.xxhash64(*big_row_id), F.col("splits")).cast("int")
+        ),
+    ).drop("splits")
+    small_salted = small.join(hot, key, "left").withColumn(
+        "_salt",
+        F.explode(
+            F.when(F.col("splits").isNull(), F.array(F.lit(0))).otherwise(
+                F.sequence(F.lit(0), F.col("splits") - 1)
+            )
+        ),
+    ).drop("splits")
+    on = [small_salted[key] == big_salted[key], small_salted["_salt"] == big_salted["_salt"]]
+    if condition is not None:
+        on.append(condition(small_salted, big_salted))
+    joined = small_salted.join(big_salted, on, "inner")
+    cols = [small_salted[c] for c in small_salted.columns if c != "_salt"] + [
+        big_salted[c] for c in big_salted.columns if c not in (key, "_salt")
+    ]
+    return joined.select(*cols)
