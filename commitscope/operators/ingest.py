@@ -88,7 +88,7 @@ def recent_commits(
                     "repo_language", "message", "repo_name", "repo_full_name"),
         key="login",
         big_row_id=[F.col("sha"), F.col("repo_full_name"), F.col("author_date")],
-        condition=lambda s, b: b["author_date"] > s["cutoff"],
+        condition=lambda s, b: b("author_date") > s("cutoff"),
         rows_per_split=rows_per_split,
     )
     cols = [

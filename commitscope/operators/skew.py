@@ -57,8 +57,8 @@ def salted_join(
     """Inner join of ``small`` and ``big`` on their common column ``key``.
 
     ``big_row_id`` are columns of ``big`` whose hash spreads a hot key's rows
-    over its salts; ``condition`` is an optional extra predicate over both
-    sides (a function of the two DataFrames).  The result holds the columns
+    over its salts; ``condition`` is an optional extra predicate, a function
+    of two column getters ``(left, right)`` for the small and big side.  The result holds the columns
     of both inputs once (``key`` once).
     """
     hot = F.broadcast(hot_keys(big, key, rows_per_split, max_hot_keys))
@@ -76,11 +76,16 @@ def salted_join(
             )
         ),
     ).drop("splits")
-    on = [small_salted[key] == big_salted[key], small_salted["_salt"] == big_salted["_salt"]]
+    s, b = small_salted.alias("_s"), big_salted.alias("_b")
+
+    def left(name):
+        return F.col(f"_s.{name}")
+
+    def right(name):
+        return F.col(f"_b.{name}")
+
+    on = (left(key) == right(key)) & (left("_salt") == right("_salt"))
     if condition is not None:
-        on.append(condition(small_salted, big_salted))
-    joined = small_salted.join(big_salted, on, "inner")
-    cols = [small_salted[c] for c in small_salted.columns if c != "_salt"] + [
-        big_salted[c] for c in big_salted.columns if c not in (key, "_salt")
-    ]
-    return joined.select(*cols)
+        on = on & condition(left, right)
+    cols = [left(c) for c in small.columns] + [right(c) for c in big.columns if c != key]
+    return s.join(b, on, "inner").select(*cols)

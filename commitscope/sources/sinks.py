@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from commitscope import schemas
 
 
-def _folder(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
-
-
 def existing_batches(spark: SparkSession, root: str) -> list[int]:
     """Batch ids already present under ``root`` (folders ``batch_id=N``)."""
     jvm = spark.sparkContext._jvm
@@ -50,14 +46,15 @@ def read_commit_log(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 def append_commit_log(
-    spark: SparkSession, records: DataFrame, log_dir: str, batch_id: int, order=None
+    spark: SparkSession, records: DataFrame, log_dir: str, batch_id: int, order=None, keep=()
 ) -> DataFrame:
     """Append ``records`` (key, value, [order columns]) as batch ``batch_id``.
 
     Each record gets a new log position ``seq``: unique, and rising in write
     order (``order`` columns, when given) and after every record of the
-    earlier batches.  Writing batch ``batch_id`` again replaces it.  Returns
-    the stored batch as (seq, key, value).
+    earlier batches.  ``keep`` names extra columns stored alongside (readers
+    with the envelope schema do not see them).  Writing batch ``batch_id``
+    again replaces it.  Returns the stored batch.
     """
     earlier = [b for b in existing_batches(spark, log_dir) if b < batch_id]
     base = 0
@@ -69,11 +66,11 @@ def append_commit_log(
     if order:
         ordered = records.repartitionByRange(*order).sortWithinPartitions(*order)
     batch = ordered.select(
-        (F.lit(base).cast("bigint") + F.monotonically_increasing_id()).alias("seq"), "key", "value"
+        (F.lit(base).cast("bigint") + F.monotonically_increasing_id()).alias("seq"), "key", "value", *keep
     )
     target = f"{log_dir}/batch_id={batch_id}"
     batch.write.mode("overwrite").parquet(target)
-    return spark.read.schema(schemas.ENVELOPE).parquet(target)
+    return spark.read.parquet(target)
 
 
 # ------------------------------------------------------------- metric logs
