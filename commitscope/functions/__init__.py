@@ -2,22 +2,22 @@
 
 from commitscope.functions.intervals import DEFAULT_AS_OF, interval_cutoff
 from commitscope.functions.json_codec import (
-    decode_account,
-    decode_commit,
     encode_commit,
     parse_local_date_time,
-    strict_object,
+    with_decoded_account,
+    with_decoded_commit,
+    with_strict_object,
 )
 from commitscope.functions.times import DEFAULT_ZONE, localize
 
 __all__ = [
     "DEFAULT_AS_OF",
     "DEFAULT_ZONE",
-    "decode_account",
-    "decode_commit",
     "encode_commit",
     "interval_cutoff",
     "localize",
     "parse_local_date_time",
-    "strict_object",
+    "with_decoded_account",
+    "with_decoded_commit",
+    "with_strict_object",
 ]

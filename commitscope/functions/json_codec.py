@@ -8,7 +8,7 @@ closing brace is ignored and of a repeated field the last one wins.
 
 Spark's ``from_json`` is more lenient by default (single quotes, NaN), keeps
 unknown fields silently and turns an object found in a string field into its
-JSON text.  ``strict_object`` closes each gap with a guard that stays inside
+JSON text.  ``with_strict_object`` closes each gap with a guard that stays inside
 the JVM: parser options, a corrupt-record column, a field-name check with
 ``json_object_keys`` and, only for values that look like an object or array,
 a typed re-parse into ``VARIANT``.
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
@@ -60,28 +60,40 @@ def _schema(fields, data_type) -> StructType:
     )
 
 
-def strict_object(value: Column, fields) -> Column:
-    """Decode ``value`` as one flat JSON object with the given field names.
+def with_strict_object(df: DataFrame, value: str, fields, out: str) -> DataFrame:
+    """Add ``out``: ``value`` decoded as one flat JSON object with ``fields``.
 
-    Returns a struct with one string field per name plus ``ok``: true when the
-    value is a strict JSON object whose names are all among ``fields`` and whose
-    values are scalars.  Numbers and booleans come back as their text.  When
-    ``ok`` is false the fields are still filled as far as Spark could read them
-    and must not be used.
+    ``out`` is a struct with one string field per name plus ``ok``: true when
+    the value is a strict JSON object whose names are all among ``fields`` and
+    whose values are scalars.  Numbers and booleans come back as their text.
+    When ``ok`` is false the fields must not be used.
+
+    The parse runs in its own projection so every later reference reads the
+    parsed struct instead of parsing again.
     """
     fields = tuple(fields)
-    parsed = F.from_json(value, _schema(fields, StringType()), STRICT_JSON_OPTIONS)
-    known = F.array(*[F.lit(f) for f in fields])
-    names_ok = F.coalesce(
-        F.forall(F.json_object_keys(value), lambda k: F.array_contains(known, k)), F.lit(False)
+    p, k, v = f"_{out}_p", f"_{out}_k", f"_{out}_v"
+    df = df.withColumns(
+        {
+            p: F.from_json(F.col(value), _schema(fields, StringType()), STRICT_JSON_OPTIONS),
+            k: F.json_object_keys(F.col(value)),
+        }
     )
+    parsed = F.col(p)
     # An object or array in a field comes back as JSON text starting with a
     # brace or bracket.  A plain string may start the same way, so only those
-    # rows are re-parsed with VARIANT fields to learn the real JSON type.
+    # rows are parsed again with VARIANT fields to learn the real JSON type.
     looks_nested = reduce(
         lambda a, b: a | b, [F.substring(parsed[f], 1, 1).isin("{", "[") for f in fields]
     )
-    typed = F.from_json(value, _schema(fields, VariantType()), STRICT_JSON_OPTIONS)
+    df = df.withColumn(
+        v,
+        F.when(
+            looks_nested,
+            F.from_json(F.col(value), _schema(fields, VariantType()), STRICT_JSON_OPTIONS),
+        ),
+    )
+    typed = F.col(v)
     scalars_only = reduce(
         lambda a, b: a & b,
         [
@@ -89,42 +101,47 @@ def strict_object(value: Column, fields) -> Column:
             for f in fields
         ],
     )
+    known = F.array(*[F.lit(f) for f in fields])
+    names_ok = F.coalesce(F.forall(F.col(k), lambda n: F.array_contains(known, n)), F.lit(False))
     ok = (
-        value.isNotNull()
+        F.col(value).isNotNull()
         & parsed.isNotNull()
         & parsed[CORRUPT].isNull()
         & names_ok
-        & F.when(looks_nested, scalars_only).otherwise(F.lit(True))
+        & (typed.isNull() | scalars_only)
     )
-    return F.struct(F.coalesce(ok, F.lit(False)).alias("ok"), *[parsed[f].alias(f) for f in fields])
+    decoded = F.struct(F.coalesce(ok, F.lit(False)).alias("ok"), *[parsed[f].alias(f) for f in fields])
+    return df.withColumn(out, evaluated_once(decoded)).drop(p, k, v)
+
+
+def evaluated_once(expr: Column) -> Column:
+    """``expr`` guarded so that Catalyst computes it in one projection.
+
+    A filter on a decoded field would otherwise be pushed below the decoding
+    projection with the parse inlined into it, once per field it reads, which
+    also pushes the generated code past the size where whole-stage codegen
+    gives up.  The partition id is never negative; being nondeterministic, it
+    keeps filters above this projection.
+    """
+    return F.when(F.spark_partition_id() >= 0, expr)
 
 
 def parse_local_date_time(text: Column) -> Column:
     """Parse local date-time text strictly; null when it is not a real time.
 
-    Accepts yyyy-MM-ddTHH:mm[:ss[.fraction]] with an optional trailing Z, a
-    real calendar date, hours 0-23, minutes and seconds 0-59.  The fraction
-    (up to nine digits) is cut, not rounded, to microseconds.
+    Accepts yyyy-MM-ddTHH:mm[:ss[.fraction]] with an optional trailing Z: the
+    shape is checked by one regular expression, and Spark's string to
+    TIMESTAMP_NTZ cast then rejects impossible dates and times (month 13,
+    30 February, hour 24, second 60) and cuts the fraction, without
+    rounding, to microseconds.
     """
-    p = LOCAL_DATE_TIME_PATTERN
-
-    def part(i):
-        return F.regexp_extract(text, p, i)
-
-    matches = text.rlike(p)
-    hour, minute = part(4).cast("int"), part(5).cast("int")
-    sec_text = F.when(part(6) == "", F.lit("00")).otherwise(part(6))
-    frac = F.rpad(F.substring(part(7), 1, 6), 6, "0")
-    seconds = F.concat(sec_text, F.lit("."), frac).cast("decimal(8,6)")
-    in_range = (hour <= 23) & (minute <= 59) & (sec_text.cast("int") <= 59)
-    ts = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), hour, minute, seconds
+    return F.when(
+        text.rlike(LOCAL_DATE_TIME_PATTERN), F.regexp_replace(text, "Z$", "").try_cast("timestamp_ntz")
     )
-    return F.when(matches & in_range, ts)
 
 
-def decode_commit(value: Column) -> Column:
-    """Decode a commit-log value into a struct of the six commit fields.
+def with_decoded_commit(df: DataFrame, value: str = "value", out: str = "commit") -> DataFrame:
+    """Add ``out``: a commit-log value decoded into the six commit fields.
 
     The struct has ``ok`` (the whole value decodes, including its time),
     ``author``, ``local_date_time``, ``sha``, ``language``, ``message`` and
@@ -132,24 +149,30 @@ def decode_commit(value: Column) -> Column:
     time is ``localDateTime``, else ``dateTime``; a time that is present but not
     a real local date-time makes the whole record undecodable.
     """
-    obj = strict_object(value, COMMIT_FIELDS)
+    raw = f"_{out}_raw"
+    df = with_strict_object(df, value, COMMIT_FIELDS, raw)
+    obj = F.col(raw)
     time_text = F.coalesce(obj["localDateTime"], obj["dateTime"])
     ts = parse_local_date_time(time_text)
     ok = obj["ok"] & (time_text.isNull() | ts.isNotNull())
-    return F.struct(
-        ok.alias("ok"),
-        obj["author"].alias("author"),
-        ts.alias("local_date_time"),
-        obj["sha"].alias("sha"),
-        obj["language"].alias("language"),
-        obj["message"].alias("message"),
-        obj["repository"].alias("repository"),
-    )
-
-
-def decode_account(value: Column) -> Column:
-    """Decode an account-request line into ``ok``, ``account`` and ``interval``."""
-    return strict_object(value, ACCOUNT_FIELDS)
+    return df.withColumn(
+        out,
+        evaluated_once(F.struct(
+            ok.alias("ok"),
+            obj["author"].alias("author"),
+            ts.alias("local_date_time"),
+            obj["sha"].alias("sha"),
+            obj["language"].alias("language"),
+            obj["message"].alias("message"),
+            obj["repository"].alias("repository"),
+        )),
+    ).drop(raw)
+
+
+def with_decoded_account(df: DataFrame, value: str = "value", out: str = "req") -> DataFrame:
+    """Add ``out``: an account-request line decoded into ``ok``, ``account``
+    and ``interval``."""
+    return with_strict_object(df, value, ACCOUNT_FIELDS, out)
 
 
 def local_date_time_text(ts: Column) -> Column:

@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitscope.functions.intervals import DEFAULT_AS_OF, interval_cutoff
-from commitscope.functions.json_codec import decode_account
+from commitscope.functions.json_codec import with_decoded_account
 
 UNDECODABLE = "undecodable"
 
 
 def _with_request(lines: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    req = decode_account(F.col("value"))
-    return lines.withColumn("req", req).withColumn(
+    return with_decoded_account(lines).withColumn(
         "iv", F.when(F.col("req.ok"), interval_cutoff(F.col("req.interval"), as_of))
     )
 
@@ -27,7 +26,7 @@ def _with_request(lines: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 def decode_accounts(lines: DataFrame) -> DataFrame:
     """(seq, account, interval) for every line that decodes; others are absent."""
     return (
-        lines.withColumn("req", decode_account(F.col("value")))
+        with_decoded_account(lines)
         .where(F.col("req.ok"))
         .select("seq", F.col("req.account").alias("account"), F.col("req.interval").alias("interval"))
     )
@@ -36,7 +35,7 @@ def decode_accounts(lines: DataFrame) -> DataFrame:
 def drop_malformed_accounts(lines: DataFrame) -> DataFrame:
     """(seq, value) of every line that does not decode: the quarantine."""
     return (
-        lines.withColumn("req", decode_account(F.col("value")))
+        with_decoded_account(lines)
         .where(~F.col("req.ok"))
         .select("seq", "value")
     )

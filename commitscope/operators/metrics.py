@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 
 from commitscope.operators.records import decoded_field, with_decoded
 
-# Relative standard error of the HyperLogLog++ sketches behind the estimates:
-# 0.5 % keeps a 2 % error bound more than four standard errors away.
-APPROX_RSD = 0.005
+# log2 of the number of buckets of the HLL sketches behind the estimates.  At
+# 2^18 buckets the relative standard error is about 0.2 %, so a 2 % error
+# bound lies some ten standard errors away; each sketch stays a fixed size
+# (a few hundred KB) however many rows it summarises.
+APPROX_LG_K = 18
 
 
 def _present(log: DataFrame) -> DataFrame:
@@ -133,22 +135,22 @@ def top_committers(per_author: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def approx_total_commits(log: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct keys among records with a value (HyperLogLog++).
+def _distinct_estimate(col: str, lg_k: int):
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("double")
+
+
+def approx_total_commits(log: DataFrame, lg_k: int = APPROX_LG_K) -> DataFrame:
+    """Estimated distinct keys among records with a value (HLL sketch).
 
     Each task folds its keys into a fixed-size sketch, so only sketches are
-    shuffled, whatever the number of records.
+    shuffled, whatever the number of records; small counts stay exact.
     """
-    return _present(log).agg(
-        F.coalesce(F.approx_count_distinct("key", rsd), F.lit(0)).cast("double").alias("total_commits_estimate")
-    )
+    return _present(log).agg(_distinct_estimate("key", lg_k).alias("total_commits_estimate"))
 
 
-def approx_total_committers(log: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct authors of decodable records (HyperLogLog++)."""
-    return decodable_authors(log).agg(
-        F.coalesce(F.approx_count_distinct("author", rsd), F.lit(0)).cast("double").alias("total_committers_estimate")
-    )
+def approx_total_committers(log: DataFrame, lg_k: int = APPROX_LG_K) -> DataFrame:
+    """Estimated distinct authors of decodable records (HLL sketch)."""
+    return decodable_authors(log).agg(_distinct_estimate("author", lg_k).alias("total_committers_estimate"))
 
 
 def approx_commits_per_language(log: DataFrame, order: str = "seq") -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commitscope.functions.json_codec import decode_commit
+from commitscope.functions.json_codec import with_decoded_commit
 
 UNDECODABLE = "undecodable"
 NULL_KEY = "null_key"
@@ -20,7 +20,7 @@ _FIELDS = ("author", "local_date_time", "sha", "language", "message", "repositor
 
 def with_decoded(log: DataFrame, value: str = "value") -> DataFrame:
     """Add ``commit``: the decoded struct (``ok`` plus the six fields)."""
-    return log.withColumn("commit", decode_commit(F.col(value)))
+    return with_decoded_commit(log, value, "commit")
 
 
 def decoded_field(name: str) -> Column:

@@ -91,12 +91,12 @@ def top_committers(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 
 def approx_total_commits(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct commits (HyperLogLog++ sketch, well inside 2 %)."""
+    """Estimated distinct commits (HLL sketch, well inside 2 %)."""
     return M.approx_total_commits(tables.commit_log(spark, folder))
 
 
 def approx_total_committers(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct authors (HyperLogLog++ sketch, well inside 2 %)."""
+    """Estimated distinct authors (HLL sketch, well inside 2 %)."""
     return M.approx_total_committers(tables.commit_log(spark, folder))
 
 

@@ -16,8 +16,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that Spark splits into fewer tasks than there are cores.
+
+    Decoding JSON costs far more than reading it, so a small input stored as
+    one or two row groups would keep most cores idle.  Large inputs already
+    have more splits than cores and pass through without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _read(spark: SparkSession, path: str, schema, columns) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*columns)
+    return spread(spark.read.schema(schema).parquet(path).select(*columns))
 
 
 def commit_log(spark: SparkSession, folder: str) -> DataFrame:
