@@ -93,15 +93,15 @@ def accepted_commits(log: DataFrame) -> DataFrame:
     return M.dedup_by_key(log).select("seq")
 
 
-def running_total_commits(log: DataFrame, max_buckets: int = MAX_BUCKETS) -> DataFrame:
+def running_total_commits(log: DataFrame, max_buckets: int = MAX_BUCKETS, min_width: int = MIN_WIDTH) -> DataFrame:
     """(seq, total_commits) at each newly seen key, in log order."""
-    return running_count(accepted_commits(log), [], seq_buckets(log, max_buckets), "total_commits")
+    return running_count(accepted_commits(log), [], seq_buckets(log, max_buckets, min_width), "total_commits")
 
 
-def running_total_committers(log: DataFrame, max_buckets: int = MAX_BUCKETS) -> DataFrame:
+def running_total_committers(log: DataFrame, max_buckets: int = MAX_BUCKETS, min_width: int = MIN_WIDTH) -> DataFrame:
     """(seq, author, total_committers) where an author first appears."""
     firsts = M.decodable_authors(log).groupBy("author").agg(F.min("seq").alias("seq"))
-    return running_count(firsts, [], seq_buckets(log, max_buckets), "total_committers").select(
+    return running_count(firsts, [], seq_buckets(log, max_buckets, min_width), "total_committers").select(
         "seq", "author", "total_committers"
     )
 
@@ -118,9 +118,9 @@ def language_firsts(log: DataFrame) -> DataFrame:
     )
 
 
-def running_language_counts(log: DataFrame, max_buckets: int = MAX_BUCKETS) -> DataFrame:
+def running_language_counts(log: DataFrame, max_buckets: int = MAX_BUCKETS, min_width: int = MIN_WIDTH) -> DataFrame:
     """(seq, language, commits): the new count of the language of each accepted commit."""
-    return running_count(language_firsts(log), ["language"], seq_buckets(log, max_buckets), "commits").select(
+    return running_count(language_firsts(log), ["language"], seq_buckets(log, max_buckets, min_width), "commits").select(
         "seq", "language", "commits"
     )
 
@@ -160,8 +160,12 @@ def _seed_buckets(k: int):
                 if n > state.get(author, 0):
                     state[author] = int(n)
             state = dict(_top(state, k))
-        return pd.DataFrame({"_b": out_b, "author": out_a, "n": out_n}, columns=["_b", "author", "n"]).astype(
-            {"_b": "int64", "n": "int64"}
+        return pd.DataFrame(
+            {
+                "_b": pd.Series(out_b, dtype="int64"),
+                "author": pd.Series(out_a, dtype="object"),
+                "n": pd.Series(out_n, dtype="int64"),
+            }
         )
 
     return seed
@@ -181,14 +185,18 @@ def _replay_bucket(k: int):
             state = dict(top)
             seqs.append(int(seq))
             lines_out.append(label + ", ".join(f"{a} ({c})" for a, c in top))
-        return pd.DataFrame({"seq": seqs, "line": lines_out}, columns=["seq", "line"]).astype({"seq": "int64"})
+        return pd.DataFrame(
+            {"seq": pd.Series(seqs, dtype="int64"), "line": pd.Series(lines_out, dtype="object")}
+        )
 
     return replay
 
 
-def running_top_committers(log: DataFrame, k: int = 5, max_buckets: int = MAX_BUCKETS) -> DataFrame:
+def running_top_committers(
+    log: DataFrame, k: int = 5, max_buckets: int = MAX_BUCKETS, min_width: int = MIN_WIDTH
+) -> DataFrame:
     """(seq, line): the whole top-k leaderboard line after every accepted commit."""
-    buckets = seq_buckets(log, max_buckets)
+    buckets = seq_buckets(log, max_buckets, min_width)
     events = running_count(author_firsts(log), ["author"], buckets, "n").withColumn(
         "_b", buckets.of(F.col("seq"))
     )
