@@ -192,14 +192,14 @@ def _replay_bucket(k: int):
     return replay
 
 
-def running_top_committers(
-    log: DataFrame, k: int = 5, max_buckets: int = MAX_BUCKETS, min_width: int = MIN_WIDTH
-) -> DataFrame:
-    """(seq, line): the whole top-k leaderboard line after every accepted commit."""
-    buckets = seq_buckets(log, max_buckets, min_width)
-    events = running_count(author_firsts(log), ["author"], buckets, "n").withColumn(
-        "_b", buckets.of(F.col("seq"))
-    )
+def leaderboard_lines(events: DataFrame, buckets: Buckets, k: int = 5, initial: DataFrame | None = None) -> DataFrame:
+    """(seq, line) after every event (seq, author, n), where ``n`` is the
+    author's count after the event.
+
+    ``initial`` (author, n) is the standing before the first event (for a log
+    that continues an earlier one); without it the standing starts empty.
+    """
+    events = events.withColumn("_b", buckets.of(F.col("seq")))
     per_bucket_author = events.groupBy("_b", "author").agg(F.max("n").alias("n"))
     in_bucket = Window.partitionBy("_b").orderBy(F.desc("n"), F.asc("author"))
     summaries = (
@@ -207,6 +207,9 @@ def running_top_committers(
         .where(F.col("_r") <= k)
         .select("_b", "author", "n")
     )
+    if initial is not None:
+        # Bucket ids start at 0, so the earlier standing sorts first.
+        summaries = summaries.unionByName(initial.select(F.lit(-1).cast("long").alias("_b"), "author", "n"))
     # At most k rows per bucket and at most max_buckets buckets: one bounded group.
     seeds = summaries.groupBy(F.lit(0).alias("_g")).applyInPandas(
         lambda pdf: _seed_buckets(k)(pdf.drop(columns=["_g"], errors="ignore")), "_b long, author string, n long"
@@ -215,3 +218,12 @@ def running_top_committers(
         seeds.select("_b", F.lit(None).cast("long").alias("seq"), "author", "n", F.lit(True).alias("_seed"))
     )
     return tagged.groupBy("_b").applyInPandas(_replay_bucket(k), "seq long, line string")
+
+
+def running_top_committers(
+    log: DataFrame, k: int = 5, max_buckets: int = MAX_BUCKETS, min_width: int = MIN_WIDTH
+) -> DataFrame:
+    """(seq, line): the whole top-k leaderboard line after every accepted commit."""
+    buckets = seq_buckets(log, max_buckets, min_width)
+    events = running_count(author_firsts(log), ["author"], buckets, "n")
+    return leaderboard_lines(events, buckets, k)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from commitscope.functions import lines as L
+from commitscope.operators import running as R
 from commitscope.operators.records import decoded_field, with_decoded
 from commitscope.operators.metrics import top_committers
 from commitscope.plans.report import leaderboard_from_ranked
@@ -124,6 +125,10 @@ class MetricOutput:
     def metrics_file(self) -> str:
         return self.metrics_dir or f"{self.root}/metrics"
 
+    @property
+    def updates(self) -> str:
+        return f"{self.root}/updates"
+
 
 def first_seen(stream: DataFrame, metric: Metric) -> DataFrame:
     """The stateful part: per identity, its first (seq, group) and the
@@ -170,16 +175,70 @@ def _handler(spark: SparkSession, metric: Metric, out: MetricOutput, k: int):
     return handle
 
 
+def _update_handler(spark: SparkSession, metric: Metric, out: MetricOutput, k: int):
+    """Handler that emits every per-record update, as the record-driven metric
+    would, however many records share the micro-batch.
+
+    The batch's newly seen identities are ranked by seq inside the batch (the
+    bucketed running count) and offset by the counts before the batch; the
+    leaderboard replay starts from the standing before the batch.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        prev = state.read_version(spark, out.progress, batch_id, PROGRESS_SCHEMA).first()
+        prev_hi = None if prev is None else prev.hi
+        touched = batch.persist()
+        fresh = touched if prev_hi is None else touched.where(F.col("f.seq") > F.lit(prev_hi))
+        rows = fresh.where(F.col("f.grp").isNotNull()).select(F.col("f.seq").alias("seq"), F.col("f.grp").alias("grp"))
+        rows = rows.persist()
+        before = state.read_version(spark, out.counts, batch_id, COUNTS_SCHEMA)
+        delta = rows.groupBy("grp").agg(F.count("*").alias("d"))
+        counts = before.join(delta, "grp", "full").select(
+            "grp", (F.coalesce(F.col("n"), F.lit(0)) + F.coalesce(F.col("d"), F.lit(0))).alias("n")
+        )
+        counts = state.write_version(counts, out.counts, batch_id)
+        buckets = R.seq_buckets(rows)
+        ranked = R.running_count(rows, ["grp"], buckets, "r").join(
+            before.select("grp", F.col("n").alias("prev")), "grp", "left"
+        ).select("seq", "grp", (F.coalesce(F.col("prev"), F.lit(0)) + F.col("r")).alias("n"))
+        if metric.leaderboard:
+            standing = top_committers(before.select(F.col("grp").alias("author"), F.col("n").alias("commits")), k)
+            lines = R.leaderboard_lines(
+                ranked.select("seq", F.col("grp").alias("author"), "n"), buckets, k,
+                standing.select("author", F.col("commits").alias("n")),
+            )
+            updates = lines.select("seq", F.lit(metric.log).alias("metric"), F.lit(L.TOP_COMMITTERS_KEY).alias("key"),
+                                   F.col("line").alias("value"))
+        else:
+            updates = ranked.select("seq", F.lit(metric.log).alias("metric"), metric.line_key().alias("key"),
+                                    metric.line_value().alias("value"))
+        updates = state.write_version(updates, out.updates, batch_id)
+        updates.select("value").write.mode("overwrite").text(f"{out.metrics_file}/{metric.name}-batch_id={batch_id}")
+        hi = touched.agg(F.max("hi")).first()[0]
+        top = max([v for v in (prev_hi, hi) if v is not None], default=None)
+        state.write_version(spark.createDataFrame([(top,)], PROGRESS_SCHEMA), out.progress, batch_id)
+        rows.unpersist()
+        touched.unpersist()
+
+    return handle
+
+
 def start_metric(
-    spark: SparkSession, stream: DataFrame, metric: Metric, out: MetricOutput, k: int = 5, available_now: bool = True
+    spark: SparkSession, stream: DataFrame, metric: Metric, out: MetricOutput, k: int = 5,
+    available_now: bool = True, per_record: bool = False,
 ) -> StreamingQuery:
-    """Start one metric query over a stream of (seq, key, value) records."""
+    """Start one metric query over a stream of (seq, key, value) records.
+
+    By default each micro-batch publishes the changed lines; with
+    ``per_record`` it publishes every per-record update instead.
+    """
+    handler = (_update_handler if per_record else _handler)(spark, metric, out, k)
     writer = (
         first_seen(stream, metric)
         .writeStream.outputMode("update")
         .option("checkpointLocation", out.checkpoint)
         .queryName(f"{metric.name}-{out.root.rsplit('/', 1)[-1]}")
-        .foreachBatch(_handler(spark, metric, out, k))
+        .foreachBatch(handler)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -211,3 +270,8 @@ def latest_lines(spark: SparkSession, out: MetricOutput) -> DataFrame:
         .agg(F.max(F.struct("batch_id", "value")).alias("l"))
         .select("metric", "key", F.col("l.value").alias("value"))
     )
+
+
+def per_record_updates(spark: SparkSession, out: MetricOutput) -> DataFrame:
+    """Every per-record update a ``per_record`` query emitted: (seq, metric, key, value)."""
+    return state.read_all(spark, out.updates, "seq long, " + LINES_SCHEMA)
