@@ -1,10 +1,10 @@
 """The metrics report: every metric's current line over a whole commit log.
 
-The key-based metrics (total commits, commits per language, commits per
-author) all derive from one per-key first-wins table, so Spark shuffles the
-log by key once and reuses that exchange for the three aggregates; the
-committer count shuffles distinct authors only.  Both shuffles are combined
-map-side, so a hot key or a hot author leaves each map task as one row.
+The whole report costs one decode of the log and one shuffle: records are
+keyed by (kind, identity) so that first-wins per record key and distinct
+authors come out of a single map-side combined aggregation, and a
+grouping-sets aggregation over that per-identity table gives every count.
+A hot key or a hot author leaves each map task as one row.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitscope.functions import lines as L
+from commitscope.functions.json_codec import evaluated_once
 from commitscope.operators import metrics as M
+from commitscope.operators.records import decoded_field, with_decoded
 
 
 def _count_rows(df: DataFrame, log: str, key: str, label, n: str) -> DataFrame:
@@ -63,15 +65,69 @@ def leaderboard_from_ranked(ranked: DataFrame) -> DataFrame:
     )
 
 
+def report_counts(log: DataFrame, order: str = "seq") -> DataFrame:
+    """Every count the report needs, from one decode and one shuffle.
+
+    Each decoded record is counted under two identities: its key (for the
+    key-based metrics) and its author (for the committer count).  One
+    aggregation by (kind, identity) applies first-wins per key and
+    deduplicates authors, combining map-side; one grouping-sets aggregation
+    over that per-identity table then yields the totals, the per-author and
+    the per-language counts.  Returns (kind, author, language, n, gid).
+    """
+    decoded = with_decoded(log)
+    present = F.col("key").isNotNull() & F.col("value").isNotNull()
+    author = decoded_field("author")
+    language = F.when(F.col("commit.ok"), F.col("commit.language"))
+    ids = F.array(
+        F.struct(F.lit("key").alias("kind"), F.when(present, F.col("key")).alias("id")),
+        F.struct(F.lit("author").alias("kind"), author.alias("id")),
+    )
+    rows = (
+        decoded.select(F.col(order).alias("o"), author.alias("author"), language.alias("language"),
+                       F.explode(ids).alias("r"))
+        .where(F.col("r.id").isNotNull())
+        .select("o", "author", "language", F.col("r.kind").alias("kind"), F.col("r.id").alias("id"))
+    )
+    is_key = F.col("kind") == "key"
+    per_id = rows.groupBy("kind", "id").agg(
+        F.min(F.when(is_key, F.struct(F.col("o"), F.col("author")))).alias("a"),
+        F.min(F.when(is_key & F.col("language").isNotNull(), F.struct(F.col("o"), F.col("language")))).alias("l"),
+    ).select("kind", F.col("a.author").alias("author"), F.col("l.language").alias("language"))
+    counts = per_id.groupingSets(
+        [["kind"], ["kind", "author"], ["kind", "language"]], "kind", "author", "language"
+    ).agg(F.count("*").cast("bigint").alias("n"), F.grouping_id().alias("gid"))
+    # Each line set filters this table differently; the guard keeps those
+    # filters above it, so every line set reads the same plan and Spark
+    # computes (and shuffles) it once.
+    return counts.select(evaluated_once(F.struct(*counts.columns)).alias("c")).select("c.*")
+
+
+# grouping_id bits, for (kind, author, language): 1 = language rolled up,
+# 2 = author rolled up.
+_TOTAL, _PER_AUTHOR, _PER_LANGUAGE = 3, 1, 2
+
+
+def _lines_from_counts(counts: DataFrame, k: int, with_leaderboard: bool) -> DataFrame:
+    commits = counts.where((F.col("kind") == "key") & (F.col("gid") == _TOTAL)).select(F.col("n").alias("total_commits"))
+    committers = counts.where((F.col("kind") == "author") & (F.col("gid") == _TOTAL)).select(
+        F.col("n").alias("total_committers")
+    )
+    per_language = counts.where(
+        (F.col("kind") == "key") & (F.col("gid") == _PER_LANGUAGE) & F.col("language").isNotNull()
+    ).select("language", F.col("n").alias("commits"))
+    out = total_lines(commits, committers).unionByName(language_lines(per_language))
+    if with_leaderboard:
+        per_author = counts.where(
+            (F.col("kind") == "key") & (F.col("gid") == _PER_AUTHOR) & F.col("author").isNotNull()
+        ).select("author", F.col("n").alias("commits"))
+        out = out.unionByName(leaderboard_from_ranked(M.top_committers(per_author, k)))
+    return out
+
+
 def metric_lines(log: DataFrame, order: str = "seq") -> DataFrame:
     """Lines of total commits, total committers and commits per language."""
-    first = M.first_per_key(log, order)
-    per_language = (
-        first.where(F.col("language").isNotNull())
-        .groupBy("language").agg(F.count("*").cast("bigint").alias("commits"))
-    )
-    total = first.agg(F.count("*").cast("bigint").alias("total_commits"))
-    return total_lines(total, M.total_committers(log)).unionByName(language_lines(per_language))
+    return _lines_from_counts(report_counts(log, order), 5, with_leaderboard=False)
 
 
 def leaderboard_line(log: DataFrame, k: int = 5, order: str = "seq") -> DataFrame:
@@ -80,19 +136,9 @@ def leaderboard_line(log: DataFrame, k: int = 5, order: str = "seq") -> DataFram
 
 
 def metrics_report(log: DataFrame, k: int = 5, order: str = "seq") -> DataFrame:
-    """All four metrics as (metric, key, value) lines over the whole log."""
-    first = M.first_per_key(log, order)
-    per_language = (
-        first.where(F.col("language").isNotNull())
-        .groupBy("language").agg(F.count("*").cast("bigint").alias("commits"))
-    )
-    per_author = (
-        first.where(F.col("author").isNotNull())
-        .groupBy("author").agg(F.count("*").cast("bigint").alias("commits"))
-    )
-    total = first.agg(F.count("*").cast("bigint").alias("total_commits"))
-    return (
-        total_lines(total, M.total_committers(log))
-        .unionByName(language_lines(per_language))
-        .unionByName(leaderboard_from_ranked(M.top_committers(per_author, k)))
-    )
+    """All four metrics as (metric, key, value) lines over the whole log.
+
+    The four line sets read one small count table; Spark computes it once
+    and reuses its exchange for every line set.
+    """
+    return _lines_from_counts(report_counts(log, order), k, with_leaderboard=True)
