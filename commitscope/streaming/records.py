@@ -123,3 +123,26 @@ def ingested_records(spark: SparkSession, root: str) -> DataFrame:
     if not sinks.existing_batches(spark, log_dir):
         return spark.createDataFrame([], "seq long, key string, value string")
     return spark.read.parquet(log_dir + "/batch_id=*").select(F.col("request_seq").alias("seq"), "key", "value")
+
+
+def start_log_reader(spark: SparkSession, log: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    """Consume a log from its earliest record into ``root/out``, unchanged.
+
+    The checkpoint records the progress, so a stopped run resumes after the
+    last committed micro-batch; Spark's file sink commits each batch's files
+    through its own metadata log, so a batch that runs again is stored once.
+    """
+    writer = (
+        log.writeStream.format("parquet")
+        .option("path", f"{root}/out")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .queryName("log-" + root.rsplit("/", 1)[-1])
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def log_reader_output(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Every record the log reader has committed (read through the sink's metadata log)."""
+    return spark.read.schema(schema).parquet(f"{root}/out")
