@@ -39,6 +39,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitscope.functions import lines as L
+from commitscope.functions.json_codec import evaluated_once
 from commitscope.operators import metrics as M
 from commitscope.operators.records import decoded_field, with_decoded
 
@@ -138,6 +139,63 @@ def author_firsts(log: DataFrame) -> DataFrame:
     )
 
 
+def identity_firsts(log: DataFrame) -> DataFrame:
+    """Every first-wins choice the running metrics need, from one decode and
+    one shuffle of the log.
+
+    Returns (kind, id, seq, grp) rows:
+
+    * ``key``: a key's first record with a value; ``grp`` its author when it
+      decodes with one (else null);
+    * ``lang``: a key's earliest record that decodes with a language; ``grp``
+      that language;
+    * ``author``: an author's first decodable record.
+
+    The output is guarded so that each consumer's filter stays above it and
+    Spark computes the shuffle once for all of them.
+    """
+    decoded = with_decoded(log)
+    present = F.col("key").isNotNull() & F.col("value").isNotNull()
+    author = decoded_field("author")
+    language = F.when(F.col("commit.ok"), F.col("commit.language"))
+    ids = F.array(
+        F.struct(F.lit("key").alias("kind"), F.when(present, F.col("key")).alias("id"), author.alias("grp")),
+        F.struct(F.lit("lang").alias("kind"), F.when(language.isNotNull(), F.col("key")).alias("id"),
+                 language.alias("grp")),
+        F.struct(F.lit("author").alias("kind"), author.alias("id"), F.lit(None).cast("string").alias("grp")),
+    )
+    firsts = (
+        decoded.select("seq", F.explode(ids).alias("r"))
+        .where(F.col("r.id").isNotNull())
+        .groupBy(F.col("r.kind").alias("kind"), F.col("r.id").alias("id"))
+        .agg(F.min(F.struct("seq", F.col("r.grp").alias("grp"))).alias("f"))
+        .select("kind", "id", "f.seq", "f.grp")
+    )
+    return firsts.select(evaluated_once(F.struct(*firsts.columns)).alias("c")).select("c.*")
+
+
+def running_from_firsts(firsts: DataFrame, buckets: Buckets, k: int = 5) -> dict[str, DataFrame]:
+    """The four running metrics from ``identity_firsts``."""
+    def kind(name):
+        return firsts.where(F.col("kind") == name)
+
+    commits = running_count(kind("key").select("seq"), [], buckets, "total_commits")
+    committers = running_count(kind("author").select("seq", F.col("id").alias("author")), [], buckets,
+                               "total_committers")
+    languages = running_count(kind("lang").select("seq", F.col("grp").alias("language")), ["language"], buckets,
+                              "commits")
+    events = running_count(
+        kind("key").where(F.col("grp").isNotNull()).select("seq", F.col("grp").alias("author")), ["author"],
+        buckets, "n",
+    )
+    return {
+        "commits": commits,
+        "committers": committers,
+        "languages": languages,
+        "leaders": leaderboard_lines(events, buckets, k),
+    }
+
+
 def _rank_key(author: str, n: int):
     # More commits first, then the author whose UTF-8 bytes sort first; for
     # Python strings code-point order is the same as UTF-8 byte order.

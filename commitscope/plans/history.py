@@ -15,21 +15,24 @@ def metric_update_history(log: DataFrame, k: int = 5) -> DataFrame:
     """Every update the record-driven metrics emit, as (seq, metric, key, value).
 
     One record causes at most one row per metric; the last row of each
-    (metric, key) is that metric's current line in the report.
+    (metric, key) is that metric's current line in the report.  The four
+    metrics share one decode and one shuffle of the log
+    (``running.identity_firsts``).
     """
-    commits = R.running_total_commits(log).select(
+    runs = R.running_from_firsts(R.identity_firsts(log), R.seq_buckets(log), k)
+    commits = runs["commits"].select(
         "seq", F.lit(L.TOTAL_COMMITS_LOG).alias("metric"), F.lit(L.TOTAL_COMMITS_KEY).alias("key"),
         L.count_line(L.TOTAL_COMMITS_LABEL, F.col("total_commits")).alias("value"),
     )
-    committers = R.running_total_committers(log).select(
+    committers = runs["committers"].select(
         "seq", F.lit(L.TOTAL_COMMITTERS_LOG).alias("metric"), F.lit(L.TOTAL_COMMITTERS_KEY).alias("key"),
         L.count_line(L.TOTAL_COMMITTERS_LABEL, F.col("total_committers")).alias("value"),
     )
-    languages = R.running_language_counts(log).select(
+    languages = runs["languages"].select(
         "seq", F.lit(L.LANGUAGES_LOG).alias("metric"), F.col("language").alias("key"),
         L.count_line(F.col("language"), F.col("commits")).alias("value"),
     )
-    leaders = R.running_top_committers(log, k).select(
+    leaders = runs["leaders"].select(
         "seq", F.lit(L.TOP_COMMITTERS_LOG).alias("metric"), F.lit(L.TOP_COMMITTERS_KEY).alias("key"),
         F.col("line").alias("value"),
     )
