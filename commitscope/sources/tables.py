@@ -16,21 +16,36 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that Spark splits into fewer tasks than there are cores.
+# Inputs up to this size may be spread over all cores with one shuffle.
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(p).getLength()
+
+
+def spread(df: DataFrame, size_bytes: int) -> DataFrame:
+    """Spread a small scan that Spark splits into fewer tasks than cores.
 
     Decoding JSON costs far more than reading it, so a small input stored as
-    one or two row groups would keep most cores idle.  Large inputs already
-    have more splits than cores and pass through without a shuffle.
+    one or two row groups would keep most cores idle; shuffling up to
+    ``SPREAD_MAX_BYTES`` once is cheaper.  Larger inputs pass through
+    unchanged: their splits already keep a cluster busy, and a shuffle of
+    the raw log would cost more than it saves.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if size_bytes <= SPREAD_MAX_BYTES and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
 
 def _read(spark: SparkSession, path: str, schema, columns) -> DataFrame:
-    return spread(spark.read.schema(schema).parquet(path).select(*columns))
+    df = spark.read.schema(schema).parquet(path).select(*columns)
+    return spread(df, input_bytes(spark, path))
 
 
 def commit_log(spark: SparkSession, folder: str) -> DataFrame:

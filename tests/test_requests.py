@@ -147,3 +147,37 @@ def test_request_outcomes_add_up(spark):
     assert sum(r.commits for r in outcomes) == I.recent_commits(lines, history, AS_OF).count()
     reasons = oracle.request_reasons([tuple(r) for r in lines.collect()])
     assert {r.seq: r.status for r in outcomes} == reasons
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_account_activity_report_matches_reference(spark, folder):
+    from collections import Counter
+
+    from commitscope.plans import batch
+
+    lines = [tuple(r) for r in tables.request_lines(spark, data_dir(folder)).collect()]
+    hist = [r.asDict() for r in tables.commit_history(spark, data_dir(folder)).collect()]
+    by_login = {}
+    for h in hist:
+        if h["author_login"] is not None:
+            by_login.setdefault(h["author_login"].lower(), []).append(h)
+    found = []
+    for seq, account, _, cutoff in oracle.account_cutoffs(lines):
+        for h in by_login.get((account or "").lower(), []) if account is not None else []:
+            if h["author_date"] > cutoff and h["sha"] is not None:
+                found.append(((seq, h["author_date"], h["sha"], h["repo_full_name"]), h))
+    found.sort(key=lambda x: x[0])
+    first_author, first_language, authors = {}, {}, set()
+    for _, h in found:
+        first_author.setdefault(h["sha"], h["author_login"])
+        authors.add(h["author_login"])
+        if h["repo_language"] is not None:
+            first_language.setdefault(h["sha"], h["repo_language"])
+    want = set()
+    if first_author:
+        want.add(("github-metrics-total-commits", "total-commits-number", f"total_commits: {len(first_author)}"))
+        want.add(("github-metrics-total-committers", "total_committers", f"total_committers: {len(authors)}"))
+        want.add(("github-metrics-top-committers", "top5-committers", oracle.leaderboard(dict(Counter(first_author.values())))))
+    for language, n in Counter(first_language.values()).items():
+        want.add(("github-metrics-languages", language, f"{language}: {n}"))
+    assert {tuple(r) for r in batch.account_activity_report(spark, data_dir(folder)).collect()} == want
