@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitscope import schemas
 from commitscope.functions import lines as L
 from commitscope.operators import running as R
 from commitscope.operators.metrics import dedup_by_key
@@ -92,8 +91,3 @@ def merge_batches(spark: SparkSession, batches, table_dir: str, merge, schema) -
     if table is None:
         return spark.createDataFrame([], schema)
     return table
-
-
-ENVELOPE_SCHEMA = schemas.ENVELOPE
-REPORT_SCHEMA = schemas.REPORT
-

@@ -8,12 +8,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for.  AQE re-plans joins and coalesces
-# shuffle partitions at run time and splits skewed join partitions; the
-# RocksDB provider keeps streaming state off the JVM heap.
+# shuffle partitions at run time and splits skewed join partitions; shuffle
+# partitions start high and are coalesced towards the advisory size, so one
+# setting serves small and very large logs; the RocksDB provider keeps
+# streaming state (one entry per commit key, forever) off the JVM heap and
+# spills it to local disk.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
