@@ -68,7 +68,7 @@ def with_strict_object(df: DataFrame, value: str, fields, out: str) -> DataFrame
     whose values are scalars.  Numbers and booleans come back as their text.
     When ``ok`` is false the fields must not be used.
 
-    The parse runs in its own projection so every later reference reads the
+    The parse runs in its own projection so every later use reads the
     parsed struct instead of parsing again.
     """
     fields = tuple(fields)

@@ -91,7 +91,7 @@ def commits_per_author_metric(leaderboard: bool = False) -> Metric:
 
 
 def four_metrics() -> list[Metric]:
-    """The reference metric set: commits, committers, languages, leaderboard."""
+    """The four published metrics: commits, committers, languages, leaderboard."""
     return [
         total_commits_metric(), total_committers_metric(),
         commits_per_language_metric(), commits_per_author_metric(leaderboard=True),

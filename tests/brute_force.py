@@ -1,4 +1,4 @@
-"""Brute-force, single-process reference implementations used by the tests.
+"""Brute-force, single-process implementations used by the tests.
 
 They follow the documented semantics record by record in plain Python, so
 that the Spark operators can be checked against an independent computation

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-import oracle
+import brute_force
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,7 +60,7 @@ def test_commit_decoding_rules(spark):
     decoded = {r.seq: r for r in RC.decode_commits(log).collect()}
     for i, (value, ok) in enumerate(COMMIT_CASES):
         assert (i in decoded) == ok, value
-        assert (oracle.decode_commit(value) is not None) == ok, value
+        assert (brute_force.decode_commit(value) is not None) == ok, value
 
 
 def test_decoded_values_are_unchanged(spark):
@@ -96,7 +96,7 @@ def test_rekey(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_decode_matches_reference_on_tables(spark, folder):
+def test_decode_matches_brute_force_on_tables(spark, folder):
     from conftest import data_dir
 
     log = tables.commit_log(spark, data_dir(folder))
@@ -104,7 +104,7 @@ def test_decode_matches_reference_on_tables(spark, folder):
     got = {r.seq: tuple(r)[2:] for r in RC.decode_commits(log).collect()}
     want = {}
     for r in rows:
-        c = oracle.decode_commit(r.value)
+        c = brute_force.decode_commit(r.value)
         if c is not None:
             want[r.seq] = (c["author"], c["local_date_time"], c["sha"], c["language"], c["message"], c["repository"])
     assert got == want

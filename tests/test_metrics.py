@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import oracle
+import brute_force
 import pytest
 from conftest import data_dir
 
@@ -34,7 +34,7 @@ def by_metric(updates, metric):
     return [v for m, v in updates if m == metric]
 
 
-def test_reference_sequences(spark):
+def test_per_record_sequences(spark):
     # Arrival-ordered (sha, author, language) inputs and the complete output of each metric.
     r4 = history_values(log_of(spark, [("sha1", commit("author", "java")), ("sha2", commit("author", "java"))]))
     assert by_metric(r4, "github-metrics-total-commits") == ["total_commits: 1", "total_commits: 2"]
@@ -112,17 +112,17 @@ def test_top_k_ties_and_bytes(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_metrics_match_reference(spark, folder):
+def test_metrics_match_brute_force(spark, folder):
     log = tables.commit_log(spark, data_dir(folder))
     rows = [tuple(r) for r in log.collect()]
-    assert M.total_commits(log).first()[0] == oracle.total_commits(rows)
-    assert M.total_committers(log).first()[0] == oracle.total_committers(rows)
-    assert {r.language: r.commits for r in M.commits_per_language(log).collect()} == oracle.commits_per_language(rows)
-    per_author = oracle.commits_per_author(rows)
+    assert M.total_commits(log).first()[0] == brute_force.total_commits(rows)
+    assert M.total_committers(log).first()[0] == brute_force.total_committers(rows)
+    assert {r.language: r.commits for r in M.commits_per_language(log).collect()} == brute_force.commits_per_language(rows)
+    per_author = brute_force.commits_per_author(rows)
     assert {r.author: r.commits for r in M.commits_per_author(log).collect()} == per_author
-    assert [tuple(r) for r in M.top_committers(M.commits_per_author(log)).collect()] == oracle.top_committers(per_author)
-    assert sorted(tuple(r) for r in M.dedup_by_key(log).collect()) == sorted(oracle.dedup_by_key(rows))
-    assert {tuple(r) for r in RP.metrics_report(log).collect()} == oracle.metrics_report(rows)
+    assert [tuple(r) for r in M.top_committers(M.commits_per_author(log)).collect()] == brute_force.top_committers(per_author)
+    assert sorted(tuple(r) for r in M.dedup_by_key(log).collect()) == sorted(brute_force.dedup_by_key(rows))
+    assert {tuple(r) for r in RP.metrics_report(log).collect()} == brute_force.metrics_report(rows)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -130,27 +130,27 @@ def test_estimates_within_two_percent(spark, folder):
     log = tables.commit_log(spark, data_dir(folder))
     rows = [tuple(r) for r in log.collect()]
     est = M.approx_total_commits(log).first()[0]
-    assert abs(est - oracle.total_commits(rows)) <= 0.02 * oracle.total_commits(rows)
+    assert abs(est - brute_force.total_commits(rows)) <= 0.02 * brute_force.total_commits(rows)
     est = M.approx_total_committers(log).first()[0]
-    assert abs(est - oracle.total_committers(rows)) <= 0.02 * oracle.total_committers(rows)
-    per_language = oracle.commits_per_language(rows)
+    assert abs(est - brute_force.total_committers(rows)) <= 0.02 * brute_force.total_committers(rows)
+    per_language = brute_force.commits_per_language(rows)
     got = {r.language: r.commits_estimate for r in M.approx_commits_per_language(log).collect()}
     assert set(got) == set(per_language)
     assert all(abs(got[k] - v) <= 0.02 * v for k, v in per_language.items())
 
 
-def test_running_history_matches_reference(spark):
+def test_running_history_matches_brute_force(spark):
     log = tables.commit_log(spark, data_dir("odd"))
     rows = [tuple(r) for r in log.collect()]
     got = sorted(tuple(r) for r in H.metric_update_history(log).collect())
-    assert got == sorted(oracle.running_updates(rows))
+    assert got == sorted(brute_force.running_updates(rows))
 
 
 def test_running_leaderboard_across_many_buckets(spark):
     # Narrow buckets force many seeded replays; the result must not change.
     log = tables.commit_log(spark, data_dir("sf0.001"))
     rows = [tuple(r) for r in log.collect()]
-    want = sorted((s, v) for s, m, _, v in oracle.running_updates(rows) if m == "github-metrics-top-committers")
+    want = sorted((s, v) for s, m, _, v in brute_force.running_updates(rows) if m == "github-metrics-top-committers")
     wide = sorted(tuple(r) for r in R.running_top_committers(log).collect())
     narrow = sorted(tuple(r) for r in R.running_top_committers(log, min_width=7).collect())
     assert wide == want

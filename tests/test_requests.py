@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-import oracle
+import brute_force
 import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
@@ -44,7 +44,7 @@ def test_interval_rejects(spark):
     got = {r.interval: r.reason for r in A.invalid_intervals(lines, AS_OF).collect()}
     assert got == cases
     for interval, reason in cases.items():
-        assert oracle.interval_cutoff(interval)[1] == reason
+        assert brute_force.interval_cutoff(interval)[1] == reason
 
 
 def test_null_interval_is_malformed(spark):
@@ -64,8 +64,8 @@ def test_cutoffs_and_rejects_partition_the_lines(spark, folder):
     raw = [tuple(r) for r in lines.collect()]
     ok = {r.seq: (r.account, r.interval, r.cutoff) for r in A.account_cutoffs(lines, AS_OF).collect()}
     rejects = {r.seq: r.reason for r in A.account_rejects(lines, AS_OF).collect()}
-    assert ok == {s: (a, i, c) for s, a, i, c in oracle.account_cutoffs(raw)}
-    assert rejects == {s: r for s, r in oracle.request_reasons(raw).items() if r != "ok"}
+    assert ok == {s: (a, i, c) for s, a, i, c in brute_force.account_cutoffs(raw)}
+    assert rejects == {s: r for s, r in brute_force.request_reasons(raw).items() if r != "ok"}
     assert set(ok) | set(rejects) == {s for s, _ in raw} and not set(ok) & set(rejects)
 
 
@@ -92,10 +92,10 @@ def test_cutoff_bound_is_strict_and_requests_repeat(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_recent_commits_match_reference(spark, folder):
+def test_recent_commits_match_brute_force(spark, folder):
     lines = tables.request_lines(spark, data_dir(folder))
     history = tables.commit_history(spark, data_dir(folder))
-    want = sorted(oracle.recent_commits([tuple(r) for r in lines.collect()], [r.asDict() for r in history.collect()]), key=repr)
+    want = sorted(brute_force.recent_commits([tuple(r) for r in lines.collect()], [r.asDict() for r in history.collect()]), key=repr)
     got = sorted((tuple(r) for r in I.recent_commits(lines, history, AS_OF).collect()), key=repr)
     assert got == want
 
@@ -145,12 +145,12 @@ def test_request_outcomes_add_up(spark):
     outcomes = I.request_outcomes(lines, history, AS_OF).collect()
     assert len(outcomes) == lines.count()
     assert sum(r.commits for r in outcomes) == I.recent_commits(lines, history, AS_OF).count()
-    reasons = oracle.request_reasons([tuple(r) for r in lines.collect()])
+    reasons = brute_force.request_reasons([tuple(r) for r in lines.collect()])
     assert {r.seq: r.status for r in outcomes} == reasons
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_account_activity_report_matches_reference(spark, folder):
+def test_account_activity_report_matches_brute_force(spark, folder):
     from collections import Counter
 
     from commitscope.plans import batch
@@ -162,7 +162,7 @@ def test_account_activity_report_matches_reference(spark, folder):
         if h["author_login"] is not None:
             by_login.setdefault(h["author_login"].lower(), []).append(h)
     found = []
-    for seq, account, _, cutoff in oracle.account_cutoffs(lines):
+    for seq, account, _, cutoff in brute_force.account_cutoffs(lines):
         for h in by_login.get((account or "").lower(), []) if account is not None else []:
             if h["author_date"] > cutoff and h["sha"] is not None:
                 found.append(((seq, h["author_date"], h["sha"], h["repo_full_name"]), h))
@@ -177,7 +177,7 @@ def test_account_activity_report_matches_reference(spark, folder):
     if first_author:
         want.add(("github-metrics-total-commits", "total-commits-number", f"total_commits: {len(first_author)}"))
         want.add(("github-metrics-total-committers", "total_committers", f"total_committers: {len(authors)}"))
-        want.add(("github-metrics-top-committers", "top5-committers", oracle.leaderboard(dict(Counter(first_author.values())))))
+        want.add(("github-metrics-top-committers", "top5-committers", brute_force.leaderboard(dict(Counter(first_author.values())))))
     for language, n in Counter(first_language.values()).items():
         want.add(("github-metrics-languages", language, f"{language}: {n}"))
     assert {tuple(r) for r in batch.account_activity_report(spark, data_dir(folder)).collect()} == want
