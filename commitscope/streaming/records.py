@@ -10,9 +10,14 @@ resume after the last committed batch, so no line is answered twice.
 
 from __future__ import annotations
 
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from commitscope.functions.intervals import DEFAULT_AS_OF
 from commitscope.functions.times import DEFAULT_ZONE
@@ -21,7 +26,8 @@ from commitscope.operators import ingest as I
 from commitscope.sources import sinks
 from commitscope.streaming import state
 
-PROGRESS_SCHEMA = "hi long"
+# The per-key dedup function runs in Python workers; ship it by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _start(df: DataFrame, checkpoint: str, handler, name: str, output_mode: str = "append",
@@ -37,38 +43,56 @@ def _start(df: DataFrame, checkpoint: str, handler, name: str, output_mode: str
     return writer.start()
 
 
+def _first_record_of_new_key(key, batches, group_state):
+    """Per key and micro-batch: the lowest-seq record, if the key is new."""
+    if group_state.exists:
+        return
+    pdf = pd.concat(list(batches), ignore_index=True)
+    first = pdf.loc[pdf["seq"].idxmin()]
+    group_state.update((True,))
+    yield pd.DataFrame(
+        {
+            "seq": pd.Series([int(first["seq"])], dtype="int64"),
+            "key": pd.Series([key[0]], dtype="object"),
+            "value": pd.Series([first["value"]], dtype="object"),
+        }
+    )
+
+
 def start_dedup_by_key(spark: SparkSession, stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
     """Pass the first record of each key through, forever (append-only output).
 
-    The state store keeps each key's earliest (seq, value) and highest seq;
-    a key's record is written in the batch where the key first appears, to
-    ``root/out/batch_id=N``, and never again.
+    The state store keeps one flag per key, nothing else, so state grows
+    with the number of keys, not with the records.  In the micro-batch where
+    a key first appears its lowest-seq record is emitted; later records of
+    the key are dropped.  Output goes through Spark's file sink to
+    ``root/out``, which commits each batch exactly once.
     """
     firsts = (
         stream.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-        .select("seq", F.col("key").alias("id"), "value")
-        .groupBy("id")
-        .agg(F.min(F.struct("seq", "value")).alias("f"), F.max("seq").alias("hi"))
+        .groupBy("key")
+        .applyInPandasWithState(
+            _first_record_of_new_key,
+            "seq long, key string, value string",
+            "seen boolean",
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
     )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = state.read_version(spark, f"{root}/progress", batch_id, PROGRESS_SCHEMA).first()
-        prev_hi = None if prev is None else prev.hi
-        touched = batch.persist()
-        fresh = touched if prev_hi is None else touched.where(F.col("f.seq") > F.lit(prev_hi))
-        state.write_version(fresh.select(F.col("f.seq").alias("seq"), F.col("id").alias("key"), F.col("f.value").alias("value")),
-                            f"{root}/out", batch_id)
-        hi = touched.agg(F.max("hi")).first()[0]
-        top = max([v for v in (prev_hi, hi) if v is not None], default=None)
-        state.write_version(spark.createDataFrame([(top,)], PROGRESS_SCHEMA), f"{root}/progress", batch_id)
-        touched.unpersist()
-
-    return _start(firsts, f"{root}/checkpoint", handle, "dedup-" + root.rsplit("/", 1)[-1], "update", available_now)
+    writer = (
+        firsts.writeStream.format("parquet").outputMode("append")
+        .option("path", f"{root}/out")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .queryName("dedup-" + root.rsplit("/", 1)[-1])
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def dedup_output(spark: SparkSession, root: str) -> DataFrame:
     """Every record the dedup stream has passed through: (seq, key, value)."""
-    return state.read_all(spark, f"{root}/out", "seq long, key string, value string")
+    return spark.read.schema("seq long, key string, value string").parquet(f"{root}/out")
 
 
 def start_decode_accounts(spark: SparkSession, lines: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
