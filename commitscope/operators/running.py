@@ -24,8 +24,9 @@ bucket starts from the top k as of its first record.  Counts only grow, so an
 author who is not in the top k at the end of the last bucket in which it was
 active can never re-enter without a new record; the top k as of a bucket's
 start is therefore the top k over the per-bucket top-k summaries of all
-earlier buckets.  Those summaries hold at most k rows per bucket, so the
-seeding step works on at most ``k * max_buckets`` rows whatever the log size.
+earlier buckets.  Those summaries hold at most k rows per bucket and are
+walked in two levels (``bucket_seeds``), so no step gathers more than a
+few thousand rows in one place, whatever the log size.
 """
 
 from __future__ import annotations
@@ -47,10 +48,16 @@ from commitscope.operators.records import decoded_field, with_decoded
 # the tasks so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Upper bound on the number of seq buckets; bounds the offsets and seed tables.
+# Target number of seq buckets for a log.
 MAX_BUCKETS = 4096
 # Lower bound on a bucket's width in seq units, so small logs use few buckets.
 MIN_WIDTH = 4096
+# Upper bound on a bucket's width, so one bucket (one task, one Python group
+# in the leaderboard replay) never holds more than this many records; very
+# large logs get more buckets instead.
+MAX_WIDTH = 1 << 20
+# Buckets per super-bucket in the two-level leaderboard seeding.
+SEED_GROUP = 1024
 
 
 @dataclass(frozen=True)
@@ -64,11 +71,18 @@ class Buckets:
         return F.floor((seq - self.lo) / self.width).cast("long")
 
 
-def seq_buckets(log: DataFrame, max_buckets: int = MAX_BUCKETS, min_width: int = MIN_WIDTH) -> Buckets:
-    """Buckets over the ``seq`` range of ``log`` (evaluated as scalar subqueries)."""
+def seq_buckets(
+    log: DataFrame, max_buckets: int = MAX_BUCKETS, min_width: int = MIN_WIDTH, max_width: int = MAX_WIDTH
+) -> Buckets:
+    """Buckets over the ``seq`` range of ``log`` (evaluated as scalar subqueries).
+
+    The width aims at ``max_buckets`` buckets, but stays between
+    ``min_width`` and ``max_width`` seq units.
+    """
     lo = log.select(F.min("seq")).scalar()
     hi = log.select(F.max("seq")).scalar()
-    width = F.greatest(F.ceil((hi - lo + F.lit(1)) / F.lit(max_buckets)), F.lit(min_width)).cast("long")
+    aimed = F.ceil((hi - lo + F.lit(1)) / F.lit(max_buckets))
+    width = F.least(F.greatest(aimed, F.lit(min_width)), F.lit(max(max_width, min_width))).cast("long")
     return Buckets(F.coalesce(lo, F.lit(0)), width)
 
 
@@ -77,10 +91,8 @@ def running_count(rows: DataFrame, groups: list[str], buckets: Buckets, out: str
     b = rows.withColumn("_b", buckets.of(F.col("seq")))
     counts = b.groupBy(*groups, "_b").agg(F.count("*").alias("_n"))
     before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (group, bucket): AQE broadcasts it when it turns out small.
     offsets = counts.select(*groups, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    if not groups:
-        # One row per bucket at most: a bounded table, safe to broadcast.
-        offsets = F.broadcast(offsets)
     within = Window.partitionBy(*groups, "_b").orderBy("seq")
     return (
         b.join(offsets, [*groups, "_b"])
@@ -250,7 +262,38 @@ def _replay_bucket(k: int):
     return replay
 
 
-def leaderboard_lines(events: DataFrame, buckets: Buckets, k: int = 5, initial: DataFrame | None = None) -> DataFrame:
+def _top_k_per(df: DataFrame, part: str, k: int) -> DataFrame:
+    best = df.groupBy(part, "author").agg(F.max("n").alias("n"))
+    order = Window.partitionBy(part).orderBy(F.desc("n"), F.asc("author"))
+    return best.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k).drop("_r")
+
+
+def bucket_seeds(summaries: DataFrame, k: int = 5, seed_group: int = SEED_GROUP) -> DataFrame:
+    """The standing (top k) as of each bucket's start, as (_b, author, n).
+
+    ``summaries`` holds each bucket's top k at its end.  Buckets are grouped
+    into super-buckets of ``seed_group``; one small group walks the
+    super-buckets' top-k summaries (k rows per super-bucket) to find each
+    super-bucket's starting standing, then every super-bucket walks its own
+    buckets in parallel from there.  No group holds more than
+    k * (seed_group + 1) rows, or k rows per super-bucket.
+    """
+    with_g = summaries.withColumn("_g", F.floor(F.col("_b") / F.lit(seed_group)).cast("long"))
+    supers = _top_k_per(with_g, "_g", k).select(F.col("_g").alias("_b"), "author", "n")
+    super_seeds = supers.groupBy(F.lit(0).alias("_one")).applyInPandas(
+        lambda pdf: _seed_buckets(k)(pdf.drop(columns=["_one"], errors="ignore")), "_b long, author string, n long"
+    )
+    tagged = with_g.select("_g", "_b", "author", "n").unionByName(
+        super_seeds.select(F.col("_b").alias("_g"), F.lit(-1).cast("long").alias("_b"), "author", "n")
+    )
+    return tagged.groupBy("_g").applyInPandas(
+        lambda pdf: _seed_buckets(k)(pdf.drop(columns=["_g"], errors="ignore")), "_b long, author string, n long"
+    )
+
+
+def leaderboard_lines(
+    events: DataFrame, buckets: Buckets, k: int = 5, initial: DataFrame | None = None, seed_group: int = SEED_GROUP
+) -> DataFrame:
     """(seq, line) after every event (seq, author, n), where ``n`` is the
     author's count after the event.
 
@@ -258,20 +301,11 @@ def leaderboard_lines(events: DataFrame, buckets: Buckets, k: int = 5, initial:
     that continues an earlier one); without it the standing starts empty.
     """
     events = events.withColumn("_b", buckets.of(F.col("seq")))
-    per_bucket_author = events.groupBy("_b", "author").agg(F.max("n").alias("n"))
-    in_bucket = Window.partitionBy("_b").orderBy(F.desc("n"), F.asc("author"))
-    summaries = (
-        per_bucket_author.withColumn("_r", F.row_number().over(in_bucket))
-        .where(F.col("_r") <= k)
-        .select("_b", "author", "n")
-    )
+    summaries = _top_k_per(events, "_b", k).select("_b", "author", "n")
     if initial is not None:
         # Bucket ids start at 0, so the earlier standing sorts first.
         summaries = summaries.unionByName(initial.select(F.lit(-1).cast("long").alias("_b"), "author", "n"))
-    # At most k rows per bucket and at most max_buckets buckets: one bounded group.
-    seeds = summaries.groupBy(F.lit(0).alias("_g")).applyInPandas(
-        lambda pdf: _seed_buckets(k)(pdf.drop(columns=["_g"], errors="ignore")), "_b long, author string, n long"
-    )
+    seeds = bucket_seeds(summaries, k, seed_group)
     tagged = events.select("_b", "seq", "author", "n", F.lit(False).alias("_seed")).unionByName(
         seeds.select("_b", F.lit(None).cast("long").alias("seq"), "author", "n", F.lit(True).alias("_seed"))
     )
@@ -279,9 +313,10 @@ def leaderboard_lines(events: DataFrame, buckets: Buckets, k: int = 5, initial:
 
 
 def running_top_committers(
-    log: DataFrame, k: int = 5, max_buckets: int = MAX_BUCKETS, min_width: int = MIN_WIDTH
+    log: DataFrame, k: int = 5, max_buckets: int = MAX_BUCKETS, min_width: int = MIN_WIDTH,
+    max_width: int = MAX_WIDTH, seed_group: int = SEED_GROUP,
 ) -> DataFrame:
     """(seq, line): the whole top-k leaderboard line after every accepted commit."""
-    buckets = seq_buckets(log, max_buckets, min_width)
+    buckets = seq_buckets(log, max_buckets, min_width, max_width)
     events = running_count(author_firsts(log), ["author"], buckets, "n")
-    return leaderboard_lines(events, buckets, k)
+    return leaderboard_lines(events, buckets, k, seed_group=seed_group)

@@ -153,7 +153,9 @@ def test_running_leaderboard_across_many_buckets(spark):
     want = sorted((s, v) for s, m, _, v in brute_force.running_updates(rows) if m == "github-metrics-top-committers")
     wide = sorted(tuple(r) for r in R.running_top_committers(log).collect())
     narrow = sorted(tuple(r) for r in R.running_top_committers(log, min_width=7).collect())
+    two_level = sorted(tuple(r) for r in R.running_top_committers(log, min_width=3, max_width=3, seed_group=4).collect())
     assert wide == want
     assert narrow == want
+    assert two_level == want
     counts = sorted(tuple(r) for r in R.running_language_counts(log, min_width=5).collect())
     assert counts == sorted(tuple(r) for r in R.running_language_counts(log).collect())
