@@ -17,7 +17,7 @@ from commitscope.functions.intervals import DEFAULT_AS_OF
 from commitscope.functions.json_codec import encode_commit
 from commitscope.functions.times import DEFAULT_ZONE, localize
 from commitscope.operators.accounts import account_cutoffs, request_status
-from commitscope.operators.skew import DEFAULT_ROWS_PER_SPLIT, salted_join
+from commitscope.operators.skew import DEFAULT_ROWS_PER_SPLIT, hot_keys, salted_join
 
 
 def normalize_commits(history: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -61,6 +61,7 @@ def recent_commits(
     zone: str = DEFAULT_ZONE,
     keep_order_columns: bool = False,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Each valid request's commits authored strictly after its cutoff.
 
@@ -72,16 +73,19 @@ def recent_commits(
 
     History rows older than the earliest cutoff are dropped before the join,
     and the join is salted on logins that hold many commits (see
-    ``operators.skew``); AQE may still pick a broadcast join when the request
-    side turns out small.
+    ``operators.skew``; ``hot`` may pass a precomputed ``hot_logins``
+    table); AQE may still pick a broadcast join when the request side turns
+    out small.
     """
     requests = account_cutoffs(lines, as_of).where(F.col("account").isNotNull())
     requests = requests.withColumn("login", F.lower("account"))
-    earliest = requests.select(F.min("cutoff")).scalar()
-    hist = (
-        history.where(F.col("author_login").isNotNull() & (F.col("author_date") > earliest))
-        .withColumn("login", F.lower("author_login"))
-    )
+    # The earliest cutoff, as a literal, reaches the history scan as a pushed
+    # filter (row groups and date partitions older than every request are
+    # skipped).  Computing it reads only the small request side.
+    earliest = requests.agg(F.min("cutoff")).first()[0]
+    hist = history.where(F.col("author_login").isNotNull())
+    hist = hist.where(F.col("author_date") > F.lit(earliest)) if earliest is not None else hist.limit(0)
+    hist = hist.withColumn("login", F.lower("author_login"))
     joined = salted_join(
         requests.select("seq", "account", "cutoff", "login"),
         hist.select("login", "sha", "author_login", "author_date", "commit_date",
@@ -90,6 +94,7 @@ def recent_commits(
         big_row_id=[F.col("sha"), F.col("repo_full_name"), F.col("author_date")],
         condition=lambda s, b: b("author_date") > s("cutoff"),
         rows_per_split=rows_per_split,
+        hot=hot,
     )
     cols = [
         "seq", "account", "cutoff", "sha",
@@ -104,12 +109,20 @@ def recent_commits(
     return joined.select(*cols)
 
 
+def hot_logins(history: DataFrame, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+    """(login, splits) of the history's heaviest lower-cased logins, at most
+    ``skew.DEFAULT_MAX_HOT_KEYS`` rows; see ``operators.skew``."""
+    logins = history.where(F.col("author_login").isNotNull()).select(F.lower("author_login").alias("login"))
+    return hot_keys(logins, "login", rows_per_split)
+
+
 def ingest_records(
     lines: DataFrame,
     history: DataFrame,
     as_of=DEFAULT_AS_OF,
     zone: str = DEFAULT_ZONE,
     keep_order_columns: bool = False,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Commit-log records (seq, key, value) answering every valid request.
 
@@ -117,7 +130,7 @@ def ingest_records(
     localDateTime from the commit time in ``zone``.  Rows without author or
     sha give no record.
     """
-    rc = recent_commits(lines, history, as_of, zone, keep_order_columns=True).where(
+    rc = recent_commits(lines, history, as_of, zone, keep_order_columns=True, hot=hot).where(
         F.col("author").isNotNull() & F.col("sha").isNotNull()
     )
     cols = [

@@ -53,15 +53,20 @@ def salted_join(
     condition=None,
     rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Inner join of ``small`` and ``big`` on their common column ``key``.
 
     ``big_row_id`` are columns of ``big`` whose hash spreads a hot key's rows
     over its salts; ``condition`` is an optional extra predicate, a function
     of two column getters ``(left, right)`` for the small and big side.  The result holds the columns
-    of both inputs once (``key`` once).
+    of both inputs once (``key`` once).  ``hot`` is a precomputed
+    ``hot_keys`` table (for a big side that does not change, such as the
+    static side of a stream); by default it is computed from ``big``.
     """
-    hot = F.broadcast(hot_keys(big, key, rows_per_split, max_hot_keys))
+    if hot is None:
+        hot = hot_keys(big, key, rows_per_split, max_hot_keys)
+    hot = F.broadcast(hot)
     big_salted = big.join(hot, key, "left").withColumn(
         "_salt",
         F.when(F.col("splits").isNull(), F.lit(0)).otherwise(

@@ -95,6 +95,17 @@ def dedup_output(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema("seq long, key string, value string").parquet(f"{root}/out")
 
 
+def fixed_hot_logins(spark: SparkSession, history: DataFrame) -> DataFrame:
+    """The history's hot logins, computed once for the life of a stream.
+
+    The table has at most ``skew.DEFAULT_MAX_HOT_KEYS`` rows, so it is
+    materialised on the driver instead of re-aggregating the whole history
+    in every micro-batch.
+    """
+    hot = I.hot_logins(history)
+    return spark.createDataFrame(hot.collect(), hot.schema)
+
+
 def start_decode_accounts(spark: SparkSession, lines: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
     """Decode arriving request lines: valid requests to ``root/requests``, the
     lines that do not decode to ``root/quarantine``, per batch."""
@@ -111,9 +122,10 @@ def start_recent_commits(
     as_of=DEFAULT_AS_OF, zone: str = DEFAULT_ZONE, available_now: bool = True,
 ) -> StreamingQuery:
     """Answer arriving requests against the fixed history table, once each."""
+    hot = fixed_hot_logins(spark, history)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state.write_version(I.recent_commits(batch, history, as_of, zone), f"{root}/out", batch_id)
+        state.write_version(I.recent_commits(batch, history, as_of, zone, hot=hot), f"{root}/out", batch_id)
 
     return _start(lines, f"{root}/checkpoint", handle, "recent-" + root.rsplit("/", 1)[-1], available_now=available_now)
 
@@ -127,12 +139,13 @@ def start_ingest(
     (``root/rejects``) and the records of the valid requests appended to the
     commit log ``root/commit_log`` as batch N, in order of request seq, then
     author date, sha and repository."""
+    hot = fixed_hot_logins(spark, history)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         state.write_version(A.drop_malformed_accounts(batch), f"{root}/quarantine", batch_id)
         state.write_version(A.invalid_intervals(batch, as_of), f"{root}/rejects", batch_id)
-        records = I.ingest_records(batch, history, as_of, zone, keep_order_columns=True)
+        records = I.ingest_records(batch, history, as_of, zone, keep_order_columns=True, hot=hot)
         records = records.withColumnRenamed("seq", "request_seq")
         order = ["request_seq", "author_date", "sha", "repo_full_name"]
         sinks.append_commit_log(spark, records, f"{root}/commit_log", batch_id, order, keep=["request_seq"])
