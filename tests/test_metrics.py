@@ -159,3 +159,21 @@ def test_running_leaderboard_across_many_buckets(spark):
     assert two_level == want
     counts = sorted(tuple(r) for r in R.running_language_counts(log, min_width=5).collect())
     assert counts == sorted(tuple(r) for r in R.running_language_counts(log).collect())
+
+
+@pytest.mark.parametrize("partitions", [1, 13])
+def test_results_ignore_partitioning(spark, partitions):
+    log = tables.commit_log(spark, data_dir("odd"))
+    base = {tuple(r) for r in RP.metrics_report(log).collect()}
+    assert {tuple(r) for r in RP.metrics_report(log.repartition(partitions)).collect()} == base
+    running = sorted(tuple(r) for r in R.running_total_commits(log).collect())
+    assert sorted(tuple(r) for r in R.running_total_commits(log.repartition(partitions)).collect()) == running
+
+
+def test_author_projection_still_checks_the_time(spark):
+    # Only the author is selected, yet a record with an impossible time must not count.
+    log = log_of(spark, [("k1", commit("ann", "Go", time="2024-02-30T00:00:00")), ("k2", commit("bob", "Go"))])
+    from commitscope.operators import records as RC
+
+    assert {r.author for r in RC.commit_authors(log).collect()} == {None, "bob"}
+    assert M.total_committers(log).first()[0] == 1

@@ -124,3 +124,19 @@ def test_request_streams(spark, small_tables):
     got = sorted((tuple(r) for r in SR.ingested_records(spark, f"{root}/ingest").collect()), key=repr)
     want = sorted((tuple(r) for r in I.ingest_records(lines, history).collect()), key=repr)
     assert got == want
+
+
+def test_redelivered_records_after_restart_change_nothing(spark):
+    root = tempfile.mkdtemp(prefix="stream-redeliver-")
+    source = f"{root}/source"
+    outs = {m.name: SM.MetricOutput(f"{root}/{m.name}") for m in SM.four_metrics()}
+    write_files(spark, source, FILES)
+    run([SM.start_metric(spark, stream(spark, source), m, outs[m.name]) for m in SM.four_metrics()])
+    # The same records sent again under later log positions, after a restart.
+    again = [(seq + 100, key, value) for f in FILES for seq, key, value in f]
+    write_files(spark, source, [again])
+    run([SM.start_metric(spark, stream(spark, source), m, outs[m.name]) for m in SM.four_metrics()])
+    got = set()
+    for o in outs.values():
+        got |= {tuple(r) for r in SM.latest_lines(spark, o).collect()}
+    assert got == {tuple(r) for r in RP.metrics_report(all_records(spark)).collect()}
