@@ -30,9 +30,21 @@ def as_of_literal(as_of) -> Column:
     truncated to whole seconds."""
     if isinstance(as_of, Column):
         return F.date_trunc("second", as_of).cast("timestamp_ntz")
-    if isinstance(as_of, str):
-        as_of = dt.datetime.fromisoformat(as_of)
-    return F.lit(as_of.replace(microsecond=0, tzinfo=None)).cast("timestamp_ntz")
+    return local_time_literal(as_of, whole_seconds=True)
+
+
+def local_time_literal(value, whole_seconds: bool = False) -> Column:
+    """A TIMESTAMP_NTZ literal from a datetime or ISO text.
+
+    Built from text, so the session time zone plays no part (a Python
+    datetime literal would be read as an instant in the session zone).
+    """
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    value = value.replace(tzinfo=None)
+    if whole_seconds:
+        value = value.replace(microsecond=0)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def interval_cutoff(interval: Column, as_of=DEFAULT_AS_OF) -> Column:

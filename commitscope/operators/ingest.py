@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitscope.functions.intervals import DEFAULT_AS_OF
+from commitscope.functions.intervals import DEFAULT_AS_OF, local_time_literal
 from commitscope.functions.json_codec import encode_commit
 from commitscope.functions.times import DEFAULT_ZONE, localize
 from commitscope.operators.accounts import account_cutoffs, request_status
@@ -84,7 +84,10 @@ def recent_commits(
     # skipped).  Computing it reads only the small request side.
     earliest = requests.agg(F.min("cutoff")).first()[0]
     hist = history.where(F.col("author_login").isNotNull())
-    hist = hist.where(F.col("author_date") > F.lit(earliest)) if earliest is not None else hist.limit(0)
+    if earliest is None:
+        hist = hist.limit(0)
+    else:
+        hist = hist.where(F.col("author_date") > local_time_literal(earliest))
     hist = hist.withColumn("login", F.lower("author_login"))
     joined = salted_join(
         requests.select("seq", "account", "cutoff", "login"),

@@ -181,3 +181,18 @@ def test_account_activity_report_matches_brute_force(spark, folder):
     for language, n in Counter(first_language.values()).items():
         want.add(("github-metrics-languages", language, f"{language}: {n}"))
     assert {tuple(r) for r in batch.account_activity_report(spark, data_dir(folder)).collect()} == want
+
+
+def test_cutoffs_do_not_depend_on_session_time_zone(spark):
+    lines = tables.request_lines(spark, data_dir("sf0.001"))
+    history = tables.commit_history(spark, data_dir("sf0.001"))
+    utc_cutoffs = sorted(tuple(r) for r in A.account_cutoffs(lines, AS_OF).collect())
+    utc_commits = I.recent_commits(lines, history, AS_OF).count()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert sorted(tuple(r) for r in A.account_cutoffs(lines, AS_OF).collect()) == utc_cutoffs
+        assert I.recent_commits(lines, history, AS_OF).count() == utc_commits
+        assert I.recent_commits(lines, history, "2024-01-31T00:00:00").count() == utc_commits
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
