@@ -45,9 +45,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="commitscope-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        # The setting cannot change on a running session; register the
+        # folder with the context, where later calls find it.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="commitscope-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
