@@ -125,7 +125,9 @@ def start_recent_commits(
     hot = fixed_hot_logins(spark, history)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         state.write_version(I.recent_commits(batch, history, as_of, zone, hot=hot), f"{root}/out", batch_id)
+        batch.unpersist()
 
     return _start(lines, f"{root}/checkpoint", handle, "recent-" + root.rsplit("/", 1)[-1], available_now=available_now)
 
