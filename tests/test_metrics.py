@@ -177,3 +177,27 @@ def test_author_projection_still_checks_the_time(spark):
 
     assert {r.author for r in RC.commit_authors(log).collect()} == {None, "bob"}
     assert M.total_committers(log).first()[0] == 1
+
+
+def test_hot_key_and_hot_author(spark):
+    # Made-up log: one key carries a third of the records, one author a third
+    # of the commits, with null values and undecodable records mixed in.
+    records = []
+    for i in range(300):
+        if i % 3 == 0:
+            records.append(("hot", commit(f"user{i % 7}", "Go" if i % 2 else None)))
+        elif i % 3 == 1:
+            records.append((f"k{i}", commit("bot", "Rust")))
+        elif i % 29 == 0:
+            records.append((f"k{i}", None if i % 2 else "{bad"))
+        else:
+            records.append((f"k{i}", commit(f"user{i % 11}", "Java")))
+    log = log_of(spark, records)
+    rows = [tuple(r) for r in log.collect()]
+    assert {tuple(r) for r in RP.metrics_report(log).collect()} == brute_force.metrics_report(rows)
+    runs = R.running_from_firsts(R.identity_firsts(log), R.seq_buckets(log, min_width=5, max_width=5), 5)
+    leaders = sorted(tuple(r) for r in runs["leaders"].collect())
+    want = sorted((s, v) for s, m, _, v in brute_force.running_updates(rows) if m == "github-metrics-top-committers")
+    assert leaders == want
+    commits = sorted((r.seq, r.total_commits) for r in runs["commits"].collect())
+    assert [n for _, n in commits] == list(range(1, len(commits) + 1))
