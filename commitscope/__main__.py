@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import SparkSession
+
 from commitscope.functions.intervals import DEFAULT_AS_OF
 from commitscope.plans import jobs
 from commitscope.session import build_session
@@ -30,6 +32,7 @@ def main(argv=None) -> None:
     parser.add_argument("--batch-id", type=int, default=0)
     args = parser.parse_args(argv)
 
+    existing = SparkSession.getActiveSession()
     spark = build_session(args.master)
     out = args.out.rstrip("/")
     if args.job == "report":
@@ -42,9 +45,15 @@ def main(argv=None) -> None:
         if args.job == "activity":
             log = sinks.read_commit_log(spark, f"{out}/commit_log")
             lines = jobs.run_metrics(spark, log, jobs.MetricsOutput(f"{out}/report"), args.batch_id)
-    for row in lines.orderBy(*lines.columns).collect() if args.job != "ingest" else []:
-        print(row.value)
-    spark.stop()
+    if args.job == "ingest":
+        print(f"{lines.count()} commit records appended to {out}/commit_log")
+    else:
+        # The report holds a handful of lines: the totals, one per language
+        # and the leaderboard.
+        for row in lines.orderBy("metric", "key").collect():
+            print(row.value)
+    if existing is None:
+        spark.stop()
 
 
 if __name__ == "__main__":

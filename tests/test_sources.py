@@ -45,3 +45,15 @@ def test_account_files_stream_picks_up_new_files(spark):
     write_lines(folder, "b.txt", ['{"account":"bob","interval":"2w"}'])
     # After the restart only the new file is read; each line is stored once.
     assert run() == ['{"account":"ann","interval":"1d"}', '{"account":"bob","interval":"2w"}']
+
+
+def test_command_line_report(spark, small_tables, capsys):
+    from commitscope.__main__ import main
+    from commitscope.plans import report
+
+    out = tempfile.mkdtemp(prefix="cli-")
+    main(["report", "--tables", small_tables, "--out", out])
+    printed = set(capsys.readouterr().out.splitlines())
+    want = {r.value for r in report.metrics_report(tables.commit_log(spark, small_tables)).collect()}
+    assert printed == want
+    assert not spark.sparkContext._jsc.sc().isStopped()

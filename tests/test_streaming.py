@@ -140,3 +140,24 @@ def test_redelivered_records_after_restart_change_nothing(spark):
     for o in outs.values():
         got |= {tuple(r) for r in SM.latest_lines(spark, o).collect()}
     assert got == {tuple(r) for r in RP.metrics_report(all_records(spark)).collect()}
+
+
+def test_decode_accounts_stream_with_quarantine(spark, small_tables):
+    from commitscope.operators import accounts as A
+    from commitscope.sources import tables
+    from commitscope.streaming import state
+
+    root = tempfile.mkdtemp(prefix="stream-accounts-")
+    lines = tables.request_lines(spark, small_tables)
+    rows = sorted(lines.collect(), key=lambda r: r.seq)
+    half = len(rows) // 2
+    for part in (rows[:half], rows[half:]):
+        spark.createDataFrame(part, "seq long, value string").coalesce(1).write.mode("append").parquet(f"{root}/source")
+        source = spark.readStream.schema("seq long, value string").parquet(f"{root}/source")
+        run([SR.start_decode_accounts(spark, source, f"{root}/decode")])
+    requests = state.read_all(spark, f"{root}/decode/requests", "seq long, account string, interval string")
+    quarantine = state.read_all(spark, f"{root}/decode/quarantine", "seq long, value string")
+    assert sorted(tuple(r) for r in requests.collect()) == sorted(tuple(r) for r in A.decode_accounts(lines).collect())
+    assert sorted(tuple(r) for r in quarantine.collect()) == sorted(
+        tuple(r) for r in A.drop_malformed_accounts(lines).collect()
+    )
