@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from commitscope.functions import lines as L
 from commitscope.operators import running as R
 from commitscope.operators.metrics import dedup_by_key
+from commitscope.sources import batches as batch_folders
 
 
 def metric_update_history(log: DataFrame, k: int = 5) -> DataFrame:
@@ -77,16 +78,14 @@ def seq_batches(spark: SparkSession, df: DataFrame, n_batches: int) -> list[Data
 def merge_batches(spark: SparkSession, batches, table_dir: str, merge, schema) -> DataFrame:
     """Fold ``batches`` into a table with ``merge(table, batch)``.
 
-    Version ``i`` of the table is written to ``table_dir/version=i`` and read
-    back before the next merge, which cuts the lineage and makes a replay of
-    batch ``i`` (rebuilt from version ``i-1``) rewrite the same rows.
+    Version ``i`` of the table is written as batch ``i`` under ``table_dir``
+    and read back before the next merge, which cuts the lineage and makes a
+    replay of batch ``i`` (rebuilt from version ``i-1``) yield the same rows.
     """
     table = None
-    path = None
     for i, batch in enumerate(batches):
         merged = merge(table, batch)
-        path = f"{table_dir}/version={i}"
-        merged.write.mode("overwrite").parquet(path)
+        path = batch_folders.write_batch(merged, table_dir, i)
         table = spark.read.schema(schema).parquet(path)
     if table is None:
         return spark.createDataFrame([], schema)

@@ -17,7 +17,7 @@ from commitscope.operators import accounts as A
 from commitscope.operators import ingest as I
 from commitscope.operators import records as RC
 from commitscope.plans import report as RP
-from commitscope.sources import sinks
+from commitscope.sources import batches, sinks
 
 
 @dataclass(frozen=True)
@@ -35,11 +35,11 @@ class MetricsOutput:
         return f"{self.root}/metrics"
 
 
-def write_quarantine(df: DataFrame, path: str) -> DataFrame:
-    """Write rejected rows to a quarantine table (replacing a previous run) and
-    return the stored rows."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def write_quarantine(df: DataFrame, root: str, batch_id: int = 0) -> DataFrame:
+    """Write rejected rows as batch ``batch_id`` of a quarantine table (a
+    rerun of the batch replaces what readers see) and return the stored rows."""
+    path = batches.write_batch(df, root, batch_id)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def run_metrics(spark: SparkSession, log: DataFrame, out: MetricsOutput, batch_id: int = 0, k: int = 5) -> DataFrame:
@@ -74,8 +74,8 @@ def run_ingest(
     request's seq as ``request_seq``.  Returns (seq, key, value) with the
     request's seq.
     """
-    write_quarantine(A.drop_malformed_accounts(lines), f"{root}/quarantine")
-    write_quarantine(A.invalid_intervals(lines, as_of), f"{root}/rejects")
+    write_quarantine(A.drop_malformed_accounts(lines), f"{root}/quarantine", batch_id)
+    write_quarantine(A.invalid_intervals(lines, as_of), f"{root}/rejects", batch_id)
     records = I.ingest_records(lines, history, as_of, zone, keep_order_columns=True)
     records = records.withColumnRenamed("seq", "request_seq")
     order = ["request_seq", "author_date", "sha", "repo_full_name"]

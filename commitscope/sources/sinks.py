@@ -1,10 +1,11 @@
 """Writers of the commit log, the metric logs and the metrics folder.
 
-Every writer is idempotent per batch: a batch is written to a folder named by
-its batch id with overwrite semantics, so writing the same batch again (a
-retried task, a replayed micro-batch, a rerun job) replaces its earlier copy
-instead of adding a second one.  A write returns only after Spark has
-committed all of its files.
+Every writer is idempotent per batch: a batch is written as a new attempt
+of a folder named by its batch id and readers see only the newest committed
+attempt (``sources.batches``), so writing the same batch again (a retried
+job, a replayed micro-batch, a rerun) replaces its earlier copy instead of
+adding a second one, and nothing is deleted.  A write returns only after
+Spark has committed all of its files.
 """
 
 from __future__ import annotations
@@ -13,22 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitscope import schemas
+from commitscope.sources import batches
 
 
 def existing_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids already present under ``root`` (folders ``batch_id=N``)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    """Ids of the batches committed under ``root``."""
+    return batches.batch_ids(spark, root)
 
 
 # ---------------------------------------------------------------- commit log
@@ -36,13 +27,12 @@ def existing_batches(spark: SparkSession, root: str) -> list[int]:
 
 def read_commit_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """All records of a commit-log folder as (seq, key, value)."""
-    if not existing_batches(spark, log_dir):
-        return spark.createDataFrame([], schemas.ENVELOPE)
-    return (
-        spark.read.schema(schemas.ENVELOPE).option("basePath", log_dir)
-        .parquet(log_dir + "/batch_id=*")
-        .select("seq", "key", "value")
-    )
+    return batches.read_batches(spark, log_dir, schemas.ENVELOPE).select("seq", "key", "value")
+
+
+def read_commit_log_with(spark: SparkSession, log_dir: str, schema) -> DataFrame:
+    """All records of a commit-log folder with extra stored columns."""
+    return batches.read_batches(spark, log_dir, schema)
 
 
 def append_commit_log(
@@ -54,13 +44,12 @@ def append_commit_log(
     order (``order`` columns, when given) and after every record of the
     earlier batches.  ``keep`` names extra columns stored alongside (readers
     with the envelope schema do not see them).  Writing batch ``batch_id``
-    again replaces it.  Returns the stored batch.
+    again replaces what readers see.  Returns the stored batch.
     """
-    earlier = [b for b in existing_batches(spark, log_dir) if b < batch_id]
+    earlier = [path for b, path in batches.batch_paths(spark, log_dir).items() if b < batch_id]
     base = 0
     if earlier:
-        paths = [f"{log_dir}/batch_id={b}" for b in earlier]
-        top = spark.read.schema(schemas.ENVELOPE).parquet(*paths).agg(F.max("seq")).first()[0]
+        top = spark.read.schema(schemas.ENVELOPE).parquet(*earlier).agg(F.max("seq")).first()[0]
         base = 0 if top is None else top + 1
     ordered = records
     if order:
@@ -68,9 +57,8 @@ def append_commit_log(
     batch = ordered.select(
         (F.lit(base).cast("bigint") + F.monotonically_increasing_id()).alias("seq"), "key", "value", *keep
     )
-    target = f"{log_dir}/batch_id={batch_id}"
-    batch.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    path = batches.write_batch(batch, log_dir, batch_id)
+    return spark.read.parquet(path)
 
 
 # ------------------------------------------------------------- metric logs
@@ -79,22 +67,17 @@ def append_commit_log(
 def write_metric_logs(report: DataFrame, logs_dir: str, batch_id: int) -> None:
     """Write each (metric, key, value) row to that metric's own log.
 
-    Layout ``logs_dir/metric=<log name>/batch_id=<id>/``; rewriting a batch
-    replaces only that batch's folders.
+    Layout ``logs_dir/batch_id=<id>/attempt=.../metric=<log name>/``; writing
+    a batch again replaces what readers see.
     """
-    (
-        report.select("metric", "key", "value")
-        .withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("metric", "batch_id")
-        .parquet(logs_dir)
-    )
+    batches.write_batch(report.select("metric", "key", "value"), logs_dir, batch_id, partition_by=["metric"])
 
 
 def read_metric_logs(spark: SparkSession, logs_dir: str) -> DataFrame:
     """Every line of every metric log as (metric, key, value, batch_id)."""
-    return spark.read.parquet(logs_dir).select("metric", "key", "value", "batch_id")
+    return batches.read_batches(
+        spark, logs_dir, schemas.REPORT, with_batch_id=True, partition_columns=True
+    ).select("metric", "key", "value", "batch_id")
 
 
 # ---------------------------------------------------------- metrics folder
@@ -102,11 +85,9 @@ def read_metric_logs(spark: SparkSession, logs_dir: str) -> DataFrame:
 
 def write_metrics_file(values: DataFrame, metrics_dir: str, batch_id: int) -> None:
     """Write metric values as plain text lines, no keys, into the metrics folder."""
-    values.select("value").write.mode("overwrite").text(f"{metrics_dir}/batch_id={batch_id}")
+    batches.write_batch(values.select("value"), metrics_dir, batch_id, fmt="text")
 
 
 def read_metrics_file(spark: SparkSession, metrics_dir: str) -> DataFrame:
     """All lines of the metrics folder, one row per line: value."""
-    if not existing_batches(spark, metrics_dir):
-        return spark.createDataFrame([], "value string")
-    return spark.read.text(metrics_dir + "/batch_id=*").select("value")
+    return batches.read_batches(spark, metrics_dir, "value string", fmt="text")

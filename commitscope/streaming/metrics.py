@@ -30,6 +30,7 @@ from commitscope.operators import running as R
 from commitscope.operators.records import decoded_field, with_decoded
 from commitscope.operators.metrics import top_committers
 from commitscope.plans.report import leaderboard_from_ranked
+from commitscope.sources import batches
 from commitscope.streaming import state
 
 COUNTS_SCHEMA = "grp string, n long"
@@ -166,7 +167,7 @@ def _handler(spark: SparkSession, metric: Metric, out: MetricOutput, k: int):
             lines = changed.select(F.lit(metric.log).alias("metric"), metric.line_key().alias("key"),
                                    metric.line_value().alias("value"))
         lines = state.write_version(lines, out.log, batch_id)
-        lines.select("value").write.mode("overwrite").text(f"{out.metrics_file}/{metric.name}-batch_id={batch_id}")
+        batches.write_batch(lines.select("value"), f"{out.metrics_file}/{metric.name}", batch_id, fmt="text")
         hi = touched.agg(F.max("hi")).first()[0]
         top = max(v for v in (prev_hi, hi) if v is not None) if (prev_hi is not None or hi is not None) else None
         state.write_version(spark.createDataFrame([(top,)], PROGRESS_SCHEMA), out.progress, batch_id)
@@ -213,7 +214,7 @@ def _update_handler(spark: SparkSession, metric: Metric, out: MetricOutput, k: i
             updates = ranked.select("seq", F.lit(metric.log).alias("metric"), metric.line_key().alias("key"),
                                     metric.line_value().alias("value"))
         updates = state.write_version(updates, out.updates, batch_id)
-        updates.select("value").write.mode("overwrite").text(f"{out.metrics_file}/{metric.name}-batch_id={batch_id}")
+        batches.write_batch(updates.select("value"), f"{out.metrics_file}/{metric.name}", batch_id, fmt="text")
         hi = touched.agg(F.max("hi")).first()[0]
         top = max([v for v in (prev_hi, hi) if v is not None], default=None)
         state.write_version(spark.createDataFrame([(top,)], PROGRESS_SCHEMA), out.progress, batch_id)
@@ -252,14 +253,7 @@ def current_counts(spark: SparkSession, out: MetricOutput) -> DataFrame:
 
 def published_lines(spark: SparkSession, out: MetricOutput) -> DataFrame:
     """Every line the query published, with its batch id."""
-    ids = state.batch_ids(spark, out.log)
-    if not ids:
-        return spark.createDataFrame([], LINES_SCHEMA + ", batch_id long")
-    return (
-        spark.read.schema(LINES_SCHEMA)
-        .parquet(*[f"{out.log}/batch_id={b}" for b in ids])
-        .withColumn("batch_id", F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=(\d+)", 1).cast("long"))
-    )
+    return batches.read_batches(spark, out.log, LINES_SCHEMA, with_batch_id=True)
 
 
 def latest_lines(spark: SparkSession, out: MetricOutput) -> DataFrame:

@@ -158,10 +158,10 @@ def start_ingest(
 
 def ingested_records(spark: SparkSession, root: str) -> DataFrame:
     """Records the ingest stream appended, with the request's seq: (seq, key, value)."""
-    log_dir = f"{root}/commit_log"
-    if not sinks.existing_batches(spark, log_dir):
-        return spark.createDataFrame([], "seq long, key string, value string")
-    return spark.read.parquet(log_dir + "/batch_id=*").select(F.col("request_seq").alias("seq"), "key", "value")
+    stored = sinks.read_commit_log_with(
+        spark, f"{root}/commit_log", "seq long, key string, value string, request_seq long"
+    )
+    return stored.select(F.col("request_seq").alias("seq"), "key", "value")
 
 
 def start_log_reader(spark: SparkSession, log: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:

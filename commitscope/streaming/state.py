@@ -2,61 +2,43 @@
 micro-batches.
 
 A micro-batch may run again after a failure.  Every handler therefore writes
-only to folders named by its batch id (overwrite) and reads only what earlier
-batch ids wrote, so running a batch twice leaves the same files as running it
-once.
+a new attempt of its own batch id and reads only what earlier batch ids
+committed (``sources.batches``), so running a batch twice leaves readers
+seeing the same content as running it once, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commitscope.sources import batches
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+def batch_ids(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the committed batches under ``root``."""
+    return batches.batch_ids(spark, root)
 
-def batch_ids(spark: SparkSession, root: str, prefix: str = "batch_id=") -> list[int]:
-    """Ids of the ``<prefix>N`` folders under ``root`` that hold a committed write."""
-    path, fs = _fs(spark, root)
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(success):
-                out.append(int(name[len(prefix):]))
-    return sorted(out)
 
-
-def latest_before(spark: SparkSession, root: str, batch_id: int, prefix: str = "batch_id=") -> int | None:
+def latest_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
     """The highest committed id below ``batch_id``, or None."""
-    earlier = [b for b in batch_ids(spark, root, prefix) if b < batch_id]
+    earlier = [b for b in batch_ids(spark, root) if b < batch_id]
     return earlier[-1] if earlier else None
 
 
-def read_version(spark: SparkSession, root: str, batch_id: int, schema, prefix: str = "batch_id=") -> DataFrame:
+def read_version(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
     """The table as left by the last batch before ``batch_id`` (empty if none)."""
-    last = latest_before(spark, root, batch_id, prefix)
+    last = latest_before(spark, root, batch_id)
     if last is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/{prefix}{last}")
+    return batches.read_batch(spark, root, last, schema)
 
 
-def write_version(df: DataFrame, root: str, batch_id: int, prefix: str = "batch_id=") -> DataFrame:
+def write_version(df: DataFrame, root: str, batch_id: int) -> DataFrame:
     """Write ``df`` as the version of batch ``batch_id`` and return it read back."""
-    target = f"{root}/{prefix}{batch_id}"
-    df.write.mode("overwrite").parquet(target)
-    return df.sparkSession.read.schema(df.schema).parquet(target)
+    path = batches.write_batch(df, root, batch_id)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def read_all(spark: SparkSession, root: str, schema, prefix: str = "batch_id=") -> DataFrame:
-    """Union of every committed batch folder under ``root``."""
-    ids = batch_ids(spark, root, prefix)
-    if not ids:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{root}/{prefix}{b}" for b in ids])
+def read_all(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Union of every committed batch under ``root``."""
+    return batches.read_batches(spark, root, schema)
