@@ -248,7 +248,10 @@ def start_metric(
 
 def current_counts(spark: SparkSession, out: MetricOutput) -> DataFrame:
     """The latest count snapshot of a metric query: (grp, n)."""
-    return state.read_version(spark, out.counts, 1 << 62, COUNTS_SCHEMA)
+    ids = state.batch_ids(spark, out.counts)
+    if not ids:
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    return state.read_version(spark, out.counts, ids[-1] + 1, COUNTS_SCHEMA)
 
 
 def published_lines(spark: SparkSession, out: MetricOutput) -> DataFrame:

@@ -20,7 +20,14 @@ def batch_ids(spark: SparkSession, root: str) -> list[int]:
 
 
 def latest_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
-    """The highest committed id below ``batch_id``, or None."""
+    """The highest committed id below ``batch_id``, or None.
+
+    Micro-batch ids are consecutive and handlers write every batch, so the
+    previous id is looked up directly; only when it is missing (the first
+    batch, or a gap) are all batch folders listed.
+    """
+    if batch_id > 0 and batches.batch_path(spark, root, batch_id - 1) is not None:
+        return batch_id - 1
     earlier = [b for b in batch_ids(spark, root) if b < batch_id]
     return earlier[-1] if earlier else None
 
