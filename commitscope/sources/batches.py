@@ -93,8 +93,18 @@ def read_batches(spark: SparkSession, root: str, schema, fmt: str = "parquet", w
     ``partition_columns`` partition folders inside an attempt (such as
     ``metric=...``) become columns.
     """
+    chosen = batch_paths(spark, root)
+    if chosen and not partition_columns:
+        # One scan over every chosen attempt, however many batches there are.
+        df = spark.read.schema(schema).format(fmt).load(list(chosen.values()))
+        if with_batch_id:
+            df = df.withColumn(
+                "batch_id",
+                F.regexp_extract(F.col("_metadata.file_path"), BATCH + r"(\d+)/" + ATTEMPT, 1).cast("long"),
+            )
+        return df
     parts = []
-    for batch_id, path in batch_paths(spark, root).items():
+    for batch_id, path in chosen.items():
         reader = spark.read.format(fmt)
         if partition_columns:
             reader = reader.option("basePath", path)
