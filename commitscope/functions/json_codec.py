@@ -20,7 +20,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
+from pyspark.sql.types import MapType, StringType, StructField, StructType, VariantType
 
 # Field names of a commit record; ``dateTime`` is accepted on input as another
 # name for ``localDateTime``.
@@ -81,25 +81,24 @@ def with_strict_object(df: DataFrame, value: str, fields, out: str) -> DataFrame
     )
     parsed = F.col(p)
     # An object or array in a field comes back as JSON text starting with a
-    # brace or bracket.  A plain string may start the same way, so only those
-    # rows are parsed again with VARIANT fields to learn the real JSON type.
+    # brace or bracket.  A plain string may start the same way, and of a repeated
+    # field only the last value comes back, so those rows are parsed again as a
+    # map of VARIANT, which has the JSON type of every value.
     looks_nested = reduce(
-        lambda a, b: a | b, [F.substring(parsed[f], 1, 1).isin("{", "[") for f in fields]
-    )
+        lambda a, b: a | b,
+        [F.coalesce(F.substring(parsed[f], 1, 1).isin("{", "["), F.lit(False)) for f in fields],
+    ) | (F.size(F.array_distinct(k)) < F.size(k))
     df = df.withColumn(
         v,
         F.when(
             looks_nested,
-            F.from_json(F.col(value), _schema(fields, VariantType()), STRICT_JSON_OPTIONS),
+            F.from_json(F.col(value), MapType(StringType(), VariantType()), STRICT_JSON_OPTIONS),
         ),
     )
-    typed = F.col(v)
-    scalars_only = reduce(
-        lambda a, b: a & b,
-        [
-            ~F.coalesce(F.schema_of_variant(typed[f]).rlike("^(OBJECT|ARRAY)"), F.lit(False))
-            for f in fields
-        ],
+    # The map is null when an object inside repeats a name.
+    scalars_only = F.coalesce(
+        ~F.exists(F.map_values(F.col(v)), lambda x: F.coalesce(F.schema_of_variant(x).rlike("^(OBJECT|ARRAY)"), F.lit(False))),
+        F.lit(False),
     )
     known = F.array(*[F.lit(f) for f in fields])
     names_ok = F.coalesce(F.forall(F.col(k), lambda n: F.array_contains(known, n)), F.lit(False))
@@ -108,7 +107,7 @@ def with_strict_object(df: DataFrame, value: str, fields, out: str) -> DataFrame
         & parsed.isNotNull()
         & parsed[CORRUPT].isNull()
         & names_ok
-        & (typed.isNull() | scalars_only)
+        & (~looks_nested | scalars_only)
     )
     decoded = F.struct(F.coalesce(ok, F.lit(False)).alias("ok"), *[parsed[f].alias(f) for f in fields])
     return df.withColumn(out, evaluated_once(decoded)).drop(p, k, v)

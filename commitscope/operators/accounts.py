@@ -72,10 +72,9 @@ def invalid_intervals(lines: DataFrame, as_of=DEFAULT_AS_OF, fail_fast: bool = F
         )
     )
     if fail_fast:
-        bad = bad.withColumn(
-            "reason",
-            F.raise_error(F.concat(F.lit("invalid interval ("), F.col("reason"), F.lit(") in request "), F.col("seq").cast("string"))).cast("string"),
-        )
+        # In a filter the error can't be pruned with a column that nobody reads.
+        message = F.concat(F.lit("invalid interval ("), F.col("reason"), F.lit(") in request "), F.col("seq").cast("string"))
+        bad = bad.where(F.raise_error(message).cast("boolean"))
     return bad
 
 

@@ -17,7 +17,6 @@ from commitscope.functions.intervals import DEFAULT_AS_OF, local_time_literal
 from commitscope.functions.json_codec import encode_commit
 from commitscope.functions.times import DEFAULT_ZONE, localize
 from commitscope.operators.accounts import account_cutoffs, request_status
-from commitscope.operators.skew import DEFAULT_ROWS_PER_SPLIT, hot_keys, salted_join
 
 
 def normalize_commits(history: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -60,8 +59,6 @@ def recent_commits(
     as_of=DEFAULT_AS_OF,
     zone: str = DEFAULT_ZONE,
     keep_order_columns: bool = False,
-    rows_per_split: int = DEFAULT_ROWS_PER_SPLIT,
-    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Each valid request's commits authored strictly after its cutoff.
 
@@ -71,11 +68,10 @@ def recent_commits(
     ``keep_order_columns`` the history's author_date and repo_full_name are
     kept too (they order one request's commits).
 
-    History rows older than the earliest cutoff are dropped before the join,
-    and the join is salted on logins that hold many commits (see
-    ``operators.skew``; ``hot`` may pass a precomputed ``hot_logins``
-    table); AQE may still pick a broadcast join when the request side turns
-    out small.
+    History rows older than the earliest cutoff are dropped at the scan.  The rest
+    meets the requests in one equi-join on the login: Spark broadcasts the
+    requests when they are few, and otherwise splits the partitions of logins with
+    very many commits at run time.
     """
     requests = account_cutoffs(lines, as_of).where(F.col("account").isNotNull())
     requests = requests.withColumn("login", F.lower("account"))
@@ -89,16 +85,7 @@ def recent_commits(
     else:
         hist = hist.where(F.col("author_date") > local_time_literal(earliest))
     hist = hist.withColumn("login", F.lower("author_login"))
-    joined = salted_join(
-        requests.select("seq", "account", "cutoff", "login"),
-        hist.select("login", "sha", "author_login", "author_date", "commit_date",
-                    "repo_language", "message", "repo_name", "repo_full_name"),
-        key="login",
-        big_row_id=[F.col("sha"), F.col("repo_full_name"), F.col("author_date")],
-        condition=lambda s, b: b("author_date") > s("cutoff"),
-        rows_per_split=rows_per_split,
-        hot=hot,
-    )
+    joined = requests.select("seq", "account", "cutoff", "login").join(hist, "login").where(F.col("author_date") > F.col("cutoff"))
     cols = [
         "seq", "account", "cutoff", "sha",
         F.col("author_login").alias("author"),
@@ -112,20 +99,12 @@ def recent_commits(
     return joined.select(*cols)
 
 
-def hot_logins(history: DataFrame, rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
-    """(login, splits) of the history's heaviest lower-cased logins, at most
-    ``skew.DEFAULT_MAX_HOT_KEYS`` rows; see ``operators.skew``."""
-    logins = history.where(F.col("author_login").isNotNull()).select(F.lower("author_login").alias("login"))
-    return hot_keys(logins, "login", rows_per_split)
-
-
 def ingest_records(
     lines: DataFrame,
     history: DataFrame,
     as_of=DEFAULT_AS_OF,
     zone: str = DEFAULT_ZONE,
     keep_order_columns: bool = False,
-    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Commit-log records (seq, key, value) answering every valid request.
 
@@ -133,7 +112,7 @@ def ingest_records(
     localDateTime from the commit time in ``zone``.  Rows without author or
     sha give no record.
     """
-    rc = recent_commits(lines, history, as_of, zone, keep_order_columns=True, hot=hot).where(
+    rc = recent_commits(lines, history, as_of, zone, keep_order_columns=True).where(
         F.col("author").isNotNull() & F.col("sha").isNotNull()
     )
     cols = [

@@ -72,26 +72,6 @@ def total_committers(log: DataFrame) -> DataFrame:
     )
 
 
-def first_per_key(log: DataFrame, order: str = "seq") -> DataFrame:
-    """Per key, the attribution every key-based metric needs, in one shuffle.
-
-    Returns (key, author, language): ``author`` from the key's earliest record
-    with a value (null when that record does not decode or has no author) and
-    ``language`` from its earliest record that decodes with a language (null
-    when there is none).
-    """
-    lang_ok = F.col("commit.ok") & F.col("commit.language").isNotNull()
-    return (
-        with_decoded(_present(log))
-        .groupBy("key")
-        .agg(
-            F.min(F.struct(F.col(order).alias("o"), decoded_field("author").alias("author"))).alias("a"),
-            F.min(F.when(lang_ok, F.struct(F.col(order).alias("o"), F.col("commit.language").alias("language")))).alias("l"),
-        )
-        .select("key", F.col("a.author").alias("author"), F.col("l.language").alias("language"))
-    )
-
-
 def commits_per_author(log: DataFrame, order: str = "seq") -> DataFrame:
     """(author, commits): distinct keys whose first record decodes with that author."""
     first = (

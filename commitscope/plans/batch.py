@@ -226,10 +226,10 @@ def account_cutoffs(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Da
     return A.account_cutoffs(tables.request_lines(spark, folder), as_of)
 
 
-def invalid_intervals(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Decoded requests rejected for their interval, with the reason."""
+def invalid_intervals(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, fail_fast: bool = False) -> DataFrame:
+    """Decoded requests rejected for their interval, with the reason; with ``fail_fast`` the first one is an error."""
     path = new_work_dir(spark, "interval_rejects")
-    return J.write_quarantine(A.invalid_intervals(tables.request_lines(spark, folder), as_of), path)
+    return J.write_quarantine(A.invalid_intervals(tables.request_lines(spark, folder), as_of, fail_fast), path)
 
 
 def account_rejects(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -274,7 +274,9 @@ def commit_log_sink(spark: SparkSession, folder: str, n_batches: int = 3) -> Dat
     """Append the encoded history to a commit-log folder in batches, retrying
     one batch; returns the stored records (seq, key, value)."""
     log_dir = new_work_dir(spark, "commit_log")
-    records = I.encode_commits(I.normalize_commits(tables.commit_history(spark, folder)))
+    encoded = f"{log_dir}/encoded"
+    I.encode_commits(I.normalize_commits(tables.commit_history(spark, folder))).write.parquet(encoded)
+    records = spark.read.schema("key string, value string").parquet(encoded)
     part = F.pmod(F.xxhash64("key", "value"), F.lit(n_batches))
     for b in range(n_batches):
         sinks.append_commit_log(spark, records.where(part == b), log_dir, b)

@@ -51,7 +51,7 @@ def run_metrics(spark: SparkSession, log: DataFrame, out: MetricsOutput, batch_i
     Returns the published lines (metric, key, value).
     """
     sinks.write_metric_logs(RP.metrics_report(log, k), out.logs, batch_id)
-    published = sinks.read_metric_logs(spark, out.logs).where(F.col("batch_id") == batch_id)
+    published = sinks.read_metric_logs(spark, out.logs, batch_id)
     sinks.write_metrics_file(published, out.metrics_file, batch_id)
     return published.select("metric", "key", "value")
 
@@ -64,6 +64,7 @@ def run_ingest(
     batch_id: int = 0,
     as_of=DEFAULT_AS_OF,
     zone: str = DEFAULT_ZONE,
+    fail_fast: bool = False,
 ) -> DataFrame:
     """Turn request lines into commit-log records and append them to the log.
 
@@ -71,11 +72,11 @@ def run_ingest(
     (requests with an invalid interval, with the reason) and appends the
     records to ``root/commit_log`` as batch ``batch_id``, in order of request
     seq, then author date, sha and repository.  The stored records keep the
-    request's seq as ``request_seq``.  Returns (seq, key, value) with the
-    request's seq.
+    request's seq as ``request_seq``.  With ``fail_fast`` an invalid interval
+    stops the job.  Returns (seq, key, value) with the request's seq.
     """
     write_quarantine(A.drop_malformed_accounts(lines), f"{root}/quarantine", batch_id)
-    write_quarantine(A.invalid_intervals(lines, as_of), f"{root}/rejects", batch_id)
+    write_quarantine(A.invalid_intervals(lines, as_of, fail_fast), f"{root}/rejects", batch_id)
     records = I.ingest_records(lines, history, as_of, zone, keep_order_columns=True)
     records = records.withColumnRenamed("seq", "request_seq")
     order = ["request_seq", "author_date", "sha", "repo_full_name"]

@@ -48,21 +48,6 @@ COMMIT_SEARCH = StructType(
     ]
 )
 
-# A decoded commit, as the commit log carries it.
-COMMIT = StructType(
-    [
-        StructField("author", StringType()),
-        StructField("local_date_time", TimestampNTZType()),
-        StructField("sha", StringType()),
-        StructField("language", StringType()),
-        StructField("message", StringType()),
-        StructField("repository", StringType()),
-    ]
-)
-
-# A decoded account request.
-ACCOUNT = StructType([StructField("account", StringType()), StructField("interval", StringType())])
-
 # One metric line: the log it belongs to, its record key and its text value.
 REPORT = StructType(
     [

@@ -38,13 +38,15 @@ def build_session(master: str | None = None, app_name: str = "commitscope", conf
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage.  Only when it is unset
-    (a local session) is a fresh local folder chosen and registered.
+    On a cluster it must be set to shared storage.  Only a local session may
+    leave it unset; a fresh local folder is then chosen and registered.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         # The setting cannot change on a running session; register the
         # folder with the context, where later calls find it.
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="commitscope-"))

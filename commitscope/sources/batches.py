@@ -86,14 +86,18 @@ def read_batch(spark: SparkSession, root: str, batch_id: int, schema, fmt: str =
 
 
 def read_batches(spark: SparkSession, root: str, schema, fmt: str = "parquet", with_batch_id: bool = False,
-                 partition_columns: bool = False) -> DataFrame:
+                 partition_columns: bool = False, only: int | None = None) -> DataFrame:
     """Union of the committed content of every batch under ``root``.
 
     With ``with_batch_id`` a ``batch_id`` column tells the rows' batch; with
     ``partition_columns`` partition folders inside an attempt (such as
-    ``metric=...``) become columns.
+    ``metric=...``) become columns; ``only`` reads the one batch of that id.
     """
-    chosen = batch_paths(spark, root)
+    if only is None:
+        chosen = batch_paths(spark, root)
+    else:
+        path = batch_path(spark, root, only)
+        chosen = {only: path} if path else {}
     if chosen and not partition_columns:
         # One scan over every chosen attempt, however many batches there are.
         df = spark.read.schema(schema).format(fmt).load(list(chosen.values()))
@@ -107,8 +111,8 @@ def read_batches(spark: SparkSession, root: str, schema, fmt: str = "parquet", w
     for batch_id, path in chosen.items():
         reader = spark.read.format(fmt)
         if partition_columns:
-            reader = reader.option("basePath", path)
-            df = reader.load(path)
+            # The schema is given: a batch without rows has no files to take it from.
+            df = reader.option("basePath", path).schema(schema).load(path)
         else:
             df = reader.schema(schema).load(path)
         if with_batch_id:

@@ -17,11 +17,6 @@ from commitscope import schemas
 from commitscope.sources import batches
 
 
-def existing_batches(spark: SparkSession, root: str) -> list[int]:
-    """Ids of the batches committed under ``root``."""
-    return batches.batch_ids(spark, root)
-
-
 # ---------------------------------------------------------------- commit log
 
 
@@ -73,10 +68,10 @@ def write_metric_logs(report: DataFrame, logs_dir: str, batch_id: int) -> None:
     batches.write_batch(report.select("metric", "key", "value"), logs_dir, batch_id, partition_by=["metric"])
 
 
-def read_metric_logs(spark: SparkSession, logs_dir: str) -> DataFrame:
-    """Every line of every metric log as (metric, key, value, batch_id)."""
+def read_metric_logs(spark: SparkSession, logs_dir: str, batch_id: int | None = None) -> DataFrame:
+    """Every line of every metric log as (metric, key, value, batch_id), or those of one batch."""
     return batches.read_batches(
-        spark, logs_dir, schemas.REPORT, with_batch_id=True, partition_columns=True
+        spark, logs_dir, schemas.REPORT, with_batch_id=True, partition_columns=True, only=batch_id
     ).select("metric", "key", "value", "batch_id")
 
 

@@ -1,12 +1,12 @@
 """The four metrics as checkpointed Structured Streaming queries.
 
 First-wins per key lives in Spark's state store: each metric's query keeps
-``min(struct(seq, group))`` and ``max(seq)`` per identity (the record key, or
-the author for the committer count) and runs in update mode, so every
-micro-batch emits the identities it touched.  The ``foreachBatch`` handler
-keeps those whose first ``seq`` lies above the highest ``seq`` seen before
-the batch (records arrive in ``seq`` order): exactly the identities first
-seen in this batch, whichever row of the batch came first.  Their groups
+``min(struct(seq, group))`` per identity (the record key, or the author for the
+committer count) with the times of the first and the last micro-batch that
+touched it, and runs in update mode, so every micro-batch emits the identities it
+touched.  The ``foreachBatch`` handler keeps those whose two times are equal:
+exactly the identities first seen in this batch, in whatever order its files
+and rows came.  Their groups
 become count deltas that are merged into a versioned snapshot of the counts;
 the changed lines go to the metric's log and the metrics folder.
 
@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,7 +34,6 @@ from commitscope.sources import batches
 from commitscope.streaming import state
 
 COUNTS_SCHEMA = "grp string, n long"
-PROGRESS_SCHEMA = "hi long"
 LINES_SCHEMA = "metric string, key string, value string"
 PER_AUTHOR_LOG = "github-metrics-commits-per-author"
 
@@ -114,10 +113,6 @@ class MetricOutput:
     def counts(self) -> str:
         return f"{self.root}/counts"
 
-    @property
-    def progress(self) -> str:
-        return f"{self.root}/progress"
-
     @property
     def log(self) -> str:
         return f"{self.root}/log"
@@ -132,23 +127,21 @@ class MetricOutput:
 
 
 def first_seen(stream: DataFrame, metric: Metric) -> DataFrame:
-    """The stateful part: per identity, its first (seq, group) and the
-    highest seq touching it."""
+    """The stateful part: per identity, its first (seq, group) and whether this
+    micro-batch, whose time all of its rows share, is the first to touch it."""
     src = with_decoded(stream) if metric.needs_decoding else stream
     return (
         src.where(metric.where)
-        .select(F.col("seq"), metric.identity.alias("id"), metric.group.alias("grp"))
+        .select(F.col("seq"), metric.identity.alias("id"), metric.group.alias("grp"), F.current_timestamp().alias("at"))
         .groupBy("id")
-        .agg(F.min(F.struct("seq", "grp")).alias("f"), F.max("seq").alias("hi"))
+        .agg(F.min(F.struct("seq", "grp")).alias("f"), (F.min("at") == F.max("at")).alias("fresh"))
     )
 
 
 def _handler(spark: SparkSession, metric: Metric, out: MetricOutput, k: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = state.read_version(spark, out.progress, batch_id, PROGRESS_SCHEMA).first()
-        prev_hi = None if prev is None else prev.hi
         touched = batch.persist()
-        fresh = touched if prev_hi is None else touched.where(F.col("f.seq") > F.lit(prev_hi))
+        fresh = touched.where("fresh")
         delta = (
             fresh.where(F.col("f.grp").isNotNull())
             .groupBy(F.col("f.grp").alias("grp"))
@@ -168,9 +161,6 @@ def _handler(spark: SparkSession, metric: Metric, out: MetricOutput, k: int):
                                    metric.line_value().alias("value"))
         lines = state.write_version(lines, out.log, batch_id)
         batches.write_batch(lines.select("value"), f"{out.metrics_file}/{metric.name}", batch_id, fmt="text")
-        hi = touched.agg(F.max("hi")).first()[0]
-        top = max(v for v in (prev_hi, hi) if v is not None) if (prev_hi is not None or hi is not None) else None
-        state.write_version(spark.createDataFrame([(top,)], PROGRESS_SCHEMA), out.progress, batch_id)
         touched.unpersist()
 
     return handle
@@ -186,10 +176,8 @@ def _update_handler(spark: SparkSession, metric: Metric, out: MetricOutput, k: i
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = state.read_version(spark, out.progress, batch_id, PROGRESS_SCHEMA).first()
-        prev_hi = None if prev is None else prev.hi
         touched = batch.persist()
-        fresh = touched if prev_hi is None else touched.where(F.col("f.seq") > F.lit(prev_hi))
+        fresh = touched.where("fresh")
         rows = fresh.where(F.col("f.grp").isNotNull()).select(F.col("f.seq").alias("seq"), F.col("f.grp").alias("grp"))
         rows = rows.persist()
         before = state.read_version(spark, out.counts, batch_id, COUNTS_SCHEMA)
@@ -214,10 +202,8 @@ def _update_handler(spark: SparkSession, metric: Metric, out: MetricOutput, k: i
             updates = ranked.select("seq", F.lit(metric.log).alias("metric"), metric.line_key().alias("key"),
                                     metric.line_value().alias("value"))
         updates = state.write_version(updates, out.updates, batch_id)
+        state.write_version(updates.select("metric", "key", "value"), out.log, batch_id)
         batches.write_batch(updates.select("value"), f"{out.metrics_file}/{metric.name}", batch_id, fmt="text")
-        hi = touched.agg(F.max("hi")).first()[0]
-        top = max([v for v in (prev_hi, hi) if v is not None], default=None)
-        state.write_version(spark.createDataFrame([(top,)], PROGRESS_SCHEMA), out.progress, batch_id)
         rows.unpersist()
         touched.unpersist()
 
@@ -259,6 +245,12 @@ def published_lines(spark: SparkSession, out: MetricOutput) -> DataFrame:
     return batches.read_batches(spark, out.log, LINES_SCHEMA, with_batch_id=True)
 
 
+def changed_lines(spark: SparkSession, out: MetricOutput) -> DataFrame:
+    """The published lines that differ from the last one of their metric and key, with their batch id."""
+    before = F.lag("value").over(Window.partitionBy("metric", "key").orderBy("batch_id"))
+    return published_lines(spark, out).withColumn("before", before).where(~F.col("value").eqNullSafe(F.col("before"))).drop("before")
+
+
 def latest_lines(spark: SparkSession, out: MetricOutput) -> DataFrame:
     """The current line per (metric, key): the one of the highest batch."""
     lines = published_lines(spark, out)

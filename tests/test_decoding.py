@@ -38,6 +38,8 @@ COMMIT_CASES = [
     ('{"Author":"ann"}', False),  # wrong case
     ('{"author":"ann","committer":"bob"}', False),  # unknown field
     ('{"author":{"login":"ann"}}', False),  # object in a string field
+    ('{"author":{"x":1},"author":"bob"}', False),  # also where a repeated field hides it
+    ('{"author":{"x":1,"x":2}}', False),  # also where it repeats a name itself
     ('{"author":"ann","message":[1]}', False),  # array in a string field
     ('{"author":"ann","localDateTime":"bad"}', False),
     ('{"author":"ann","localDateTime":"2024-01-30 12:00:00"}', False),  # space, not T
@@ -97,7 +99,7 @@ def test_rekey(spark):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_decode_matches_brute_force_on_tables(spark, folder):
-    from conftest import data_dir
+    from table_folders import data_dir
 
     log = tables.commit_log(spark, data_dir(folder))
     rows = log.collect()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import brute_force
 import pytest
-from conftest import data_dir
+from table_folders import data_dir
 
 from commitscope.operators import metrics as M
 from commitscope.operators import running as R

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from table_folders import data_dir
 
 from commitscope.operators import ingest as I
 from commitscope.plans import report as RP

@@ -7,7 +7,7 @@ import json
 
 import brute_force
 import pytest
-from conftest import data_dir
+from table_folders import data_dir
 from pyspark.sql import functions as F
 
 from commitscope.operators import accounts as A
@@ -100,13 +100,37 @@ def test_recent_commits_match_brute_force(spark, folder):
     assert got == want
 
 
-def test_salting_keeps_results(spark):
-    # A tiny split size makes every login hot, so every row goes through the salted path.
-    lines = tables.request_lines(spark, data_dir("sf0.001"))
+def test_a_hot_login_is_split_over_tasks(spark):
+    """With low limits for skew, the join of a login with most of the history is split and loses nothing."""
     history = tables.commit_history(spark, data_dir("sf0.001"))
-    plain = sorted((tuple(r) for r in I.recent_commits(lines, history, AS_OF).collect()), key=repr)
-    salted = sorted((tuple(r) for r in I.recent_commits(lines, history, AS_OF, rows_per_split=2).collect()), key=repr)
-    assert salted == plain
+    hot = history.withColumn("author_login", F.when(F.col("author_login").isNotNull(), "bot")).join(spark.range(30))
+    lines = spark.createDataFrame([(1, '{"account":"Bot","interval":"9999w"}')], "seq long, value string")
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in limits}
+    try:
+        for k, v in limits.items():
+            spark.conf.set(k, v)
+        joined = I.recent_commits(lines, hot, AS_OF)
+        found = joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert len(found) == hot.where("author_login is not null").count()
+
+
+def test_fail_fast_stops_at_an_invalid_interval(spark):
+    lines = spark.createDataFrame([(1, '{"account":"a","interval":"3d"}'), (2, '{"account":"a","interval":"soon"}')], "seq long, value string")
+    assert A.invalid_intervals(lines, AS_OF).count() == 1
+    assert A.invalid_intervals(lines.where("seq = 1"), AS_OF, fail_fast=True).count() == 0
+    with pytest.raises(Exception, match="invalid interval"):
+        A.invalid_intervals(lines, AS_OF, fail_fast=True).count()
 
 
 def test_encode_round_trip(spark):

@@ -7,7 +7,7 @@ from collections import Counter
 
 import brute_force
 import pytest
-from conftest import data_dir
+from table_folders import data_dir
 
 from commitscope import schemas
 from commitscope.operators import ingest as I

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import duckdb
 import pytest
-from conftest import data_dir
+from table_folders import data_dir
 
 from commitscope.plans import batch, sql
 

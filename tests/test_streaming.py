@@ -101,7 +101,7 @@ def test_replayed_batch_leaves_one_copy(spark):
     # What update mode emits: the state so far, for the identities each batch touched.
     batch0 = SM.first_seen(all_records(spark).where(F.col("seq") <= 3), metric)
     touched = all_records(spark).where(F.col("seq") > 3).select(F.col("key").alias("id"))
-    batch1 = SM.first_seen(all_records(spark), metric).join(touched, "id", "left_semi")
+    batch1 = SM.first_seen(all_records(spark), metric).join(touched, "id", "left_semi").withColumn("fresh", F.col("f.seq") > 3)
     handler(batch0, 0)
     handler(batch1, 1)
     handler(batch1, 1)  # the same micro-batch run again after a failure
@@ -161,3 +161,24 @@ def test_decode_accounts_stream_with_quarantine(spark, small_tables):
     assert sorted(tuple(r) for r in quarantine.collect()) == sorted(
         tuple(r) for r in A.drop_malformed_accounts(lines).collect()
     )
+
+
+def test_changelog_leaves_out_unchanged_values(spark):
+    """A batch of redelivered records publishes the leaderboard again, but changes nothing."""
+    root = tempfile.mkdtemp(prefix="stream-changelog-")
+    out = SM.MetricOutput(f"{root}/top")
+    for files in (FILES[:1], [[(20, "k1", commit("ann", "Java"))]]):
+        write_files(spark, f"{root}/source", files)
+        run([SM.start_metric(spark, stream(spark, f"{root}/source"), SM.commits_per_author_metric(leaderboard=True), out)])
+    assert SM.published_lines(spark, out).count() == 2
+    assert SM.changed_lines(spark, out).count() == 1
+
+
+def test_counts_do_not_depend_on_the_order_of_files(spark):
+    """Files of one log arrive later records first; every key still counts once."""
+    root = tempfile.mkdtemp(prefix="stream-order-")
+    out = SM.MetricOutput(f"{root}/commits")
+    for files in (FILES[2:], FILES[:1], FILES[1:2]):
+        write_files(spark, f"{root}/source", files)
+        run([SM.start_metric(spark, stream(spark, f"{root}/source"), SM.total_commits_metric(), out)])
+    assert SM.current_counts(spark, out).first().n == M.total_commits(all_records(spark)).first()[0]
