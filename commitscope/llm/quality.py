@@ -16,11 +16,12 @@ MAX_REPEATED = 0.2
 
 # What is held against other documents, each with the least standard deviation that
 # counts: below it, differences are of no matter however alike most documents are.
+# For repeated words it lets a text near MAX_REPEATED pass if nothing else is odd.
 FEATURES = {
     "word_length": (lambda: F.log(F.col("word_chars") / F.greatest("n_words", F.lit(1)) + 1), 0.15),
     "symbols": (lambda: F.log1p(100 * F.col("n_symbols") / F.greatest("word_chars", F.lit(1))), 0.3),
     "same_lines": (lambda: F.log1p(100 * F.col("n_dup_lines") / F.greatest("n_words", F.lit(1))), 0.3),
-    "repeated": (lambda: F.log1p(100 * F.col("n_repeat_words") / F.greatest("n_words", F.lit(1))), 0.5),
+    "repeated": (lambda: F.log1p(100 * F.col("n_repeat_words") / F.greatest("n_words", F.lit(1))), 0.8),
 }
 KEPT_SHARE = 0.75  # of a group's documents that its estimate rests on
 CHANCE = 1e-6  # of a regular document to be rejected, if features were normal

@@ -18,6 +18,8 @@ WRITTEN_RULES = (
 )
 MIN_SUPPORT = 0.001
 MIN_CONFIDENCE = 0.8
+# Labelled URLs that a rule rests on at least, also in a small table.
+LEAST_URLS = 20
 # Tokens of a URL that take part: its first ones, host before path.  It bounds the
 # combinations that one URL has, however long its path is; matching uses all tokens.
 MINED_TOKENS = 12
@@ -43,7 +45,9 @@ def tokens(host: Column, path: Column) -> Column:
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """(antecedent, confidence): token combinations whose URLs are mostly unwanted.
 
-    ``labelled`` has url and a boolean unwanted; rows with a null are left out.
+    ``labelled`` has url and a boolean unwanted; rows with a null are left out.  A
+    rule holds for at least ``LEAST_URLS`` unwanted URLs and the share ``min_support``
+    of all.
     """
     baskets = labelled.where(F.col("unwanted").isNotNull() & F.col("url").isNotNull()).select(
         F.concat(
@@ -51,7 +55,9 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
             F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array().cast("array<string>")),
         ).alias("items")
     )
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(stored(baskets, "baskets"))
+    baskets = stored(baskets, "baskets")
+    support = min(1.0, max(min_support, LEAST_URLS / max(baskets.count(), 1)))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     return model.associationRules.where(F.col("consequent") == F.array(F.lit(UNWANTED))).select("antecedent", "confidence")
 
 
