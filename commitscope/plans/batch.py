@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from commitscope import schemas
 from commitscope.functions.intervals import DEFAULT_AS_OF
 from commitscope.functions.times import DEFAULT_ZONE
+from commitscope.operators import merge
 from commitscope.operators import accounts as A
 from commitscope.operators import ingest as I
 from commitscope.operators import metrics as M
@@ -299,3 +300,14 @@ def account_activity_report(spark: SparkSession, folder: str) -> DataFrame:
     J.run_ingest(spark, lines, tables.commit_history(spark, folder), root, 0)
     log = sinks.read_commit_log(spark, f"{root}/commit_log")
     return J.run_metrics(spark, log, J.MetricsOutput(f"{root}/out"))
+
+
+def merge_log_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """The partitioned commit log merged into one log, written as (seq, key, value) for the metrics.
+
+    Returns the merged order with each record's partition and offset.
+    """
+    root = new_work_dir(spark, "merged_log")
+    merged = merge.merge_log_partitions(spark.read.schema(schemas.COMMIT_PARTITIONS).parquet(tables.table_path(folder, "commit_partitions")))
+    merged.select("seq", "key", "value").write.parquet(f"{root}/commit_log")
+    return merged

@@ -5,6 +5,7 @@ applies one of these on read.
 """
 
 from pyspark.sql.types import (
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -25,6 +26,17 @@ ENVELOPE = StructType(
 # The commit log as stored: the envelope plus the append time.
 COMMIT_RECORDS = StructType(ENVELOPE.fields + [StructField("sent_at", TimestampNTZType())])
 
+# A commit log in several partitions: offsets repeat across them.
+COMMIT_PARTITIONS = StructType(
+    [
+        StructField("log_offset", LongType()),
+        StructField("log_partition", IntegerType()),
+        StructField("logged_at", TimestampNTZType()),
+        StructField("key", StringType()),
+        StructField("value", StringType()),
+    ]
+)
+
 # Account-request lines: one raw text line per request.
 REQUEST_LOG = StructType(
     [
