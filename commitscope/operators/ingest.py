@@ -10,22 +10,22 @@ under two repositories, yields its rows twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from commitscope.functions.intervals import DEFAULT_AS_OF, local_time_literal
+from commitscope.functions.intervals import DEFAULT_AS_OF, as_of_literal, local_time_literal
 from commitscope.functions.json_codec import encode_commit
 from commitscope.functions.times import DEFAULT_ZONE, localize
 from commitscope.operators.accounts import account_cutoffs, request_status
 
 
-def normalize_commits(history: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """The six commit fields of every history row with a non-null author.
+def commit_fields(history: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The six commit fields of every history row.
 
     author (author_login), local_date_time (commit_date as wall-clock time in
     ``zone``), sha, language (repo_language), message, repository (repo_name).
     """
-    return history.where(F.col("author_login").isNotNull()).select(
+    return history.select(
         F.col("author_login").alias("author"),
         localize(F.col("commit_date"), zone).alias("local_date_time"),
         "sha",
@@ -35,6 +35,11 @@ def normalize_commits(history: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame
     )
 
 
+def normalize_commits(history: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The commit fields (see ``commit_fields``) of every history row with a non-null author."""
+    return commit_fields(history.where(F.col("author_login").isNotNull()), zone)
+
+
 def localize_commit_times(history: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """(sha, repo_full_name, commit_date, local_commit_date) for every row."""
     return history.select(
@@ -128,20 +133,36 @@ def ingest_records(
     return rc.select(*cols)
 
 
-def request_outcomes(
-    lines: DataFrame, history: DataFrame, as_of=DEFAULT_AS_OF, zone: str = DEFAULT_ZONE
-) -> DataFrame:
-    """Every request line with its status and the number of recent commits it produced."""
-    produced = (
-        recent_commits(lines, history, as_of, zone)
-        .groupBy("seq")
-        .agg(F.count("*").alias("n"))
+def _whole_hours(time: Column, as_of) -> Column:
+    """The fewest whole hours before ``as_of`` that lie before ``time``."""
+    gap = as_of_literal(as_of) - time
+    hours = 24 * F.extract(F.lit("DAY"), gap) + F.extract(F.lit("HOUR"), gap)
+    rest = 60 * F.extract(F.lit("MINUTE"), gap) + F.extract(F.lit("SECOND"), gap)
+    return (hours + F.when(rest < 0, 0).otherwise(1)).cast("long")
+
+
+def request_outcomes(lines: DataFrame, history: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every request line with its status and the number of recent commits it produced.
+
+    A cutoff is a whole number of hours before ``as_of``, so the commits are counted
+    by login and hour and summed up to each requested hour.  Requests and commits
+    never meet as pairs.
+    """
+    requests = request_status(lines, as_of).withColumns(
+        {"login": F.when(F.col("status") == "ok", F.lower("account")), "hours": _whole_hours(F.col("cutoff"), as_of) - 1}
+    )
+    asked = requests.where(F.col("login").isNotNull()).select("login", "hours").distinct()
+    found = (
+        history.select(F.lower("author_login").alias("login"), _whole_hours(F.col("author_date"), as_of).alias("hours"))
+        .join(asked.select("login").distinct(), "login", "left_semi")
+        .groupBy("login", "hours").agg(F.count("*").alias("n"))
+    )
+    up_to = Window.partitionBy("login").orderBy("hours").rangeBetween(Window.unboundedPreceding, 0)
+    counts = (
+        found.withColumn("asked", F.lit(False)).unionByName(asked.withColumns({"n": F.lit(0).cast("long"), "asked": F.lit(True)}))
+        .withColumn("n", F.sum("n").over(up_to))
+        .where("asked").drop("asked")
     )
-    return (
-        request_status(lines, as_of)
-        .join(produced, "seq", "left")
-        .select(
-            "seq", "account", "interval", "status",
-            F.when(F.col("status") == "ok", F.coalesce(F.col("n"), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("commits"),
-        )
+    return requests.join(counts, ["login", "hours"], "left").select(
+        "seq", "account", "interval", "status", F.coalesce("n", F.lit(0)).cast("bigint").alias("commits")
     )

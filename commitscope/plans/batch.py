@@ -17,6 +17,7 @@ from commitscope.functions.intervals import DEFAULT_AS_OF
 from commitscope.functions.times import DEFAULT_ZONE
 from commitscope.operators import merge
 from commitscope.operators import accounts as A
+from commitscope.operators import activity
 from commitscope.operators import ingest as I
 from commitscope.operators import metrics as M
 from commitscope.operators import records as RC
@@ -198,6 +199,34 @@ def merge_into_commit_table(spark: SparkSession, folder: str, n_batches: int = 4
     return H.merge_batches(spark, batches, f"{root}/table", H.merge_new_keys, schemas.ENVELOPE)
 
 
+# ------------------------------------------------ committers and repositories
+
+
+def account_profiles(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What each requested account did over its lookback."""
+    return activity.account_profiles(tables.request_lines(spark, folder), tables.commit_history(spark, folder), as_of)
+
+
+def committer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of those who started in a month commit again later."""
+    return activity.committer_retention(tables.commit_history(spark, folder))
+
+
+def repository_bus_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """How few people each repository depends on."""
+    return activity.repository_bus_factor(tables.commit_history(spark, folder))
+
+
+def weekly_language_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Commits by language and week, with their share and change."""
+    return activity.weekly_language_trends(tables.commit_log(spark, folder))
+
+
+def reconcile_commit_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Commits on which the commit log and the history disagree."""
+    return activity.reconcile_commit_log(tables.commit_log(spark, folder), tables.commit_history(spark, folder))
+
+
 # -------------------------------------------------------- account requests
 
 
@@ -240,10 +269,8 @@ def account_rejects(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Da
 
 
 def request_outcomes(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Every request line with its status and the commits it produced."""
-    return I.request_outcomes(
-        tables.request_lines(spark, folder), tables.commit_history(spark, folder), as_of, zone
-    )
+    """Every request line with its status and the commits it produced; no ``zone`` changes their number."""
+    return I.request_outcomes(tables.request_lines(spark, folder), tables.commit_history(spark, folder), as_of)
 
 
 # ---------------------------------------------------------- commit history

@@ -44,3 +44,23 @@ FROM commit_search WHERE author_login IS NOT NULL
 COMMIT_TIMES_UTC_SQL = """
 SELECT sha, repo_full_name, commit_date, commit_date AS local_commit_date FROM commit_search
 """
+
+# Committers by month of their first commit and month of activity.
+COMMITTER_RETENTION_SQL = """
+WITH months AS (SELECT DISTINCT author_login, CAST(date_trunc('month', author_date) AS DATE) AS month FROM commit_search WHERE author_login IS NOT NULL),
+     firsts AS (SELECT author_login, min(month) AS cohort FROM months GROUP BY author_login),
+     sizes AS (SELECT cohort, count(*) AS size FROM firsts GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_later, count(*) AS committers, count(*) / any_value(size) AS retention
+FROM months JOIN firsts USING (author_login) JOIN sizes USING (cohort) GROUP BY ALL
+"""
+
+# The fewest committers with half of a repository's commits, walked person by person.
+REPOSITORY_BUS_FACTOR_SQL = """
+WITH people AS (SELECT repo_full_name, author_login, count(DISTINCT sha) AS n FROM commit_search WHERE author_login IS NOT NULL GROUP BY ALL),
+     walked AS (SELECT repo_full_name, row_number() OVER w AS place, sum(n) OVER w AS done, sum(n) OVER (PARTITION BY repo_full_name) AS total
+                FROM people WINDOW w AS (PARTITION BY repo_full_name ORDER BY n DESC, author_login ROWS UNBOUNDED PRECEDING)),
+     factors AS (SELECT repo_full_name, min(place) AS bus_factor FROM walked WHERE 2 * done >= total GROUP BY repo_full_name)
+SELECT repo_full_name, count(DISTINCT sha) AS commits, count(DISTINCT author_login) AS committers,
+       coalesce(any_value(bus_factor), 0) AS bus_factor, min(author_date) AS first_commit, max(author_date) AS last_commit
+FROM commit_search LEFT JOIN factors USING (repo_full_name) GROUP BY repo_full_name
+"""

@@ -12,9 +12,10 @@ NO_ROWS = """
 decode_commits commit_authors commit_languages rekey_commits malformed_commit_records dedup_by_key commits_per_language commits_per_author
 top_committers approx_commits_per_language approx_top_committers metric_lines leaderboard_line metrics_report metric_log_sink
 metrics_file_sink running_total_commits running_total_committers running_language_counts running_top_committers metric_update_history
-upsert_metric_table merge_into_commit_table accounts_file_source decode_accounts drop_malformed_accounts account_cutoffs invalid_intervals
+upsert_metric_table merge_into_commit_table accounts_log_source decode_accounts drop_malformed_accounts account_cutoffs invalid_intervals
 account_rejects request_outcomes normalize_commits localize_commit_times encode_commits recent_commits commit_log_sink
-ingest_recent_commits account_activity_report
+ingest_recent_commits account_activity_report account_profiles committer_retention repository_bus_factor weekly_language_trends
+reconcile_commit_log
 """.split()
 
 

@@ -10,13 +10,15 @@ from commitscope.plans import batch, sql
 
 CASES = [
     (batch.commit_log_source, sql.COMMIT_LOG_SQL),
-    (batch.accounts_file_source, sql.REQUEST_LINES_SQL),
+    (batch.accounts_log_source, sql.REQUEST_LINES_SQL),
     (batch.dedup_by_key, sql.FIRST_RECORD_PER_KEY_SQL),
     (batch.merge_into_commit_table, sql.FIRST_RECORD_PER_KEY_SQL),
     (batch.total_commits, sql.DISTINCT_COMMIT_KEYS_SQL),
     (batch.running_total_commits, sql.RUNNING_DISTINCT_KEYS_SQL),
     (batch.normalize_commits, sql.NORMALIZED_COMMITS_UTC_SQL),
     (batch.localize_commit_times, sql.COMMIT_TIMES_UTC_SQL),
+    (batch.committer_retention, sql.COMMITTER_RETENTION_SQL),
+    (batch.repository_bus_factor, sql.REPOSITORY_BUS_FACTOR_SQL),
 ]
 
 
