@@ -1,12 +1,20 @@
-"""Command line: run the batch jobs over a folder of tables.
+"""Command line: batch jobs over a folder of tables, and services over arriving files.
 
     python -m commitscope report   --tables DIR --out DIR
     python -m commitscope ingest   --tables DIR --out DIR [--as-of 2024-01-31T00:00:00] [--zone UTC]
     python -m commitscope activity --tables DIR --out DIR
+    python -m commitscope answer   --requests DIR --tables DIR --out DIR [--once]
+    python -m commitscope follow   --log DIR --out DIR [--once]
 
 ``report`` publishes the four metrics over ``commit_records``; ``ingest``
 turns ``request_log`` into commit-log records from ``commit_search``;
 ``activity`` does both, end to end.  Outputs go under ``--out``.
+
+``answer`` and ``follow`` run until they are stopped and resume where they were:
+``answer`` turns each request file that arrives in ``--requests`` into commit-log
+records; ``follow`` keeps the four metrics over a growing commit log, such as
+``OUT/commit_log/batch_id=*/attempt=*`` of ``answer``.  With ``--once`` they end
+when everything that is there has been read.
 """
 
 from __future__ import annotations
@@ -14,27 +22,52 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from commitscope.functions.intervals import DEFAULT_AS_OF
 from commitscope.plans import jobs
 from commitscope.session import build_session
 from commitscope.sources import sinks, tables
+from commitscope.streaming import metrics, records
+
+
+def _services(spark: SparkSession, args: argparse.Namespace, out: str) -> list[StreamingQuery]:
+    if args.job == "answer":
+        files, history = tables.stream_account_files(spark, args.requests), tables.commit_history(spark, args.tables)
+        return [records.start_answer_files(spark, files, history, out, args.as_of, args.zone, available_now=args.once)]
+    log = tables.stream_envelope(spark, args.log)
+    return [
+        metrics.start_metric(spark, log, m, metrics.MetricOutput(f"{out}/{m.name}", f"{out}/metrics"), available_now=args.once)
+        for m in metrics.four_metrics()
+    ]
 
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="commitscope")
-    parser.add_argument("job", choices=["report", "ingest", "activity"])
-    parser.add_argument("--tables", required=True, help="folder with the input parquet tables")
+    parser.add_argument("job", choices=["report", "ingest", "activity", "answer", "follow"])
+    parser.add_argument("--tables", help="folder with the input parquet tables")
+    parser.add_argument("--requests", help="folder in which numbered request files arrive")
+    parser.add_argument("--log", help="folder of commit-log files, or a pattern of such folders")
+    parser.add_argument("--once", action="store_true", help="stop when all present files are read")
     parser.add_argument("--out", required=True, help="folder for logs, quarantines and the metrics folder")
     parser.add_argument("--as-of", default=DEFAULT_AS_OF.isoformat())
     parser.add_argument("--zone", default="UTC")
     parser.add_argument("--master", default=None)
     parser.add_argument("--batch-id", type=int, default=0)
     args = parser.parse_args(argv)
+    needed = {"answer": ["requests", "tables"], "follow": ["log"]}.get(args.job, ["tables"])
+    if missing := [name for name in needed if getattr(args, name) is None]:
+        parser.error(f"{args.job} needs --{missing[0]}")
 
     existing = SparkSession.getActiveSession()
     spark = build_session(args.master)
     out = args.out.rstrip("/")
+    if args.job in ("answer", "follow"):
+        for query in _services(spark, args, out):
+            query.awaitTermination()
+        if existing is None:
+            spark.stop()
+        return
     if args.job == "report":
         lines = jobs.run_metrics(spark, tables.commit_log(spark, args.tables), jobs.MetricsOutput(out), args.batch_id)
     else:

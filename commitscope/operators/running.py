@@ -244,20 +244,25 @@ def _seed_buckets(k: int):
 def _replay_bucket(k: int):
     label = L.TOP_COMMITTERS_LABEL + ": "
 
+    def line(top) -> str:
+        return label + ", ".join(f"{a} ({c})" for a, c in top)
+
     def replay(pdf: pd.DataFrame) -> pd.DataFrame:
         seeds = pdf[pdf["_seed"]]
         state = {a: int(n) for a, n in zip(seeds["author"], seeds["n"])}
-        events = pdf[~pdf["_seed"]].sort_values("seq")
-        seqs, lines_out = [], []
-        for seq, author, n in zip(events["seq"], events["author"], events["n"]):
+        events = pdf[~pdf["_seed"]].sort_values("seq", ignore_index=True)
+        # The k-th place only rises, so an event below it changes nothing.
+        least = min(state.values()) if len(state) == k else 0
+        lines_out = pd.Series(None, index=events.index, dtype="object")
+        changes = events[events["n"] >= least]
+        found = []
+        for author, n in zip(changes["author"], changes["n"]):
             state[author] = int(n)
             top = _top(state, k)
             state = dict(top)
-            seqs.append(int(seq))
-            lines_out.append(label + ", ".join(f"{a} ({c})" for a, c in top))
-        return pd.DataFrame(
-            {"seq": pd.Series(seqs, dtype="int64"), "line": pd.Series(lines_out, dtype="object")}
-        )
+            found.append(line(top))
+        lines_out[changes.index] = found
+        return pd.DataFrame({"seq": events["seq"].astype("int64"), "line": lines_out.ffill().fillna(line(_top(dict(zip(seeds["author"], seeds["n"])), k)))})
 
     return replay
 

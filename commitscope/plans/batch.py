@@ -230,11 +230,6 @@ def reconcile_commit_log(spark: SparkSession, folder: str) -> DataFrame:
 # -------------------------------------------------------- account requests
 
 
-def accounts_file_source(spark: SparkSession, folder: str) -> DataFrame:
-    """The account-request lines, one row per line, as stored."""
-    return tables.request_lines(spark, folder)
-
-
 def accounts_log_source(spark: SparkSession, folder: str) -> DataFrame:
     """The account-request log from its earliest record: (seq, value)."""
     return tables.request_lines(spark, folder)

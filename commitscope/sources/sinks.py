@@ -41,11 +41,13 @@ def append_commit_log(
     with the envelope schema do not see them).  Writing batch ``batch_id``
     again replaces what readers see.  Returns the stored batch.
     """
-    earlier = [path for b, path in batches.batch_paths(spark, log_dir).items() if b < batch_id]
     base = 0
-    if earlier:
-        top = spark.read.schema(schemas.ENVELOPE).parquet(*earlier).agg(F.max("seq")).first()[0]
-        base = 0 if top is None else top + 1
+    # Positions rise from batch to batch, so the latest one with a record has the last.
+    for _, path in sorted(((b, p) for b, p in batches.batch_paths(spark, log_dir).items() if b < batch_id), reverse=True):
+        top = spark.read.schema(schemas.ENVELOPE).parquet(path).agg(F.max("seq")).first()[0]
+        if top is not None:
+            base = top + 1
+            break
     ordered = records
     if order:
         ordered = records.repartitionByRange(*order).sortWithinPartitions(*order)

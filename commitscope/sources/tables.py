@@ -6,11 +6,16 @@ use, so Spark prunes the rest at the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitscope import schemas
 
+# Bits of a line's ``seq`` that count lines; the file's number is above them.
+LINE_BITS = 32
+# Names of request files: those with a number.
+NUMBERED = "*[0-9]*"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -46,29 +51,56 @@ def commit_history(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def account_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Account-request text files in ``folder``: one row per line, as written.
+def file_lines(files: DataFrame) -> DataFrame:
+    """(seq, file_id, line_no, value) of every line of text files (file_id, content).
 
-    Returns (file, value).  Every file in the folder is read; files added
-    later are picked up by later runs.  Lines are not trimmed or decoded.
+    LF, CRLF and a lone CR end a line, nothing else does; the last line needs no
+    end.  ``seq`` is unique and rises by file, then line (see ``line_origin``).
     """
-    return (
-        spark.read.option("wholetext", "false")
-        .text(folder)
-        .select(F.col("_metadata.file_path").alias("file"), F.col("value"))
+    lines = F.split("content", "\r\n|\r|\n", -1)
+    lines = F.when(F.element_at(lines, -1) == "", F.slice(lines, F.lit(1), F.size(lines) - 1)).otherwise(lines)
+    return files.select("file_id", F.posexplode(lines).alias("at", "value")).select(
+        (F.shiftleft("file_id", LINE_BITS) + F.col("at")).alias("seq"), "file_id", (F.col("at") + 1).cast("long").alias("line_no"), "value"
     )
 
 
+def line_origin(seq: str) -> dict[str, Column]:
+    """The file and the line that a ``seq`` of ``file_lines`` stands for."""
+    return {"file_id": F.shiftright(seq, LINE_BITS), "line_no": F.col(seq).bitwiseAND(F.lit((1 << LINE_BITS) - 1)) + 1}
+
+
+def _numbered(texts: DataFrame) -> DataFrame:
+    return texts.select(F.regexp_extract("_metadata.file_name", r"(\d+)", 1).cast("long").alias("file_id"), F.col("value").alias("content"))
+
+
+def account_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the account-request text files in ``folder`` (see ``file_lines``).
+
+    The first number in a file's name is its ``file_id`` and must rise with arrival;
+    files without one are not requests.  One file is one row until it is cut into
+    lines, so it must fit in a task's memory.
+    """
+    return file_lines(_numbered(spark.read.text(folder, wholetext=True, pathGlobFilter=NUMBERED)))
+
+
 def stream_account_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The account-request text folder as a stream of lines (file, value).
+    """The same lines as a stream that reads each file once.
 
-    New requests must arrive as new files: lines appended to a file that was
-    already read are not seen again.
+    New requests must arrive as new, complete files: lines appended to a file that
+    was already read are not seen again.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder).select(F.col("_metadata.file_path").alias("file"), F.col("value"))
+    return file_lines(_numbered(reader.text(folder, wholetext=True, pathGlobFilter=NUMBERED)))
+
+
+def empty_account_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_id) of the numbered files without any text, which Spark's readers pass over."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{NUMBERED}")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    names = [(f.getPath().getName(),) for f in found if f.isFile() and f.getLen() == 0]
+    return spark.createDataFrame(names, "name string").select(F.regexp_extract("name", r"(\d+)", 1).cast("long").alias("file_id"))
 
 
 def stream_envelope(

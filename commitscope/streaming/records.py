@@ -23,7 +23,7 @@ from commitscope.functions.intervals import DEFAULT_AS_OF
 from commitscope.functions.times import DEFAULT_ZONE
 from commitscope.operators import accounts as A
 from commitscope.operators import ingest as I
-from commitscope.sources import sinks
+from commitscope.sources import sinks, tables
 from commitscope.streaming import state
 
 # The per-key dedup function runs in Python workers; ship it by value.
@@ -119,6 +119,13 @@ def start_recent_commits(
     return _start(lines, f"{root}/checkpoint", handle, "recent-" + root.rsplit("/", 1)[-1], available_now=available_now)
 
 
+def _append_answers(spark: SparkSession, lines: DataFrame, history: DataFrame, root: str, batch_id: int, as_of, zone: str) -> DataFrame:
+    """Append the commits that answer the lines to ``root/commit_log`` as batch N; returns what was stored."""
+    records = I.ingest_records(lines, history, as_of, zone, keep_order_columns=True).withColumnRenamed("seq", "request_seq")
+    order = ["request_seq", "author_date", "sha", "repo_full_name"]
+    return sinks.append_commit_log(spark, records, f"{root}/commit_log", batch_id, order, keep=["request_seq"])
+
+
 def start_ingest(
     spark: SparkSession, lines: DataFrame, history: DataFrame, root: str,
     as_of=DEFAULT_AS_OF, zone: str = DEFAULT_ZONE, available_now: bool = True,
@@ -132,15 +139,46 @@ def start_ingest(
         batch = batch.persist()
         state.write_version(A.drop_malformed_accounts(batch), f"{root}/quarantine", batch_id)
         state.write_version(A.invalid_intervals(batch, as_of), f"{root}/rejects", batch_id)
-        records = I.ingest_records(batch, history, as_of, zone, keep_order_columns=True)
-        records = records.withColumnRenamed("seq", "request_seq")
-        order = ["request_seq", "author_date", "sha", "repo_full_name"]
-        sinks.append_commit_log(spark, records, f"{root}/commit_log", batch_id, order, keep=["request_seq"])
+        _append_answers(spark, batch, history, root, batch_id, as_of, zone)
         batch.unpersist()
 
     return _start(lines, f"{root}/checkpoint", handle, "ingest-" + root.rsplit("/", 1)[-1], available_now=available_now)
 
 
+RECEIPT = "file_id long, lines long, requests long, rejected long, commits long"
+
+
+def start_answer_files(
+    spark: SparkSession, lines: DataFrame, history: DataFrame, root: str,
+    as_of=DEFAULT_AS_OF, zone: str = DEFAULT_ZONE, available_now: bool = True,
+) -> StreamingQuery:
+    """Answer request files (see ``tables.stream_account_files``) as they arrive.
+
+    Each batch of files appends its commits to ``root/commit_log``, its rejected
+    lines with file, line number and reason to ``root/quarantine``, and a receipt
+    for each file to ``root/receipts``.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        judged = state.write_version(A.request_status(batch, as_of).withColumns(tables.line_origin("seq")), f"{root}/lines", batch_id)
+        rejected = judged.where("status != 'ok'").select("file_id", "line_no", "value", F.col("status").alias("reason"))
+        state.write_version(rejected, f"{root}/quarantine", batch_id)
+        answers = _append_answers(spark, judged.select("seq", "value"), history, root, batch_id, as_of, zone)
+        commits = answers.groupBy(tables.line_origin("request_seq")["file_id"].alias("file_id")).agg(F.count("*").alias("commits"))
+        receipts = judged.groupBy("file_id").agg(F.count("*").alias("lines"), F.count_if(F.col("status") == "ok").alias("requests"))
+        receipts = receipts.join(commits, "file_id", "left").select(
+            "file_id", "lines", "requests", (F.col("lines") - F.col("requests")).alias("rejected"), F.coalesce("commits", F.lit(0)).alias("commits")
+        )
+        state.write_version(receipts, f"{root}/receipts", batch_id)
+
+    return _start(lines, f"{root}/checkpoint", handle, "files-" + root.rsplit("/", 1)[-1], available_now=available_now)
+
+
+def file_receipts(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """What became of each file answered so far: its lines, requests, rejected lines and commits."""
+    none = [F.lit(0).cast("long").alias(name) for name in ("lines", "requests", "rejected", "commits")]
+    return state.read_all(spark, f"{root}/receipts", RECEIPT).unionByName(tables.empty_account_files(spark, folder).select("file_id", *none))
+
+
 def ingested_records(spark: SparkSession, root: str) -> DataFrame:
     """Records the ingest stream appended, with the request's seq: (seq, key, value)."""
     stored = sinks.read_commit_log_with(

@@ -2,49 +2,61 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+from commitscope import schemas
 from commitscope.sources import tables
+from commitscope.streaming import records, state
 
 
-def write_lines(folder, name, lines):
-    with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
-        f.write("\n".join(lines) + "\n")
+def write_file(folder, name, content):
+    with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+        f.write(content)
+
+
+# Made-up request files: all line ends, look-alikes that end no line, and texts without a last end.
+FILES = {
+    1: '{"account":"ann","interval":"1d"}\r\n\r\n{"account":\r',
+    2: "",
+    3: "\n",
+    10: ' {"account":"bob","interval":"2w"}\t\n{"account":"ann","interval":"9999w"}\u2028\u0085\x0b',
+    11: '{"account":"ann","interval":"9999w"}',
+}
+LINES = {
+    (1, 1): '{"account":"ann","interval":"1d"}', (1, 2): "", (1, 3): '{"account":', (3, 1): "",
+    (10, 1): ' {"account":"bob","interval":"2w"}\t', (10, 2): '{"account":"ann","interval":"9999w"}\u2028\u0085\x0b',
+    (11, 1): '{"account":"ann","interval":"9999w"}',
+}
 
 
 def test_account_files_read_every_line(spark):
     folder = tempfile.mkdtemp(prefix="accounts-")
-    # Made-up request lines, including an empty and a broken one.
-    write_lines(folder, "a.txt", ['{"account":"ann","interval":"1d"}', "", '{"account":'])
-    write_lines(folder, "b.txt", ['  {"account":"bob","interval":"2w"}\t'])
-    rows = tables.account_files(spark, folder).collect()
-    assert sorted(r.value for r in rows) == sorted(
-        ['{"account":"ann","interval":"1d"}', "", '{"account":', '  {"account":"bob","interval":"2w"}\t']
-    )
-    assert {os.path.basename(r.file) for r in rows} == {"a.txt", "b.txt"}
-
-
-def test_account_files_stream_picks_up_new_files(spark):
-    folder = tempfile.mkdtemp(prefix="accounts-stream-")
-    work = tempfile.mkdtemp(prefix="accounts-out-")
-    write_lines(folder, "a.txt", ['{"account":"ann","interval":"1d"}'])
-
-    def run():
-        q = (
-            tables.stream_account_files(spark, folder, max_files_per_trigger=1)
-            .writeStream.format("parquet")
-            .option("path", f"{work}/out")
-            .option("checkpointLocation", f"{work}/checkpoint")
-            .trigger(availableNow=True).start()
-        )
-        q.awaitTermination()
-        return sorted(r.value for r in spark.read.parquet(f"{work}/out").collect())
-
-    assert run() == ['{"account":"ann","interval":"1d"}']
-    write_lines(folder, "b.txt", ['{"account":"bob","interval":"2w"}'])
-    # After the restart only the new file is read; each line is stored once.
-    assert run() == ['{"account":"ann","interval":"1d"}', '{"account":"bob","interval":"2w"}']
+    for number, content in FILES.items():
+        write_file(folder, f"requests-{number}.txt", content)
+    write_file(folder, "readme.txt", "no requests")
+    rows = sorted(tables.account_files(spark, folder).collect())
+    assert {(r.file_id, r.line_no): r.value for r in rows} == LINES and len(rows) == len(LINES)
+    assert [(r.file_id, r.line_no) for r in rows] == sorted(LINES)  # seq comes first in a row
+
+
+def test_files_are_answered_once_each(spark):
+    folder, work = tempfile.mkdtemp(prefix="accounts-stream-"), tempfile.mkdtemp(prefix="accounts-out-")
+    day = dt.datetime(2024, 1, 30, 12)
+    history = spark.createDataFrame([(s, "Ann", day, day, "m", "r", "o/r", None) for s in "ab"], schemas.COMMIT_SEARCH)
+    for arriving in ([1, 2], [3, 10], [], [11]):
+        for number in arriving:
+            write_file(folder, f"{number}.txt", FILES[number])
+        records.start_answer_files(spark, tables.stream_account_files(spark, folder), history, work).awaitTermination()
+    # JSON text is read up to its closing brace, so what follows it on a line is no fault.
+    expected = {(1, 3, 1, 2, 2), (2, 0, 0, 0, 0), (3, 1, 0, 1, 0), (10, 2, 2, 0, 2), (11, 1, 1, 0, 2)}
+    receipts = [tuple(r) for r in records.file_receipts(spark, folder, work).collect()]
+    assert set(receipts) == expected and len(receipts) == 5
+    assert sorted(r.key for r in records.ingested_records(spark, work).collect()) == ["a", "a", "a", "b", "b", "b"]
+    kept_aside = state.read_all(spark, f"{work}/quarantine", "file_id long, line_no long, value string, reason string").collect()
+    assert {(r.file_id, r.line_no) for r in kept_aside} == {(1, 2), (1, 3), (3, 1)}
+    assert {r.reason for r in kept_aside} == {"undecodable"}
 
 
 def test_command_line_report(spark, small_tables, capsys):
@@ -57,3 +69,19 @@ def test_command_line_report(spark, small_tables, capsys):
     want = {r.value for r in report.metrics_report(tables.commit_log(spark, small_tables)).collect()}
     assert printed == want
     assert not spark.sparkContext._jsc.sc().isStopped()
+
+
+def test_command_line_services(spark, small_tables):
+    """Requests from files become a commit log, and the metrics follow it."""
+    from commitscope.__main__ import main
+    from commitscope.plans import report
+    from commitscope.sources import sinks
+    from commitscope.streaming import metrics
+
+    folder, out = tempfile.mkdtemp(prefix="requests-"), tempfile.mkdtemp(prefix="services-")
+    write_file(folder, "1.txt", "\n".join(r.value for r in tables.request_lines(spark, small_tables).limit(20).collect()))
+    main(["answer", "--requests", folder, "--tables", small_tables, "--out", out, "--once"])
+    main(["follow", "--log", f"{out}/commit_log/batch_id=*/attempt=*", "--out", f"{out}/follow", "--once"])
+    expected = {r.value for r in report.metrics_report(sinks.read_commit_log(spark, f"{out}/commit_log")).collect()}
+    found = [metrics.latest_lines(spark, metrics.MetricOutput(f"{out}/follow/{m.name}")).collect() for m in metrics.four_metrics()]
+    assert expected and {r.value for rows in found for r in rows} == expected
