@@ -30,23 +30,28 @@ LONG_RUN = 2000
 
 
 @functools.cache
-def _encoders(path: str) -> tuple[tiktoken.Encoding, Tokenizer]:
-    """Two encoders of one byte-level BPE vocabulary: a fast one, and one for any text."""
+def _encoders(path: str) -> tuple[tiktoken.Encoding, Tokenizer, tuple[str, ...]]:
+    """Two encoders of one byte-level BPE vocabulary, a fast one and one for any text, and its special tokens."""
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        content = json.load(file)
+    vocabulary, special = content["model"]["vocab"], tuple(token["content"] for token in content["added_tokens"])
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if all(c in byte_of for c in token) and token != "<|endoftext|>"}
-    any_text = Tokenizer.from_file(path)
-    any_text.encode_special_tokens = True
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), any_text
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if all(c in byte_of for c in token) and token not in special}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), Tokenizer.from_file(path), special
 
 
 def token_ids(texts: list[str], tokenizer: str) -> list[list[int]]:
-    """The ids of each text.  Names of special tokens inside a text are ordinary text."""
-    fast, any_text = _encoders(tokenizer)
-    return [any_text.encode(t, add_special_tokens=False).ids if _has_long_run(t) else fast.encode_ordinary(t) for t in texts]
+    """The ids of each text, as the tokenizer file gives them: a special token's name inside a text is that token."""
+    fast, any_text, special = _encoders(tokenizer)
+
+    def ids(text: str) -> list[int]:
+        if _has_long_run(text) or any(name in text for name in special):
+            return any_text.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return [ids(text) for text in texts]
 
 
 def _has_long_run(text: str) -> bool:
@@ -131,5 +136,3 @@ def place(pieces: DataFrame, capacity: int) -> DataFrame:
 def packed_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
     """The documents' token pieces (see ``token_pieces``), each with its place (see ``place``)."""
     return place(token_pieces(documents, tokenizer, end_id, capacity), capacity)
-
-
