@@ -19,10 +19,11 @@ BLOCK_TAGS = frozenset(
     "title tr ul".split()
 )
 CONTAINERS = frozenset("article aside body button details dialog div figure footer form head header main menu nav ol section select table ul".split())
-# Containers of page furniture, by tag and by the words of class, id and role.
+# Containers of page furniture, by tag and by the words of class, id and role.  Names
+# such as "has-sidebar" describe a layout around the text, not the furniture itself.
 FURNITURE_TAGS = frozenset("aside button dialog footer form head header menu nav select".split())
 FURNITURE_NAMES = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|masthead|menu|modal|nav\w*|"
+    r"(?<![a-z])(?<!has[-_])(?<!with[-_])(?<!no[-_])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|masthead|menu|modal|nav\w*|"
     r"newsletter|notices?|notification|pagination|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|"
     r"toolbar|widget)(?![a-z])"
 )
@@ -126,7 +127,9 @@ def blocks(page: str) -> Iterator[Block]:
                 if tag == "body":
                     del open_tags[1:]
                 _, furniture, article = open_tags[-1]
-                if tag not in ("body", "main"):
+                if tag == "main":
+                    furniture = False
+                elif tag != "body":
                     names = " ".join(NAMES.findall(token[4])).lower() if token[4] else ""
                     furniture = furniture or tag in FURNITURE_TAGS or bool(names and FURNITURE_NAMES.search(names))
                 open_tags.append((tag, furniture, article or tag in ("article", "main")))
