@@ -187,7 +187,7 @@ def upsert_metric_table(spark: SparkSession, folder: str, n_batches: int = 4) ->
     H.metric_update_history(tables.commit_log(spark, folder)).write.parquet(updates_path)
     updates = spark.read.parquet(updates_path)
     batches = H.seq_batches(spark, updates, n_batches)
-    return H.merge_batches(spark, batches, f"{root}/table", H.upsert_latest, schemas.REPORT)
+    return H.merge_batches(spark, batches, f"{root}/table", H.upsert_latest, schemas.REPORT, ["metric", "key"])
 
 
 def merge_into_commit_table(spark: SparkSession, folder: str, n_batches: int = 4) -> DataFrame:

@@ -39,31 +39,20 @@ def metric_update_history(log: DataFrame, k: int = 5) -> DataFrame:
     return commits.unionByName(committers).unionByName(languages).unionByName(leaders)
 
 
-def merge_new_keys(table: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Insert, for each key not yet in ``table``, the batch's first record of it.
+def merge_new_keys(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows (seq, key, value) that a batch adds to a table: its first record of
+    each key that the table doesn't hold yet.
 
-    Existing rows are never updated or deleted; null keys and null values are
-    never stored.  The result is the new table (seq, key, value).
+    Null keys and null values are never stored.
     """
-    firsts = dedup_by_key(batch)
-    if table is None:
-        return firsts
-    return table.unionByName(firsts.join(table.select("key"), "key", "left_anti").select("seq", "key", "value"))
-
-
-def upsert_latest(table: DataFrame | None, batch: DataFrame, keys=("metric", "key")) -> DataFrame:
-    """Merge metric updates: a new key is inserted, an existing key takes the
-    batch's last value (highest seq).  Returns the new (metric, key, value) table."""
-    keys = list(keys)
-    latest = (
-        batch.groupBy(*keys)
-        .agg(F.max(F.struct("seq", "value")).alias("l"))
-        .select(*keys, F.col("l.value").alias("value"))
-    )
-    if table is None:
-        return latest
-    merged = table.alias("t").join(latest.alias("b"), keys, "full")
-    return merged.select(*keys, F.coalesce(F.col("b.value"), F.col("t.value")).alias("value"))
+    return dedup_by_key(batch).join(table.select("key"), "key", "left_anti").select("seq", "key", "value")
+
+
+def upsert_latest(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows (metric, key, value) that a batch sets in a table: the last value (highest
+    seq) of each metric and key in it, whether or not the table holds one."""
+    latest = batch.groupBy("metric", "key").agg(F.max(F.struct("seq", "value")).alias("l"))
+    return latest.select("metric", "key", F.col("l.value").alias("value"))
 
 
 def seq_batches(spark: SparkSession, df: DataFrame, n_batches: int) -> list[DataFrame]:
@@ -75,18 +64,16 @@ def seq_batches(spark: SparkSession, df: DataFrame, n_batches: int) -> list[Data
     return [df.where((F.col("seq") >= lo + i * width) & (F.col("seq") < lo + (i + 1) * width)) for i in range(n_batches)]
 
 
-def merge_batches(spark: SparkSession, batches, table_dir: str, merge, schema) -> DataFrame:
-    """Fold ``batches`` into a table with ``merge(table, batch)``.
+def merge_batches(spark: SparkSession, batches, table_dir: str, merge, schema, keys=()) -> DataFrame:
+    """Fold ``batches`` into a table; ``merge(table, batch)`` gives the rows to write.
 
-    Version ``i`` of the table is written as batch ``i`` under ``table_dir``
-    and read back before the next merge, which cuts the lineage and makes a
-    replay of batch ``i`` (rebuilt from version ``i-1``) yield the same rows.
+    Batch ``i`` writes these rows alone, under its number, and a row replaces earlier
+    ones with the same ``keys``.  It reads only what the batches before it wrote,
+    so a replay yields the same rows.
     """
-    table = None
-    for i, batch in enumerate(batches):
-        merged = merge(table, batch)
-        path = batch_folders.write_batch(merged, table_dir, i)
-        table = spark.read.schema(schema).parquet(path)
-    if table is None:
-        return spark.createDataFrame([], schema)
-    return table
+    done = 0
+    for batch in batches:
+        table = batch_folders.read_table(spark, table_dir, done, schema, keys)
+        batch_folders.write_changes(merge(table, batch), table_dir, done, keys)
+        done += 1
+    return batch_folders.read_table(spark, table_dir, done, schema, keys)

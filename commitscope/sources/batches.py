@@ -12,12 +12,15 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch_id="
 ATTEMPT = "attempt="
+# Every so many batches a keyed table is written whole; the others hold changes only.
+WHOLE_EVERY = 20
 
 
 def _fs(spark: SparkSession, path: str):
@@ -77,27 +80,18 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", p
     return path
 
 
-def read_batch(spark: SparkSession, root: str, batch_id: int, schema, fmt: str = "parquet") -> DataFrame | None:
-    """The committed content of one batch, or None."""
-    path = batch_path(spark, root, batch_id)
-    if path is None:
-        return None
-    return spark.read.schema(schema).format(fmt).load(path)
-
-
 def read_batches(spark: SparkSession, root: str, schema, fmt: str = "parquet", with_batch_id: bool = False,
-                 partition_columns: bool = False, only: int | None = None) -> DataFrame:
+                 partition_columns: bool = False, only: Iterable[int] | None = None) -> DataFrame:
     """Union of the committed content of every batch under ``root``.
 
     With ``with_batch_id`` a ``batch_id`` column tells the rows' batch; with
     ``partition_columns`` partition folders inside an attempt (such as
-    ``metric=...``) become columns; ``only`` reads the one batch of that id.
+    ``metric=...``) become columns; ``only`` reads the batches of these ids.
     """
     if only is None:
         chosen = batch_paths(spark, root)
     else:
-        path = batch_path(spark, root, only)
-        chosen = {only: path} if path else {}
+        chosen = {i: path for i in only if (path := batch_path(spark, root, i))}
     if chosen and not partition_columns:
         # One scan over every chosen attempt, however many batches there are.
         df = spark.read.schema(schema).format(fmt).load(list(chosen.values()))
@@ -125,3 +119,33 @@ def read_batches(spark: SparkSession, root: str, schema, fmt: str = "parquet", w
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def read_table(spark: SparkSession, root: str, before: int, schema, keys: Sequence[str] = ()) -> DataFrame:
+    """A table kept as changes, as the batches below ``before`` left it.
+
+    Of the rows that share ``keys`` the newest batch's counts; without ``keys`` no
+    row ever replaces another.  Reads the last batch that was written whole and
+    those after it, so the cost doesn't grow with the number of batches.
+    """
+    whole = max(before - 1, 0) // WHOLE_EVERY * WHOLE_EVERY
+    found = read_batches(spark, root, schema, with_batch_id=True, only=range(whole, before))
+    names = [name for name in found.columns if name != "batch_id"]
+    if not keys:
+        return found.select(*names)
+    rest = [name for name in names if name not in keys]
+    newest = found.groupBy(*keys).agg(F.max(F.struct("batch_id", *rest)).alias("_newest"))
+    return newest.select(*(name if name in keys else F.col(f"_newest.{name}").alias(name) for name in names))
+
+
+def write_changes(changes: DataFrame, root: str, batch_id: int, keys: Sequence[str] = ()) -> None:
+    """Write the new and changed rows of a table as batch ``batch_id`` (see ``read_table``).
+
+    Batch ids must follow each other without a gap.
+    """
+    if batch_id and batch_id % WHOLE_EVERY == 0:
+        table = read_table(changes.sparkSession, root, batch_id, changes.schema, keys)
+        if keys:
+            table = table.join(changes.select(*keys), list(keys), "left_anti")
+        changes = table.unionByName(changes)
+    write_batch(changes, root, batch_id)

@@ -72,8 +72,9 @@ def write_metric_logs(report: DataFrame, logs_dir: str, batch_id: int) -> None:
 
 def read_metric_logs(spark: SparkSession, logs_dir: str, batch_id: int | None = None) -> DataFrame:
     """Every line of every metric log as (metric, key, value, batch_id), or those of one batch."""
+    only = None if batch_id is None else [batch_id]
     return batches.read_batches(
-        spark, logs_dir, schemas.REPORT, with_batch_id=True, partition_columns=True, only=batch_id
+        spark, logs_dir, schemas.REPORT, with_batch_id=True, partition_columns=True, only=only
     ).select("metric", "key", "value", "batch_id")
 
 

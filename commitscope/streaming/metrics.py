@@ -6,9 +6,9 @@ committer count) with the times of the first and the last micro-batch that
 touched it, and runs in update mode, so every micro-batch emits the identities it
 touched.  The ``foreachBatch`` handler keeps those whose two times are equal:
 exactly the identities first seen in this batch, in whatever order its files
-and rows came.  Their groups
-become count deltas that are merged into a versioned snapshot of the counts;
-the changed lines go to the metric's log and the metrics folder.
+and rows came.  Where a record arrives after a later one of its identity, the
+count moves from that one's group to its own.  Each batch writes only the counts
+that it changed; their lines go to the metric's log and the metrics folder.
 
 Every handler write goes to a folder named by the batch id and every read
 looks only at earlier batch ids, so a micro-batch that runs again after a
@@ -34,6 +34,7 @@ from commitscope.sources import batches
 from commitscope.streaming import state
 
 COUNTS_SCHEMA = "grp string, n long"
+MOVED_SCHEMA = "id string, grp string"
 LINES_SCHEMA = "metric string, key string, value string"
 PER_AUTHOR_LOG = "github-metrics-commits-per-author"
 
@@ -41,13 +42,13 @@ PER_AUTHOR_LOG = "github-metrics-commits-per-author"
 @dataclass(frozen=True)
 class Metric:
     """One first-wins count: which records count, what identity each counts
-    once, and which group it counts for."""
+    once, and which group it counts for (without one, all count together)."""
 
     name: str
     log: str
     where: Column
     identity: Column
-    group: Column
+    group: Column | None = None
     needs_decoding: bool = True
     leaderboard: bool = False
 
@@ -71,12 +72,12 @@ def _present() -> Column:
 
 
 def total_commits_metric() -> Metric:
-    return Metric("total_commits", L.TOTAL_COMMITS_LOG, _present(), F.col("key"), F.lit(""), needs_decoding=False)
+    return Metric("total_commits", L.TOTAL_COMMITS_LOG, _present(), F.col("key"), needs_decoding=False)
 
 
 def total_committers_metric() -> Metric:
     ok = F.col("commit.ok") & F.col("commit.author").isNotNull()
-    return Metric("total_committers", L.TOTAL_COMMITTERS_LOG, ok, F.col("commit.author"), F.lit(""))
+    return Metric("total_committers", L.TOTAL_COMMITTERS_LOG, ok, F.col("commit.author"))
 
 
 def commits_per_language_metric() -> Metric:
@@ -113,6 +114,10 @@ class MetricOutput:
     def counts(self) -> str:
         return f"{self.root}/counts"
 
+    @property
+    def moved(self) -> str:
+        return f"{self.root}/moved"
+
     @property
     def log(self) -> str:
         return f"{self.root}/log"
@@ -127,40 +132,76 @@ class MetricOutput:
 
 
 def first_seen(stream: DataFrame, metric: Metric) -> DataFrame:
-    """The stateful part: per identity, its first (seq, group) and whether this
-    micro-batch, whose time all of its rows share, is the first to touch it."""
+    """The stateful part: what is known of every identity that this micro-batch touches.
+
+    ``f`` is its first record (seq, group, time of arrival) and ``arrived`` the first
+    one of the batch that brought the identity; ``fresh`` tells whether that is this
+    batch, and ``late`` whether this later batch brought the first record.  All rows
+    of a micro-batch share its time.
+    """
     src = with_decoded(stream) if metric.needs_decoding else stream
     return (
         src.where(metric.where)
-        .select(F.col("seq"), metric.identity.alias("id"), metric.group.alias("grp"), F.current_timestamp().alias("at"))
+        .select(F.col("seq"), metric.identity.alias("id"), (F.lit("") if metric.group is None else metric.group).alias("grp"), F.current_timestamp().alias("at"))
         .groupBy("id")
-        .agg(F.min(F.struct("seq", "grp")).alias("f"), (F.min("at") == F.max("at")).alias("fresh"))
+        .agg(
+            F.min(F.struct("seq", "grp", "at")).alias("f"),
+            F.min(F.struct("at", "seq", "grp")).alias("arrived"),
+            F.max("at").alias("now"),
+        )
+        .select(
+            "id", "f", "arrived",
+            (F.col("arrived.at") == F.col("now")).alias("fresh"),
+            ((F.col("f.at") == F.col("now")) & (F.col("arrived.at") < F.col("now"))).alias("late"),
+        )
     )
 
 
+def _moves(spark: SparkSession, touched: DataFrame, out: MetricOutput, batch_id: int) -> DataFrame:
+    """(grp, d) of the identities whose first record came late: one less for the group
+    that counted them so far, one more for their own.
+
+    Groups that identities moved to are kept as a table of their own, small as late
+    records are rare.
+    """
+    late = touched.where("late").select("id", F.col("f.grp").alias("grp"), F.col("arrived.grp").alias("first"))
+    before = batches.read_table(spark, out.moved, batch_id, MOVED_SCHEMA, ["id"]).select("id", F.col("grp").alias("last"), F.lit(True).alias("again"))
+    late = late.join(before, "id", "left").withColumn("last", F.when(F.col("again"), F.col("last")).otherwise(F.col("first")))
+    batches.write_changes(late.select("id", "grp"), out.moved, batch_id, ["id"])
+    moved = late.where(~F.col("grp").eqNullSafe(F.col("last")))
+    return moved.select(F.inline(F.array(F.struct("grp", F.lit(1).alias("d")), F.struct(F.col("last").alias("grp"), F.lit(-1).alias("d")))))
+
+
+def _merge_counts(spark: SparkSession, deltas: DataFrame, out: MetricOutput, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Adds ``deltas`` (grp, d) to the counts; returns those before the batch and the changed ones."""
+    before = batches.read_table(spark, out.counts, batch_id, COUNTS_SCHEMA, ["grp"])
+    delta = deltas.where(F.col("grp").isNotNull()).groupBy("grp").agg(F.sum("d").alias("d")).where("d != 0")
+    changed = delta.join(before, "grp", "left").select("grp", (F.coalesce("n", F.lit(0)) + F.col("d")).alias("n"))
+    batches.write_changes(changed, out.counts, batch_id, ["grp"])
+    return before, changed
+
+
+def _ranked(counts: DataFrame, k: int) -> DataFrame:
+    return top_committers(counts.where("n > 0").select(F.col("grp").alias("author"), F.col("n").alias("commits")), k)
+
+
 def _handler(spark: SparkSession, metric: Metric, out: MetricOutput, k: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = batch.persist()
-        fresh = touched.where("fresh")
-        delta = (
-            fresh.where(F.col("f.grp").isNotNull())
-            .groupBy(F.col("f.grp").alias("grp"))
-            .agg(F.count("*").alias("d"))
-        )
-        before = state.read_version(spark, out.counts, batch_id, COUNTS_SCHEMA)
-        counts = before.join(delta, "grp", "full").select(
-            "grp", (F.coalesce(F.col("n"), F.lit(0)) + F.coalesce(F.col("d"), F.lit(0))).alias("n")
-        )
-        counts = state.write_version(counts, out.counts, batch_id)
+        deltas = touched.where("fresh").select(F.col("f.grp").alias("grp"), F.lit(1).alias("d"))
+        if metric.group is not None:
+            deltas = deltas.union(_moves(spark, touched, out, batch_id))
+        _, changed = _merge_counts(spark, deltas, out, batch_id)
         if metric.leaderboard:
-            ranked = top_committers(counts.select(F.col("grp").alias("author"), F.col("n").alias("commits")), k)
-            lines = leaderboard_from_ranked(ranked)
+            counts = batches.read_table(spark, out.counts, batch_id + 1, COUNTS_SCHEMA, ["grp"])
+            lines = leaderboard_from_ranked(_ranked(counts, k))
         else:
-            changed = counts.join(delta.select("grp"), "grp", "left_semi")
+            # A group that lost its last commit has a line without a value.
             lines = changed.select(F.lit(metric.log).alias("metric"), metric.line_key().alias("key"),
-                                   metric.line_value().alias("value"))
+                                   F.when(F.col("n") > 0, metric.line_value()).alias("value"))
         lines = state.write_version(lines, out.log, batch_id)
-        batches.write_batch(lines.select("value"), f"{out.metrics_file}/{metric.name}", batch_id, fmt="text")
+        written = lines.select("value").where("value is not null")
+        batches.write_batch(written, f"{out.metrics_file}/{metric.name}", batch_id, fmt="text")
         touched.unpersist()
 
     return handle
@@ -172,7 +213,8 @@ def _update_handler(spark: SparkSession, metric: Metric, out: MetricOutput, k: i
 
     The batch's newly seen identities are ranked by seq inside the batch (the
     bucketed running count) and offset by the counts before the batch; the
-    leaderboard replay starts from the standing before the batch.
+    leaderboard replay starts from the standing before the batch.  Updates that
+    were sent stay: a record that arrives after a later one of its key is ignored.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -180,21 +222,15 @@ def _update_handler(spark: SparkSession, metric: Metric, out: MetricOutput, k: i
         fresh = touched.where("fresh")
         rows = fresh.where(F.col("f.grp").isNotNull()).select(F.col("f.seq").alias("seq"), F.col("f.grp").alias("grp"))
         rows = rows.persist()
-        before = state.read_version(spark, out.counts, batch_id, COUNTS_SCHEMA)
-        delta = rows.groupBy("grp").agg(F.count("*").alias("d"))
-        counts = before.join(delta, "grp", "full").select(
-            "grp", (F.coalesce(F.col("n"), F.lit(0)) + F.coalesce(F.col("d"), F.lit(0))).alias("n")
-        )
-        counts = state.write_version(counts, out.counts, batch_id)
+        before, _ = _merge_counts(spark, rows.select("grp", F.lit(1).alias("d")), out, batch_id)
         buckets = R.seq_buckets(rows)
         ranked = R.running_count(rows, ["grp"], buckets, "r").join(
             before.select("grp", F.col("n").alias("prev")), "grp", "left"
         ).select("seq", "grp", (F.coalesce(F.col("prev"), F.lit(0)) + F.col("r")).alias("n"))
         if metric.leaderboard:
-            standing = top_committers(before.select(F.col("grp").alias("author"), F.col("n").alias("commits")), k)
             lines = R.leaderboard_lines(
                 ranked.select("seq", F.col("grp").alias("author"), "n"), buckets, k,
-                standing.select("author", F.col("commits").alias("n")),
+                _ranked(before, k).select("author", F.col("commits").alias("n")),
             )
             updates = lines.select("seq", F.lit(metric.log).alias("metric"), F.lit(L.TOP_COMMITTERS_KEY).alias("key"),
                                    F.col("line").alias("value"))
@@ -233,11 +269,9 @@ def start_metric(
 
 
 def current_counts(spark: SparkSession, out: MetricOutput) -> DataFrame:
-    """The latest count snapshot of a metric query: (grp, n)."""
-    ids = state.batch_ids(spark, out.counts)
-    if not ids:
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    return state.read_version(spark, out.counts, ids[-1] + 1, COUNTS_SCHEMA)
+    """The latest counts of a metric query: (grp, n)."""
+    done = max(batches.batch_ids(spark, out.counts), default=-1) + 1
+    return batches.read_table(spark, out.counts, done, COUNTS_SCHEMA, ["grp"])
 
 
 def published_lines(spark: SparkSession, out: MetricOutput) -> DataFrame:
@@ -258,6 +292,7 @@ def latest_lines(spark: SparkSession, out: MetricOutput) -> DataFrame:
         lines.groupBy("metric", "key")
         .agg(F.max(F.struct("batch_id", "value")).alias("l"))
         .select("metric", "key", F.col("l.value").alias("value"))
+        .where("value is not null")
     )
 
 

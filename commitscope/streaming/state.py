@@ -1,5 +1,4 @@
-"""Versioned, batch-keyed tables that ``foreachBatch`` handlers keep between
-micro-batches.
+"""Batch-keyed outputs that ``foreachBatch`` handlers write.
 
 A micro-batch may run again after a failure.  Every handler therefore writes
 a new attempt of its own batch id and reads only what earlier batch ids
@@ -14,34 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from commitscope.sources import batches
 
 
-def batch_ids(spark: SparkSession, root: str) -> list[int]:
-    """Ids of the committed batches under ``root``."""
-    return batches.batch_ids(spark, root)
-
-
-def latest_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
-    """The highest committed id below ``batch_id``, or None.
-
-    Micro-batch ids are consecutive and handlers write every batch, so the
-    previous id is looked up directly; only when it is missing (the first
-    batch, or a gap) are all batch folders listed.
-    """
-    if batch_id > 0 and batches.batch_path(spark, root, batch_id - 1) is not None:
-        return batch_id - 1
-    earlier = [b for b in batch_ids(spark, root) if b < batch_id]
-    return earlier[-1] if earlier else None
-
-
-def read_version(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
-    """The table as left by the last batch before ``batch_id`` (empty if none)."""
-    last = latest_before(spark, root, batch_id)
-    if last is None:
-        return spark.createDataFrame([], schema)
-    return batches.read_batch(spark, root, last, schema)
-
-
 def write_version(df: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """Write ``df`` as the version of batch ``batch_id`` and return it read back."""
+    """Write ``df`` as the output of batch ``batch_id`` and return it read back."""
     path = batches.write_batch(df, root, batch_id)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -14,7 +14,7 @@ from commitscope.operators import ingest as I
 from commitscope.plans import history as H
 from commitscope.plans import jobs as J
 from commitscope.plans import report as RP
-from commitscope.sources import sinks, tables
+from commitscope.sources import batches, sinks, tables
 
 
 def test_metric_logs_rewrite_replaces(spark, small_tables):
@@ -68,5 +68,18 @@ def test_merges_ignore_batch_boundaries(spark, n_batches):
     assert sorted(tuple(r) for r in keyed.collect()) == sorted(brute_force.dedup_by_key(rows))
     updates = spark.createDataFrame(brute_force.running_updates(rows), "seq long, metric string, key string, value string")
     latest = H.merge_batches(spark, H.seq_batches(spark, updates, n_batches), f"{root}/latest", H.upsert_latest,
-                             schemas.REPORT)
+                             schemas.REPORT, ["metric", "key"])
     assert {tuple(r) for r in latest.collect()} == brute_force.metrics_report(rows)
+
+
+def test_a_table_of_changes_reads_no_old_batches(spark):
+    """Batch N reads the last whole version and what came after it, nothing before."""
+    root = tempfile.mkdtemp(prefix="changes-")
+    batches.write_changes(spark.range(3).selectExpr("id k", "id v"), root, 0, ["k"])
+    for i in range(1, batches.WHOLE_EVERY + 2):
+        batches.write_changes(spark.createDataFrame([(1, 10 * i), (100 + i, i)], "k long, v long"), root, i, ["k"])
+    table = batches.read_table(spark, root, batches.WHOLE_EVERY + 2, "k long, v long", ["k"])
+    last = batches.WHOLE_EVERY + 1
+    assert {tuple(r) for r in table.collect()} == {(0, 0), (1, 10 * last), (2, 2)} | {(100 + i, i) for i in range(1, last + 1)}
+    assert {f.split("batch_id=")[1].split("/")[0] for f in table.inputFiles()} == {str(batches.WHOLE_EVERY), str(last)}
+    assert batches.read_batches(spark, root, "k long, v long", only=[last]).count() == 2

@@ -174,11 +174,14 @@ def test_changelog_leaves_out_unchanged_values(spark):
     assert SM.changed_lines(spark, out).count() == 1
 
 
-def test_counts_do_not_depend_on_the_order_of_files(spark):
-    """Files of one log arrive later records first; every key still counts once."""
+def test_results_do_not_depend_on_the_order_of_files(spark):
+    """Files of one log arrive in any order, also one by one and later records first."""
     root = tempfile.mkdtemp(prefix="stream-order-")
-    out = SM.MetricOutput(f"{root}/commits")
-    for files in (FILES[2:], FILES[:1], FILES[1:2]):
-        write_files(spark, f"{root}/source", files)
-        run([SM.start_metric(spark, stream(spark, f"{root}/source"), SM.total_commits_metric(), out)])
-    assert SM.current_counts(spark, out).first().n == M.total_commits(all_records(spark)).first()[0]
+    # Made up for the test: k2's first record comes last, after two others of different groups.
+    late = [[(20, "k2", commit("eve", "C"))], FILES[2], FILES[1], FILES[0]]
+    outs = {m.name: SM.MetricOutput(f"{root}/{m.name}") for m in SM.four_metrics()}
+    for rows in late:
+        write_files(spark, f"{root}/source", [rows])
+        run([SM.start_metric(spark, stream(spark, f"{root}/source"), m, outs[m.name]) for m in SM.four_metrics()])
+    got = {tuple(r) for o in outs.values() for r in SM.latest_lines(spark, o).collect()}
+    assert got == {tuple(r) for r in RP.metrics_report(all_records(spark)).collect()}
