@@ -30,6 +30,8 @@ PARTS = (
     Part("user", "identifier", r"""(?i)\b(?:user(?:_?name)?|login|account|client_?id|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@+-]{3,}""", 0, 0, False),
     Part("endpoint", "endpoint", r"""(?i)\b(?:[a-z]{2,10}\+)?(?:https?|s3|ftps?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqps?|srv)://[^\s"'<>]+""", 0, 0, False),
     Part("opaque", "secret", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{24,}", 0, 0, False),
+    # Values too short for "assign", with all characters that passwords have.
+    Part("short", "secret", r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(?![A-Za-z0-9+/_.=-]{12})[^\s"'<>,;&]+""", 0, 0, False),
 )
 # Characters between two findings of one credential.
 REACH = 300
