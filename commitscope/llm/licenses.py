@@ -68,7 +68,61 @@ reserved; reproduction; reproduction (?:in whole or in part )?(?:is )?(?:strictl
 reserved; permission; may not be (?:reproduced|copied|distributed) without (?:prior |written |express )*permission
 proprietary; confidential; proprietary and confidential
 proprietary; proprietary; proprietary (?:license|software|information)
+apache; apache; apache(?: version| v)? 2 0(?! (?:\\d+|x|https?|httpd|web|servers?|modules?) )
+gpl; gpl2; gpl2
+gpl; gpl3; gpl3
+lgpl; lgpl2; lgpl2(?: 1)?
+lgpl; lgpl21; lgpl21
+lgpl; lgpl3; lgpl3
+agpl; agpl3; agpl3
+mpl; mpl2; mpl2
+apache; apache; apache v2(?: 0)?
+apache; apachev2; apachev2(?: 0)?
+mit; spdx; spdx licen[cs]e identifier x11
+python; spdx; spdx licen[cs]e identifier (?:python|psf) 2 0
+php; spdx; spdx licen[cs]e identifier php 3 01?
+ruby; spdx; spdx licen[cs]e identifier ruby
+postgresql; spdx; spdx licen[cs]e identifier postgresql
 """
+# Short names, each its own keyword: label; name; versions with which it names the
+# license by itself, apart or joined by a v.  Without one it needs a context.
+SHORT_NAMES = """
+apache; apache;
+apache; asl; 2 0
+mit; mit;
+isc; isc;
+bsd; bsd;
+bsd; 0bsd;
+zlib; zlib;
+ncsa; ncsa;
+artistic; artistic; 1 0|2 0
+boost; bsl; 1 0
+busl; busl; 1 1
+sspl; sspl; 1|1 0
+gpl; gpl; 1|1 0|2|2 0|3|3 0
+lgpl; lgpl; 2|2 0|2 1|3|3 0
+agpl; agpl; 1 0|3|3 0
+gfdl; gfdl; 1 1|1 2|1 3
+mpl; mpl; 1 0|1 1|2|2 0
+epl; epl; 1|1 0|2|2 0
+eupl; eupl; 1 0|1 1|1 2
+cddl; cddl; 1 0|1 1
+cpl; cpl; 1 0
+academic; afl; 1 1|1 2|2 0|2 1|3 0
+osl; osl; 1 0|1 1|2 0|2 1|3 0
+odbl; odbl; 1 0
+ofl; ofl; 1 0|1 1
+wtfpl; wtfpl;
+unlicense; unlicense;
+"""
+# Contexts in which a short name means its license: priority; keyword, if not the name; pattern.
+CONTEXTS = (
+    (3, "spdx", r"spdx licen[cs]e identifier {name}(?: \d(?= )){{0,2}}"),
+    (2, "spdx", r"(?:or|and) {name}(?: \d(?= )){{0,2}}"),
+    (3, "", r"(?:licen[cs]ed|released|distributed|published|available) under (?:the )?(?:terms of )?(?:the )?{name}(?:(?: version| v)? \d(?= )(?: \d(?= ))?)?"),
+    (2, "", r"licen[cs]e {name}(?: \d(?= )){{0,2}}"),
+    (2, "", r"{name} licen[cs]ed"),
+)
 # How a license is named, the surest way first.  A detection inside one that is as
 # sure, or surer, counts as part of it.
 FRAMES = (
@@ -82,7 +136,7 @@ START, END = "\x01", "\x02"
 
 
 def rules() -> list[tuple[str, str, str, int]]:
-    """All signature rules as (label, keyword, pattern, priority): each family in each frame and version."""
+    """All signature rules as (label, keyword, pattern, priority): each family in each frame and version, notices, and short names."""
     found = {}
     for line in FAMILIES.strip().splitlines():
         label, keyword, name, versions = (x.strip(" ") for x in line.split("; "))
@@ -92,9 +146,23 @@ def rules() -> list[tuple[str, str, str, int]]:
     for line in NOTICES.strip().splitlines():
         label, keyword, pattern = line.split("; ")
         found[pattern] = (label, keyword, 2)
+    for line in SHORT_NAMES.strip().splitlines():
+        label, name, versions = (x.strip(" ") for x in line.split(";"))
+        for priority, keyword, context in CONTEXTS:
+            found[context.format(name=name)] = (label, keyword or name, priority)
+        for version in filter(None, versions.split("|")):
+            joined = f"{name}v{version}"
+            found[joined] = (label, joined.split()[0], 2)
+            found[f"{name} (?:version |v ?)?{version}"] = (label, name, 2)
     return [(label, keyword, pattern, priority) for pattern, (label, keyword, priority) in found.items()]
 
 
+def _any_of(keywords: set[str]) -> str:
+    """A pattern for the keywords that tells them apart by their first letter, so most words fail at once."""
+    first = {k[0] for k in keywords}
+    return "|".join(f"{c}(?:{'|'.join(sorted(k[1:] for k in keywords if k[0] == c))})" for c in sorted(first))
+
+
 def _places(pattern: Column) -> Column:
     """Structs (start, end) of a pattern's matches in ``line``, in words from 0, end exclusive."""
     marked = F.split(F.regexp_replace("line", F.concat(F.lit("(?<= )(?:"), pattern, F.lit(")(?= )")), F.lit(f"{START}$0{END}")), " ")
@@ -114,9 +182,9 @@ def detections(lines: DataFrame, signatures: list[tuple[str, str, str, int]] | N
     match inside another one of the same or a higher priority is dropped.
     """
     signatures = signatures or rules()
-    keywords = sorted({s[1] for s in signatures})
+    keywords = _any_of({s[1] for s in signatures})
     table = F.broadcast(lines.sparkSession.createDataFrame(signatures, "label string, keyword string, pattern string, priority int"))
-    found = F.array_distinct(F.regexp_extract_all("line", F.lit(f"(?<= )({'|'.join(keywords)})(?= )"), F.lit(1)))
+    found = F.array_distinct(F.regexp_extract_all("line", F.lit(f"(?<= )({keywords})(?= )"), F.lit(1)))
     matches = stored(
         lines.select("doc_id", "line", F.explode(found).alias("keyword"))
         .join(table, "keyword")
@@ -153,7 +221,7 @@ def license_report(documents: DataFrame) -> DataFrame:
     count as one document.
     """
     found = words(ascii_lower(F.col("text")), ALNUM_SEPARATORS)
-    keywords = "|".join(sorted({s[1] for s in rules()} | {p.split()[0] for p, _ in PHRASES}))
+    keywords = _any_of({s[1] for s in rules()} | {p.split()[0] for p, _ in PHRASES})
     line = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
     counted = documents.select("doc_id", found.alias("words")).select("doc_id", F.size("words").cast("long").alias("n_words"), line.alias("line"))
     counted = stored(counted.withColumn("line", F.when(F.col("line").rlike(f"(?<= )(?:{keywords})(?= )"), F.col("line"))), "keyword-texts")
