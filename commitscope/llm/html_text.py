@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,45 +38,59 @@ TOKENS = re.compile(
 
 # Blocks judged by hand: words and share of linked words of the block before, the
 # block and the block after; whether it lies in page furniture, and whether in the
-# page's article; whether it is main text.
-FEATURES = ["words_before", "links_before", "words", "links", "words_after", "links_after", "furniture", "article"]
+# page's article; words in that piece of furniture, and words a block there, as long
+# text in it tells an article from comments and banners; whether it is main text.
+FEATURES = ["words_before", "links_before", "words", "links", "words_after", "links_after", "furniture", "article", "room_words", "room_mean"]
+# Words outside links that make a page's text, whatever the names of what it lies in.
+LEAST_WORDS = 50
 LABELLED_BLOCKS = """
-0 0.0 1 1.0 1 1.0 1 0 0
-1 1.0 1 1.0 2 1.0 1 0 0
-3 1.0 2 1.0 9 0.0 1 0 0
-1 1.0 9 0.0 12 0.0 1 0 0
-0 0.0 40 0.0 60 0.0 1 0 0
-60 0.0 14 0.1 0 0.0 1 0 0
-45 0.0 30 0.0 25 0.0 1 1 0
-80 0.0 55 0.0 4 0.5 1 1 0
-12 0.0 3 1.0 3 1.0 1 1 0
-9 0.0 12 0.0 70 0.0 0 1 1
-12 0.0 70 0.0 85 0.0 0 1 1
-70 0.0 1 0.0 90 0.0 0 1 1
-90 0.0 2 0.0 8 0.2 0 1 1
-85 0.1 40 0.3 20 0.0 0 1 1
-30 0.0 3 1.0 30 0.0 0 1 1
-2 1.0 1 0.0 0 0.0 0 1 1
-60 0.0 45 0.0 1 1.0 0 1 1
-4 1.0 35 0.0 2 1.0 0 1 1
-20 0.0 1 1.0 5 1.0 0 1 1
-3 1.0 6 0.9 4 0.6 0 1 1
-0 0.0 2 0.5 1 1.0 0 1 1
-1 1.0 55 0.0 40 0.0 1 1 0
-70 0.0 65 0.0 80 0.0 1 0 0
-5 1.0 8 0.0 60 0.0 0 0 1
-8 0.0 65 0.0 80 0.0 0 0 1
-65 0.0 90 0.1 75 0.0 0 0 1
-80 0.0 25 0.0 45 0.1 0 0 1
-40 0.0 12 0.0 50 0.0 0 0 1
-0 0.0 30 0.0 0 0.0 0 0 1
-0 0.0 15 0.0 0 0.0 0 0 1
-2 1.0 3 1.0 2 1.0 0 0 0
-4 0.8 6 0.9 5 1.0 0 0 0
-50 0.0 5 1.0 6 1.0 0 0 0
-6 1.0 20 0.8 3 1.0 0 0 0
-3 1.0 2 0.0 2 1.0 0 0 0
-5 1.0 4 0.5 0 0.0 0 0 0
+0 0.0 1 1.0 1 1.0 1 0 12 6 0
+1 1.0 1 1.0 2 1.0 1 0 12 6 0
+3 1.0 2 1.0 9 0.0 1 0 12 6 0
+1 1.0 9 0.0 12 0.0 1 0 12 6 0
+0 0.0 40 0.0 60 0.0 1 0 200 25 0
+60 0.0 14 0.1 0 0.0 1 0 180 25 0
+45 0.0 30 0.0 25 0.0 1 1 220 25 0
+80 0.0 55 0.0 4 0.5 1 1 240 30 0
+12 0.0 3 1.0 3 1.0 1 1 12 6 0
+9 0.0 12 0.0 70 0.0 0 1 0 0 1
+12 0.0 70 0.0 85 0.0 0 1 0 0 1
+70 0.0 1 0.0 90 0.0 0 1 0 0 1
+90 0.0 2 0.0 8 0.2 0 1 0 0 1
+85 0.1 40 0.3 20 0.0 0 1 0 0 1
+30 0.0 3 1.0 30 0.0 0 1 0 0 1
+2 1.0 1 0.0 0 0.0 0 1 0 0 1
+60 0.0 45 0.0 1 1.0 0 1 0 0 1
+4 1.0 35 0.0 2 1.0 0 1 0 0 1
+20 0.0 1 1.0 5 1.0 0 1 0 0 1
+3 1.0 6 0.9 4 0.6 0 1 0 0 1
+0 0.0 2 0.5 1 1.0 0 1 0 0 1
+1 1.0 55 0.0 40 0.0 1 1 200 30 0
+70 0.0 65 0.0 80 0.0 1 0 300 30 0
+5 1.0 8 0.0 60 0.0 0 0 0 0 1
+8 0.0 65 0.0 80 0.0 0 0 0 0 1
+65 0.0 90 0.1 75 0.0 0 0 0 0 1
+80 0.0 25 0.0 45 0.1 0 0 0 0 1
+40 0.0 12 0.0 50 0.0 0 0 0 0 1
+0 0.0 30 0.0 0 0.0 0 0 0 0 1
+0 0.0 15 0.0 0 0.0 0 0 0 0 1
+2 1.0 3 1.0 2 1.0 0 0 0 0 0
+4 0.8 6 0.9 5 1.0 0 0 0 0 0
+50 0.0 5 1.0 6 1.0 0 0 0 0 0
+6 1.0 20 0.8 3 1.0 0 0 0 0 0
+3 1.0 2 0.0 2 1.0 0 0 0 0 0
+5 1.0 4 0.5 0 0.0 0 0 0 0 0
+0 0.0 60 0.0 1 0.0 1 0 60 60 0
+1 1.0 75 0.1 90 0.0 1 0 75 75 0
+0 0.0 2 0.0 80 0.0 1 0 260 50 1
+2 0.0 80 0.0 95 0.0 1 0 260 50 1
+80 0.0 60 0.0 75 0.0 1 0 400 55 1
+60 0.1 30 0.0 70 0.0 1 1 180 45 1
+70 0.0 90 0.1 0 0.0 1 1 160 80 1
+64 0.0 64 0.0 1 1.0 1 0 130 65 1
+90 0.0 4 1.0 2 1.0 1 0 260 45 0
+80 0.0 60 0.9 5 1.0 1 0 260 50 0
+5 1.0 90 0.9 60 0.0 1 1 180 60 0
 """
 
 
@@ -84,13 +99,15 @@ class Block:
     text: str
     words: int
     links: float  # share of its words inside links
-    furniture: bool
+    furniture: int  # pieces of page furniture around it
     article: bool
+    room: int  # number of the innermost of these; 0 without any
 
 
 def blocks(page: str) -> Iterator[Block]:
     """The page's text blocks in order; white space inside one is a single space."""
-    open_tags = [("", False, False)]  # containers: tag, in furniture, in article
+    open_tags = [("", 0, False, 0)]  # containers: tag, then as in a block
+    rooms = 0
     parts: list[str] = []
     linked: list[str] = []
     in_link = False
@@ -126,13 +143,15 @@ def blocks(page: str) -> Iterator[Block]:
             else:
                 if tag == "body":
                     del open_tags[1:]
-                _, furniture, article = open_tags[-1]
+                _, furniture, article, room = open_tags[-1]
                 if tag == "main":
-                    furniture = False
+                    furniture = room = 0
                 elif tag != "body":
                     names = " ".join(NAMES.findall(token[4])).lower() if token[4] else ""
-                    furniture = furniture or tag in FURNITURE_TAGS or bool(names and FURNITURE_NAMES.search(names))
-                open_tags.append((tag, furniture, article or tag in ("article", "main")))
+                    if tag in FURNITURE_TAGS or names and FURNITURE_NAMES.search(names):
+                        furniture += 1
+                        room = rooms = rooms + 1
+                open_tags.append((tag, furniture, article or tag in ("article", "main"), room))
         elif tag in ("br", "td", "th", "img"):
             parts.append(" ")
     yield from flush()
@@ -173,13 +192,31 @@ def train_tree(spark: SparkSession, labelled: str = LABELLED_BLOCKS) -> Split |
     return read()
 
 
+def _text_rooms(found: list[Block]) -> set[int]:
+    """The pieces of furniture that hold the page's text itself, such as a form around all of it; 0 stands for none."""
+    clear: Counter[tuple[int, int]] = Counter()
+    for b in found:
+        clear[b.furniture, b.room] += round(b.words * (1 - b.links))
+    if any(b.article and not b.furniture for b in found):
+        return {0}
+    long = [place for place, count in clear.items() if count >= LEAST_WORDS]
+    return {0, *(room for level, room in long if level == min(long)[0])}
+
+
 def main_text(page: str | None, tree: Split | bool) -> str:
     """The main text of one page: kept blocks in page order, with an empty line between."""
-    none = Block("", 0, 0.0, False, False)
-    found = [none, *blocks(page or ""), none]
+    none = Block("", 0, 0.0, 0, False, 0)
+    found = list(blocks(page or ""))
+    text_rooms = _text_rooms(found)
+    rooms: dict[int, list[int]] = {}
+    for b in found:
+        rooms.setdefault(b.room, []).append(b.words)
+    found = [none, *found, none]
     kept = []
     for before, block, after in zip(found, found[1:], found[2:], strict=False):
-        row = (before.words, before.links, block.words, block.links, after.words, after.links, block.furniture, block.article)
+        furniture = block.room not in text_rooms
+        room = rooms[block.room] if furniture else [0]
+        row = (before.words, before.links, block.words, block.links, after.words, after.links, furniture, block.article, sum(room), sum(room) / len(room))
         if tree.keeps(row) if isinstance(tree, Split) else tree:
             kept.append(block.text)
     return "\n\n".join(kept)
