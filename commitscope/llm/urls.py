@@ -16,12 +16,12 @@ WRITTEN_RULES = (
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 )
-MIN_SUPPORT = 0.001
 MIN_CONFIDENCE = 0.8
-# Labelled URLs that a rule rests on at least, also in a small table.
+# Unwanted URLs that a rule rests on at least, in a table of any size.
 LEAST_URLS = 20
-# Tokens of a URL that take part: its first ones, host before path.  It bounds the
-# combinations that one URL has, however long its path is; matching uses all tokens.
+# Tokens of a URL that take part in combinations: those most frequent among unwanted
+# URLs.  It bounds the combinations that one URL has, however long its path is; rules
+# of one token and matching use all tokens.
 MINED_TOKENS = 12
 UNWANTED = "label=unwanted"
 
@@ -42,23 +42,31 @@ def tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(parts(host, r"\.", "host="), parts(path, "/", "path=")))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """(antecedent, confidence): token combinations whose URLs are mostly unwanted.
+def mine_rules(labelled: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """(antecedent, confidence): tokens and token combinations whose URLs are mostly unwanted.
 
     ``labelled`` has url and a boolean unwanted; rows with a null are left out.  A
-    rule holds for at least ``LEAST_URLS`` unwanted URLs and the share ``min_support``
-    of all.
+    rule holds for at least ``LEAST_URLS`` unwanted URLs.  Single tokens are counted
+    exactly; FP-growth finds the combinations of those frequent enough.
     """
-    baskets = labelled.where(F.col("unwanted").isNotNull() & F.col("url").isNotNull()).select(
-        F.concat(
-            F.slice(tokens(*host_and_path(F.col("url"))), 1, MINED_TOKENS),
-            F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array().cast("array<string>")),
-        ).alias("items")
+    known = labelled.where(F.col("unwanted").isNotNull() & F.col("url").isNotNull())
+    known = stored(known.select(F.monotonically_increasing_id().alias("row"), tokens(*host_and_path(F.col("url"))).alias("tokens"), "unwanted"), "labelled-urls")
+    each = known.select("row", "unwanted", F.explode("tokens").alias("token"))
+    counts = each.groupBy("token").agg(F.count_if("unwanted").alias("hits"), F.count("*").alias("urls"))
+    counts = stored(counts.where(F.col("hits") >= LEAST_URLS), "url-tokens")
+    single = counts.select(F.array("token").alias("antecedent"), (F.col("hits") / F.col("urls")).alias("confidence")).where(F.col("confidence") >= min_confidence)
+
+    ranked = F.array_sort(F.collect_list(F.struct((-F.col("hits")).alias("order"), "token")))
+    baskets = stored(
+        each.join(counts, "token").groupBy("row").agg(F.slice(ranked["token"], 1, MINED_TOKENS).alias("tokens"), F.bool_or("unwanted").alias("unwanted"))
+        .select(F.concat("tokens", F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array().cast("array<string>"))).alias("items")),
+        "baskets",
     )
-    baskets = stored(baskets, "baskets")
-    support = min(1.0, max(min_support, LEAST_URLS / max(baskets.count(), 1)))
+    # FP-growth rounds the count up; half a URL less keeps it exact.
+    support = min(1.0, (LEAST_URLS - 0.5) / max(baskets.count(), 1))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
-    return model.associationRules.where(F.col("consequent") == F.array(F.lit(UNWANTED))).select("antecedent", "confidence")
+    combined = model.associationRules.where((F.col("consequent") == F.array(F.lit(UNWANTED))) & (F.size("antecedent") > 1))
+    return single.unionByName(combined.select("antecedent", "confidence"))
 
 
 def matched(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
