@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitscope.llm import html_text, language, licenses, overlap, packing, quality, secrets, simhash, urls
+from commitscope.llm import alignment, filter_audit, html_text, language, licenses, overlap, packing, quality, secrets, simhash, urls, warc
+from commitscope.session import new_work_dir
 
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
@@ -73,3 +74,22 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Text statistics of every document, and whether it is kept for training."""
     return quality.judge_quality(_table(spark, tables, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page as web archives give it back: its payload's size and digest, and whether it is stored there."""
+    path = new_work_dir(spark, "archives")
+    warc.write_archive(_table(spark, tables, "pages"), path)
+    return warc.read_archive(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What each of five text filters removes, in every order in which they can run."""
+    rows, failing = filter_audit.text_filters(_table(spark, tables, "documents"))
+    return filter_audit.audit(filter_audit.with_labels(rows, _table(spark, tables, "labels")), failing)
+
+
+def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How well every document's tokens match between a byte-level tokenizer and one of word pieces."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.alignment_report(_table(spark, tables, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))

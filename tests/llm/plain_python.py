@@ -103,3 +103,15 @@ def statistics(text: str | None) -> tuple[int, int, int, int, int, bool]:
 def conversation(rows: list[tuple[str | None, str | None]]) -> tuple[int, str, int, str]:
     loss = "".join(text or "" for role, text in rows if role == "assistant")
     return len(rows), sha("".join(f"{role or ''}\n{text or ''}\n" for role, text in rows)), len(loss), sha(loss)
+
+
+def token_groups(text: str | None, byte_level, pieces) -> list[tuple[list[int], list[int]]]:
+    """The ids of both tokenizers between the bytes at which both have a token's end."""
+    if not text:
+        return []
+    sides = [(byte_level.ids([" " + text])[0], byte_level.pieces), (pieces.ids([text])[0], pieces.pieces)]
+    if any(b"".join(p[i] for i in ids) != (" " + text).encode() for ids, p in sides):
+        return []
+    ends = [[sum(len(p[i]) for i in ids[: n + 1]) for n in range(len(ids))] for ids, p in sides]
+    shared = [0, *sorted(set(ends[0]) & set(ends[1]))]
+    return [tuple([i for i, e in zip(ids, own, strict=True) if low < e <= high] for (ids, _), own in zip(sides, ends, strict=True)) for low, high in zip(shared, shared[1:], strict=False)]

@@ -10,7 +10,7 @@ import pytest
 from commitscope.llm import queries
 
 NAMES = """near_duplicate_groups url_verdicts benchmark_overlap packed_sequences secret_findings document_languages license_notices
-page_texts quality_verdicts""".split()
+page_texts quality_verdicts archived_pages filter_interactions token_alignment""".split()
 TABLES = ("documents", "pages", "benchmark", "labels")
 
 
@@ -35,10 +35,10 @@ def test_pipeline_over_an_empty_table(spark, empty_tables):
     assert corpus_pipeline.run(spark, empty_tables).collect() == []
 
 
-@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("name", [n for n in NAMES if n != "filter_interactions"])
 def test_one_row_for_each_row_of_odd_tables(spark, name):
     """Nulls and repeated rows are answered like any others."""
-    table = "pages" if name in ("url_verdicts", "page_texts") else "documents"
+    table = "pages" if name in ("url_verdicts", "page_texts", "archived_pages") else "documents"
     found = getattr(queries, name)(spark, small("odd"))
     rows = spark.read.parquet(f"{small('odd')}/{table}.parquet").count()
     assert found.count() == rows if name != "packed_sequences" else found.where("piece = 0").count() == rows
