@@ -6,11 +6,11 @@ text falls into groups; the tokens of a group are linked with each other.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from array import array
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from commitscope.llm.packing import token_ids
 
 TEXTS_AT_ONCE = 256
 # Token ids that remembered windows hold before they are forgotten; bounds a task's memory.
-REMEMBERED_IDS = 8_000_000
+REMEMBERED_IDS = 2_000_000
 # Pairs whose counts are sent to all executors, the most frequent ones: some 10 MB.
 FREQUENT_PAIRS = 250_000
 PAIR_BITS = 32
@@ -66,15 +66,21 @@ class Pieces:
         return self.model.encode(texts, num_threads=1)
 
 
-def align(a: tuple[int, ...], b: tuple[int, ...], length_a: list[int], length_b: list[int]) -> list[tuple[tuple[int, ...], tuple[int, ...]]]:
-    """The groups of tokens between the byte offsets at which tokens of both sides end."""
-    ends_b = {end: i for i, end in enumerate(accumulate(length_b[t] for t in b), 1)}
-    groups, from_a, from_b = [], 0, 0
-    for i, end in enumerate(accumulate(length_a[t] for t in a), 1):
-        if to_b := ends_b.get(end):
-            groups.append((a[from_a:i], b[from_b:to_b]))
-            from_a, from_b = i, to_b
-    return groups
+def align(a: tuple[int, ...], b: tuple[int, ...], length_a: list[int], length_b: list[int]) -> Iterator[tuple[tuple[int, ...], tuple[int, ...]]]:
+    """The groups of tokens between the byte offsets at which tokens of both sides end; both have as many bytes."""
+    i = k = 0
+    while i < len(a):
+        from_a, from_b = i, k
+        ahead = length_a[a[i]] - length_b[b[k]]
+        i, k = i + 1, k + 1
+        while ahead:
+            if ahead < 0:
+                ahead += length_a[a[i]]
+                i += 1
+            else:
+                ahead -= length_b[b[k]]
+                k += 1
+        yield a[from_a:i], b[from_b:k]
 
 
 class Windows:
@@ -94,21 +100,26 @@ class Windows:
     def number(self, window: tuple[tuple[int, ...], tuple[int, ...]]) -> int:
         if (found := self.known.get(window)) is not None:
             return found
-        groups = align(*window, *self.lengths)
-        pairs: Counter[int] = Counter()
-        for a, b in groups:
-            if len(a) == len(b) == 1:
-                pairs[a[0] << PAIR_BITS | b[0]] += 1
+        written, pairs = [], {}
+        for a, b in align(*window, *self.lengths):
+            written.append(f"{a[0]}|{b[0]}" if len(a) == len(b) == 1 else f"{','.join(map(str, a))}|{','.join(map(str, b))}")
+            if len(a) * len(b) < 100:
+                for i in a:
+                    for k in b:
+                        pair = i << PAIR_BITS | k
+                        pairs[pair] = pairs.get(pair, 0) + 1
                 continue
-            count_b = Counter(b)
+            # Ids that a long group repeats are multiplied, not paired one by one.
+            times_b = Counter(b).items()
             for i, n in Counter(a).items():
-                for k, m in count_b.items():
-                    pairs[i << PAIR_BITS | k] += n * m
+                for k, m in times_b:
+                    pair = i << PAIR_BITS | k
+                    pairs[pair] = pairs.get(pair, 0) + n * m
         self.held += len(window[0]) + len(window[1])
-        self.written.append(";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups))
-        self.groups.append(len(groups))
+        self.written.append(";".join(written))
+        self.groups.append(len(written))
         self.links.append(sum(pairs.values()))
-        self.pair.extend(pairs.keys())
+        self.pair.extend(pairs)
         self.times.extend(pairs.values())
         self.ends.append(len(self.pair))
         self.known[window] = len(self.written) - 1
@@ -123,6 +134,14 @@ def _anchors(a: np.ndarray, b: np.ndarray, tables: tuple[np.ndarray, ...]) -> tu
     return [*at_a[i].tolist(), len(a)], [*at_b[k].tolist(), len(b)]
 
 
+@functools.cache
+def _tools(byte_level: str, pieces: str) -> tuple[ByteLevel, Pieces, tuple[np.ndarray, ...], Windows]:
+    """Both tokenizers, their tokens' lengths and leading spaces, and the known windows, for all tasks of a worker."""
+    one, other = ByteLevel(byte_level), Pieces(pieces)
+    tables = tuple(np.array(t) for side in (one, other) for t in ([*map(len, side.pieces)], [p[:1] == b" " for p in side.pieces]))
+    return one, other, tables, Windows(tables[0].tolist(), tables[2].tolist())
+
+
 def aligned_texts(documents: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """Every document's tokens, groups and links (see ``ALIGNED``).
 
@@ -130,10 +149,7 @@ def aligned_texts(documents: DataFrame, byte_level: str, pieces: str) -> DataFra
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one, other = ByteLevel(byte_level), Pieces(pieces)
-        length_a, length_b = [*map(len, one.pieces)], [*map(len, other.pieces)]
-        tables = tuple(np.array(t) for t in (length_a, [p[:1] == b" " for p in one.pieces], length_b, [p[:1] == b" " for p in other.pieces]))
-        windows = Windows(length_a, length_b)
+        one, other, tables, windows = _tools(byte_level, pieces)
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 doc_ids, texts = batch.slice(at, TEXTS_AT_ONCE).to_pydict().values()

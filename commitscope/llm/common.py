@@ -16,15 +16,15 @@ ALNUM_SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SPACE_SEPARATORS = r"[\x20\x09-\x0D]+"
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """The frame written as Parquet to the shared work folder and read back.
+def stored(frame: DataFrame, name: str, **options: str) -> DataFrame:
+    """The frame written as Parquet, with Spark's ``options``, to the shared work folder and read back.
 
     Cuts the lineage: what follows reads files that outlive any executor, and
     the optimizer sees the real size of the table.
     """
     spark = frame.sparkSession
     path = new_work_dir(spark, name)
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

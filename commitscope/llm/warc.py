@@ -105,7 +105,7 @@ def parts_of_archives(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("content"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("span"), F.monotonically_increasing_id().alias("at")
     )
     size = F.octet_length("content").cast("long")
-    return stored(_described(cut).withColumns({"size": size, "whole": F.coalesce(F.col("reach") == size, F.lit(False))}), "archive-parts")
+    return stored(_described(cut).withColumns({"size": size, "whole": F.coalesce(F.col("reach") == size, F.lit(False))}), "archive-parts", compression="zstd")
 
 
 def placed(parts: DataFrame) -> DataFrame:
@@ -175,6 +175,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     broken = leads.join(runs.select("file", "run"), ["file", "run"], "left_semi")
     inside = broken.select("file", F.col("start").alias("record"), F.col("entry").alias("end"), F.explode(F.sequence("run", "to")).alias("run"))
     members = places.join(inside, ["file", "run"]).where((F.col("start") >= F.col("record")) & (F.col("start") < F.col("end")))
+    members = stored(members.select(*place, "start", "record"), "parts-of-records")
     pieces = F.array_sort(F.collect_list(F.struct("start", "content")))["content"]
     mended = members.join(parts.select(*place, "content"), place).groupBy("file", "record").agg(F.array_join(pieces, VERSION).alias("content"))
 

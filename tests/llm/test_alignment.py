@@ -42,6 +42,19 @@ def test_tokens_groups_and_links(spark, monkeypatch):
     assert {r[0] for r in expected if not r[1]} == {0, 1, 8}
 
 
+def test_long_group_counts_repeated_ids():
+    """Tokens of 3 bytes against tokens of 2 with one of 1 in front share few ends."""
+    lengths = [1, 2, 3]
+    windows = alignment.Windows(lengths, lengths)
+    a, b = (2,) * 81 + (0,), (1,) * 122
+    windows.number((a, b))
+    groups = list(alignment.align(a, b, lengths, lengths))
+    assert list(windows.links) == [sum(len(x) * len(y) for x, y in groups)] and sum(windows.times) == windows.links[0]
+    shifted = (0, *(1,) * 60, 0), (1,) * 61
+    windows.number(shifted)
+    assert windows.links[1] == 62 * 61 and len(windows.pair) - windows.ends[1] == 2
+
+
 def test_forgotten_windows_are_worked_out_again(spark, monkeypatch):
     lengths = [1, 2, 3]
     windows = alignment.Windows(lengths, lengths)
