@@ -311,8 +311,9 @@ def leaderboard_lines(
         # Bucket ids start at 0, so the earlier standing sorts first.
         summaries = summaries.unionByName(initial.select(F.lit(-1).cast("long").alias("_b"), "author", "n"))
     seeds = bucket_seeds(summaries, k, seed_group)
+    # Seeds have a number for seq too: a null would turn the column, and large positions, into floats.
     tagged = events.select("_b", "seq", "author", "n", F.lit(False).alias("_seed")).unionByName(
-        seeds.select("_b", F.lit(None).cast("long").alias("seq"), "author", "n", F.lit(True).alias("_seed"))
+        seeds.select("_b", F.lit(0).cast("long").alias("seq"), "author", "n", F.lit(True).alias("_seed"))
     )
     return tagged.groupBy("_b").applyInPandas(_replay_bucket(k), "seq long, line string")
 

@@ -70,6 +70,11 @@ def batch_ids(spark: SparkSession, root: str) -> list[int]:
     return list(batch_paths(spark, root))
 
 
+def next_batch_id(spark: SparkSession, root: str) -> int:
+    """One more than the highest batch id under ``root``, whether or not that batch was committed."""
+    return max((int(name[len(BATCH):]) for name, _ in _subdirs(spark, root, BATCH)), default=-1) + 1
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", partition_by=None) -> str:
     """Write ``df`` as a new attempt of batch ``batch_id``; returns its folder."""
     path = f"{root}/{BATCH}{batch_id}/{ATTEMPT}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

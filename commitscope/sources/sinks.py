@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from commitscope import schemas
 from commitscope.sources import batches
 
+POSITION = "next long"
+
 
 # ---------------------------------------------------------------- commit log
 
@@ -30,6 +32,19 @@ def read_commit_log_with(spark: SparkSession, log_dir: str, schema) -> DataFrame
     return batches.read_batches(spark, log_dir, schema)
 
 
+def _next_position(spark: SparkSession, log_dir: str, batch_id: int) -> int:
+    """The first log position after the batches below ``batch_id``.  Each batch stores it
+    for the next one; only after a gap in the batch ids are all earlier batches listed."""
+    stored = batches.read_batches(spark, f"{log_dir}_positions", POSITION, only=[batch_id - 1]).first()
+    if stored:
+        return stored.next
+    for _, path in sorted(((b, p) for b, p in batches.batch_paths(spark, log_dir).items() if b < batch_id), reverse=True):
+        top = spark.read.schema(schemas.ENVELOPE).parquet(path).agg(F.max("seq")).first()[0]
+        if top is not None:
+            return top + 1
+    return 0
+
+
 def append_commit_log(
     spark: SparkSession, records: DataFrame, log_dir: str, batch_id: int, order=None, keep=()
 ) -> DataFrame:
@@ -41,21 +56,17 @@ def append_commit_log(
     with the envelope schema do not see them).  Writing batch ``batch_id``
     again replaces what readers see.  Returns the stored batch.
     """
-    base = 0
-    # Positions rise from batch to batch, so the latest one with a record has the last.
-    for _, path in sorted(((b, p) for b, p in batches.batch_paths(spark, log_dir).items() if b < batch_id), reverse=True):
-        top = spark.read.schema(schemas.ENVELOPE).parquet(path).agg(F.max("seq")).first()[0]
-        if top is not None:
-            base = top + 1
-            break
+    base = _next_position(spark, log_dir, batch_id)
     ordered = records
     if order:
         ordered = records.repartitionByRange(*order).sortWithinPartitions(*order)
     batch = ordered.select(
         (F.lit(base).cast("bigint") + F.monotonically_increasing_id()).alias("seq"), "key", "value", *keep
     )
-    path = batches.write_batch(batch, log_dir, batch_id)
-    return spark.read.parquet(path)
+    stored = spark.read.parquet(batches.write_batch(batch, log_dir, batch_id))
+    top = stored.agg(F.max("seq")).first()[0]
+    batches.write_batch(spark.createDataFrame([(base if top is None else top + 1,)], POSITION).coalesce(1), f"{log_dir}_positions", batch_id)
+    return stored
 
 
 # ------------------------------------------------------------- metric logs

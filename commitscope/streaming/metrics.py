@@ -2,11 +2,13 @@
 
 First-wins per key lives in Spark's state store: each metric's query keeps
 ``min(struct(seq, group))`` per identity (the record key, or the author for the
-committer count) with the times of the first and the last micro-batch that
+committer count) with the marks of the first and the last micro-batch that
 touched it, and runs in update mode, so every micro-batch emits the identities it
-touched.  The ``foreachBatch`` handler keeps those whose two times are equal:
+touched.  The ``foreachBatch`` handler keeps those whose two marks are equal:
 exactly the identities first seen in this batch, in whatever order its files
-and rows came.  Where a record arrives after a later one of its identity, the
+and rows came.  A mark is the number of the query's start and the batch's time, so
+a host with a slow clock may take over; should the clock step back during a run,
+the query stops before it counts anything, and goes on when it is started again.  Where a record arrives after a later one of its identity, the
 count moves from that one's group to its own.  Each batch writes only the counts
 that it changed; their lines go to the metric's log and the metrics folder.
 
@@ -131,18 +133,24 @@ class MetricOutput:
         return f"{self.root}/updates"
 
 
-def first_seen(stream: DataFrame, metric: Metric) -> DataFrame:
+def batch_time() -> Column:
+    """The time that all rows of a micro-batch share."""
+    return F.current_timestamp()
+
+
+def first_seen(stream: DataFrame, metric: Metric, start: int = 0) -> DataFrame:
     """The stateful part: what is known of every identity that this micro-batch touches.
 
-    ``f`` is its first record (seq, group, time of arrival) and ``arrived`` the first
-    one of the batch that brought the identity; ``fresh`` tells whether that is this
-    batch, and ``late`` whether this later batch brought the first record.  All rows
-    of a micro-batch share its time.
+    ``start`` must rise with every start of the query.  ``f`` is the identity's first
+    record (seq, group, mark of its batch) and ``arrived`` the first one of the batch
+    that brought the identity; ``fresh`` tells whether that is this batch, whose mark is
+    ``now``, and ``late`` whether this later batch brought the first record.
     """
+    mark = F.struct(F.lit(start).alias("start"), batch_time().alias("time"))
     src = with_decoded(stream) if metric.needs_decoding else stream
     return (
         src.where(metric.where)
-        .select(F.col("seq"), metric.identity.alias("id"), (F.lit("") if metric.group is None else metric.group).alias("grp"), F.current_timestamp().alias("at"))
+        .select(F.col("seq"), metric.identity.alias("id"), (F.lit("") if metric.group is None else metric.group).alias("grp"), mark.alias("at"))
         .groupBy("id")
         .agg(
             F.min(F.struct("seq", "grp", "at")).alias("f"),
@@ -150,7 +158,7 @@ def first_seen(stream: DataFrame, metric: Metric) -> DataFrame:
             F.max("at").alias("now"),
         )
         .select(
-            "id", "f", "arrived",
+            "id", "f", "arrived", "now",
             (F.col("arrived.at") == F.col("now")).alias("fresh"),
             ((F.col("f.at") == F.col("now")) & (F.col("arrived.at") < F.col("now"))).alias("late"),
         )
@@ -181,20 +189,40 @@ def _merge_counts(spark: SparkSession, deltas: DataFrame, out: MetricOutput, bat
     return before, changed
 
 
+def _leaders(spark: SparkSession, changed: DataFrame, out: MetricOutput, batch_id: int, k: int) -> DataFrame:
+    """The top k after a batch, ranked.
+
+    While no leader loses commits, only the leaders before the batch and the authors
+    whose counts changed can be among them; otherwise all authors are ranked anew.
+    """
+    root = f"{out.root}/top-{k}"
+    before = None
+    if batches.batch_path(spark, root, batch_id - 1):
+        before = batches.read_batches(spark, root, COUNTS_SCHEMA, only=[batch_id - 1])
+        if not before.join(changed.withColumnRenamed("n", "now"), "grp").where("now < n").isEmpty():
+            before = None
+    if before is None:
+        candidates = batches.read_table(spark, out.counts, batch_id + 1, COUNTS_SCHEMA, ["grp"])
+    else:
+        candidates = before.join(changed, "grp", "left_anti").unionByName(changed)
+    leaders = _ranked(candidates, k)
+    batches.write_batch(leaders.select(F.col("author").alias("grp"), F.col("commits").alias("n")), root, batch_id)
+    return leaders
+
+
 def _ranked(counts: DataFrame, k: int) -> DataFrame:
     return top_committers(counts.where("n > 0").select(F.col("grp").alias("author"), F.col("n").alias("commits")), k)
 
 
 def _handler(spark: SparkSession, metric: Metric, out: MetricOutput, k: int):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.persist()
+    def handle(touched: DataFrame, batch_id: int) -> None:
         deltas = touched.where("fresh").select(F.col("f.grp").alias("grp"), F.lit(1).alias("d"))
         if metric.group is not None:
             deltas = deltas.union(_moves(spark, touched, out, batch_id))
         _, changed = _merge_counts(spark, deltas, out, batch_id)
+        changed = changed.persist()
         if metric.leaderboard:
-            counts = batches.read_table(spark, out.counts, batch_id + 1, COUNTS_SCHEMA, ["grp"])
-            lines = leaderboard_from_ranked(_ranked(counts, k))
+            lines = leaderboard_from_ranked(_leaders(spark, changed, out, batch_id, k))
         else:
             # A group that lost its last commit has a line without a value.
             lines = changed.select(F.lit(metric.log).alias("metric"), metric.line_key().alias("key"),
@@ -202,7 +230,7 @@ def _handler(spark: SparkSession, metric: Metric, out: MetricOutput, k: int):
         lines = state.write_version(lines, out.log, batch_id)
         written = lines.select("value").where("value is not null")
         batches.write_batch(written, f"{out.metrics_file}/{metric.name}", batch_id, fmt="text")
-        touched.unpersist()
+        changed.unpersist()
 
     return handle
 
@@ -217,8 +245,7 @@ def _update_handler(spark: SparkSession, metric: Metric, out: MetricOutput, k: i
     were sent stay: a record that arrives after a later one of its key is ignored.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.persist()
+    def handle(touched: DataFrame, batch_id: int) -> None:
         fresh = touched.where("fresh")
         rows = fresh.where(F.col("f.grp").isNotNull()).select(F.col("f.seq").alias("seq"), F.col("f.grp").alias("grp"))
         rows = rows.persist()
@@ -241,6 +268,22 @@ def _update_handler(spark: SparkSession, metric: Metric, out: MetricOutput, k: i
         state.write_version(updates.select("metric", "key", "value"), out.log, batch_id)
         batches.write_batch(updates.select("value"), f"{out.metrics_file}/{metric.name}", batch_id, fmt="text")
         rows.unpersist()
+
+    return handle
+
+
+def _in_order(handler):
+    """The handler for batches whose marks rise; it fails at the first that doesn't, before anything is counted."""
+    last = None
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        nonlocal last
+        touched = batch.persist()
+        now = touched.agg(F.max("now")).first()[0]
+        if last and now and now <= last:
+            raise RuntimeError(f"the clock went back from {last.time} to {now.time}; start the query again to go on")
+        last = now or last
+        handler(touched, batch_id)
         touched.unpersist()
 
     return handle
@@ -255,9 +298,10 @@ def start_metric(
     By default each micro-batch publishes the changed lines; with
     ``per_record`` it publishes every per-record update instead.
     """
-    handler = (_update_handler if per_record else _handler)(spark, metric, out, k)
+    handler = _in_order((_update_handler if per_record else _handler)(spark, metric, out, k))
     writer = (
-        first_seen(stream, metric)
+        # Every batch writes its counts, so the next start has a higher number.
+        first_seen(stream, metric, start=batches.next_batch_id(spark, out.counts))
         .writeStream.outputMode("update")
         .option("checkpointLocation", out.checkpoint)
         .queryName(f"{metric.name}-{out.root.rsplit('/', 1)[-1]}")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from commitscope import schemas
 from commitscope.functions.intervals import DEFAULT_AS_OF
 from commitscope.functions.times import DEFAULT_ZONE
 from commitscope.operators import accounts as A
@@ -43,20 +44,23 @@ def _start(df: DataFrame, checkpoint: str, handler, name: str, output_mode: str
     return writer.start()
 
 
+def _first_by_key(batches):
+    """The lowest-seq record of each key in each chunk of a task's records."""
+    for chunk in batches:
+        yield chunk.loc[chunk.groupby("key")["seq"].idxmin()]
+
+
 def _first_record_of_new_key(key, batches, group_state):
-    """Per key and micro-batch: the lowest-seq record, if the key is new."""
+    """Per key and micro-batch: the lowest-seq record, if the key is new.  Holds one record at a time."""
     if group_state.exists:
         return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    first = pdf.loc[pdf["seq"].idxmin()]
+    first = None
+    for chunk in batches:
+        row = chunk.loc[chunk["seq"].idxmin()]
+        if first is None or row["seq"] < first[0]:
+            first = int(row["seq"]), key[0], row["value"]
     group_state.update((True,))
-    yield pd.DataFrame(
-        {
-            "seq": pd.Series([int(first["seq"])], dtype="int64"),
-            "key": pd.Series([key[0]], dtype="object"),
-            "value": pd.Series([first["value"]], dtype="object"),
-        }
-    )
+    yield pd.DataFrame([first], columns=["seq", "key", "value"])
 
 
 def start_dedup_by_key(spark: SparkSession, stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
@@ -70,6 +74,9 @@ def start_dedup_by_key(spark: SparkSession, stream: DataFrame, root: str, availa
     """
     firsts = (
         stream.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+        .select("seq", "key", "value")
+        # A key with much of a batch leaves each task as few rows.
+        .mapInPandas(_first_by_key, schemas.ENVELOPE)
         .groupBy("key")
         .applyInPandasWithState(
             _first_record_of_new_key,

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from commitscope import schemas
@@ -185,3 +186,47 @@ def test_results_do_not_depend_on_the_order_of_files(spark):
         run([SM.start_metric(spark, stream(spark, f"{root}/source"), m, outs[m.name]) for m in SM.four_metrics()])
     got = {tuple(r) for o in outs.values() for r in SM.latest_lines(spark, o).collect()}
     assert got == {tuple(r) for r in RP.metrics_report(all_records(spark)).collect()}
+
+
+def test_a_clock_that_steps_back_changes_no_count(spark, monkeypatch):
+    """The second start runs on a host whose clock is an hour late; ann's key comes again under bob's name."""
+    root = tempfile.mkdtemp(prefix="stream-clock-")
+    outs = {m.name: SM.MetricOutput(f"{root}/{m.name}") for m in SM.four_metrics()}
+    arriving = [[(1, "k1", commit("ann", "Go")), (2, "k2", commit("bob", "Go"))], [(3, "k1", commit("bob", "C"))], [(0, "k2", commit("ann", "C"))]]
+    for hours, rows in zip((2, 1, 0), arriving, strict=True):
+        monkeypatch.setattr(SM, "batch_time", lambda hours=hours: F.current_timestamp() + F.make_interval(hours=F.lit(hours)))
+        write_files(spark, f"{root}/source", [rows])
+        run([SM.start_metric(spark, stream(spark, f"{root}/source"), m, outs[m.name]) for m in SM.four_metrics()])
+        if hours == 1:
+            assert {(r.grp, r.n) for r in SM.current_counts(spark, outs["top_committers"]).collect()} == {("ann", 1), ("bob", 1)}
+    records = spark.createDataFrame([r for rows in arriving for r in rows], schemas.ENVELOPE)
+    assert {tuple(r) for o in outs.values() for r in SM.latest_lines(spark, o).collect()} == {tuple(r) for r in RP.metrics_report(records).collect()}
+
+
+def test_a_clock_that_steps_back_during_a_run_stops_it(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="stream-clock-")
+    out, metric = SM.MetricOutput(f"{root}/authors"), SM.commits_per_author_metric()
+    write_files(spark, f"{root}/source", FILES[:2])
+    # Both batches have the same time.
+    monkeypatch.setattr(SM, "batch_time", lambda: F.lit("2024-01-31 00:00:00").cast("timestamp"))
+    with pytest.raises(Exception, match="the clock went back"):
+        SM.start_metric(spark, stream(spark, f"{root}/source"), metric, out).awaitTermination()
+    run([SM.start_metric(spark, stream(spark, f"{root}/source"), metric, out)])
+    found = {(r.grp, r.n) for r in SM.current_counts(spark, out).where("n > 0").collect()}
+    assert found == {tuple(r) for r in M.commits_per_author(spark.createDataFrame([r for f in FILES[:2] for r in f], schemas.ENVELOPE)).collect()}
+
+
+def test_leaderboard_after_each_batch(spark):
+    """Leaders rise, are joined by others, and lose a commit to a record that arrives late."""
+    root = tempfile.mkdtemp(prefix="stream-board-")
+    out, metric = SM.MetricOutput(f"{root}/top"), SM.commits_per_author_metric(leaderboard=True)
+    arriving = [
+        [(10, "a1", "ann"), (11, "a2", "ann"), (12, "b1", "bob"), (13, "c1", "cat")], [(14, "c2", "cat"), (15, "c3", "cat")], [(16, "d1", "dan")], [(1, "a2", "dan")],
+    ]
+    seen = []
+    for rows in arriving:
+        seen += [(seq, key, commit(author, "Go")) for seq, key, author in rows]
+        write_files(spark, f"{root}/source", [seen[-len(rows):]])
+        run([SM.start_metric(spark, stream(spark, f"{root}/source"), metric, out, k=2)])
+        expected = RP.leaderboard_line(spark.createDataFrame(seen, schemas.ENVELOPE), k=2).first().value
+        assert [r.value for r in SM.latest_lines(spark, out).collect()] == [expected]
