@@ -12,7 +12,7 @@ turns ``request_log`` into commit-log records from ``commit_search``;
 
 ``answer`` and ``follow`` run until they are stopped and resume where they were:
 ``answer`` turns each request file that arrives in ``--requests`` into commit-log
-records; ``follow`` keeps the four metrics over a growing commit log, such as
+records, with lookbacks counted from its arrival; ``follow`` keeps the four metrics over a growing commit log, such as
 ``OUT/commit_log/batch_id=*/attempt=*`` of ``answer``.  With ``--once`` they end
 when everything that is there has been read.
 """
@@ -33,8 +33,8 @@ from commitscope.streaming import metrics, records
 
 def _services(spark: SparkSession, args: argparse.Namespace, out: str) -> list[StreamingQuery]:
     if args.job == "answer":
-        files, history = tables.stream_account_files(spark, args.requests), tables.commit_history(spark, args.tables)
-        return [records.start_answer_files(spark, files, history, out, args.as_of, args.zone, available_now=args.once)]
+        files = tables.stream_account_files(spark, args.requests)
+        return [records.start_answer_files(spark, files, lambda: tables.commit_history(spark, args.tables), out, args.as_of, args.zone, available_now=args.once)]
     log = tables.stream_envelope(spark, args.log)
     return [
         metrics.start_metric(spark, log, m, metrics.MetricOutput(f"{out}/{m.name}", f"{out}/metrics"), available_now=args.once)
@@ -46,11 +46,11 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="commitscope")
     parser.add_argument("job", choices=["report", "ingest", "activity", "answer", "follow"])
     parser.add_argument("--tables", help="folder with the input parquet tables")
-    parser.add_argument("--requests", help="folder in which numbered request files arrive")
+    parser.add_argument("--requests", help="folder in which request files arrive")
     parser.add_argument("--log", help="folder of commit-log files, or a pattern of such folders")
     parser.add_argument("--once", action="store_true", help="stop when all present files are read")
     parser.add_argument("--out", required=True, help="folder for logs, quarantines and the metrics folder")
-    parser.add_argument("--as-of", default=DEFAULT_AS_OF.isoformat())
+    parser.add_argument("--as-of", help=f"time that lookbacks count from; {DEFAULT_AS_OF.isoformat()} unless given, for answer each file's arrival")
     parser.add_argument("--zone", default="UTC")
     parser.add_argument("--master", default=None)
     parser.add_argument("--batch-id", type=int, default=0)
@@ -73,7 +73,7 @@ def main(argv=None) -> None:
     else:
         lines = jobs.run_ingest(
             spark, tables.request_lines(spark, args.tables), tables.commit_history(spark, args.tables),
-            out, args.batch_id, args.as_of, args.zone,
+            out, args.batch_id, args.as_of or DEFAULT_AS_OF, args.zone,
         )
         if args.job == "activity":
             log = sinks.read_commit_log(spark, f"{out}/commit_log")

@@ -17,3 +17,8 @@ def localize(utc_wall_clock: Column, zone: str = DEFAULT_ZONE) -> Column:
     if zone == "UTC":
         return utc_wall_clock
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock)
+
+
+def utc_wall_clock(instant: Column) -> Column:
+    """An instant as UTC wall-clock time, as the tables hold times."""
+    return F.to_utc_timestamp(instant, F.current_timezone()).cast("timestamp_ntz")

@@ -8,6 +8,8 @@ of it is per-row column work with no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +43,12 @@ def drop_malformed_accounts(lines: DataFrame) -> DataFrame:
     )
 
 
-def account_cutoffs(lines: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """(seq, account, interval, cutoff) of every decoded request with a valid interval."""
+def account_cutoffs(lines: DataFrame, as_of=DEFAULT_AS_OF, keep: Sequence[str] = ()) -> DataFrame:
+    """(seq, account, interval, cutoff) of every decoded request with a valid interval.
+
+    ``as_of`` is one time for all lines, or a column with each line's own; ``keep``
+    names further columns of the lines to pass on.
+    """
     return (
         _with_request(lines, as_of)
         .where(F.col("req.ok") & F.col("iv.reason").isNull())
@@ -51,6 +57,7 @@ def account_cutoffs(lines: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
             F.col("req.account").alias("account"),
             F.col("req.interval").alias("interval"),
             F.col("iv.cutoff").alias("cutoff"),
+            *keep,
         )
     )
 
@@ -78,11 +85,12 @@ def invalid_intervals(lines: DataFrame, as_of=DEFAULT_AS_OF, fail_fast: bool = F
     return bad
 
 
-def request_status(lines: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def request_status(lines: DataFrame, as_of=DEFAULT_AS_OF, keep: Sequence[str] = ()) -> DataFrame:
     """Every line with its decoded request and status.
 
     Returns (seq, value, account, interval, cutoff, status); status is ``ok``,
     ``undecodable``, ``malformed``, ``out_of_range`` or ``unsupported_unit``.
+    ``keep`` names further columns of the lines to pass on.
     """
     status = F.when(~F.col("req.ok"), F.lit(UNDECODABLE)).otherwise(
         F.coalesce(F.col("iv.reason"), F.lit("ok"))
@@ -94,6 +102,7 @@ def request_status(lines: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         F.when(F.col("req.ok"), F.col("req.interval")).alias("interval"),
         F.col("iv.cutoff").alias("cutoff"),
         status.alias("status"),
+        *keep,
     )
 
 

@@ -64,6 +64,7 @@ def recent_commits(
     as_of=DEFAULT_AS_OF,
     zone: str = DEFAULT_ZONE,
     keep_order_columns: bool = False,
+    found_at: str | None = None,
 ) -> DataFrame:
     """Each valid request's commits authored strictly after its cutoff.
 
@@ -71,14 +72,15 @@ def recent_commits(
     seq (the request's), account, cutoff, sha, author, commit_time (commit
     date in ``zone``), language, message, repository.  With
     ``keep_order_columns`` the history's author_date and repo_full_name are
-    kept too (they order one request's commits).
+    kept too (they order one request's commits).  ``found_at`` names a column of the
+    lines with the time of the search: commits dated after it aren't there yet.
 
     History rows older than the earliest cutoff are dropped at the scan.  The rest
     meets the requests in one equi-join on the login: Spark broadcasts the
     requests when they are few, and otherwise splits the partitions of logins with
     very many commits at run time.
     """
-    requests = account_cutoffs(lines, as_of).where(F.col("account").isNotNull())
+    requests = account_cutoffs(lines, as_of, [found_at] if found_at else []).where(F.col("account").isNotNull())
     requests = requests.withColumn("login", F.lower("account"))
     # The earliest cutoff, as a literal, reaches the history scan as a pushed
     # filter (row groups and date partitions older than every request are
@@ -90,7 +92,9 @@ def recent_commits(
     else:
         hist = hist.where(F.col("author_date") > local_time_literal(earliest))
     hist = hist.withColumn("login", F.lower("author_login"))
-    joined = requests.select("seq", "account", "cutoff", "login").join(hist, "login").where(F.col("author_date") > F.col("cutoff"))
+    joined = requests.drop("interval").join(hist, "login").where(F.col("author_date") > F.col("cutoff"))
+    if found_at:
+        joined = joined.where(F.col("commit_date") <= F.col(found_at))
     cols = [
         "seq", "account", "cutoff", "sha",
         F.col("author_login").alias("author"),
@@ -110,14 +114,15 @@ def ingest_records(
     as_of=DEFAULT_AS_OF,
     zone: str = DEFAULT_ZONE,
     keep_order_columns: bool = False,
+    found_at: str | None = None,
 ) -> DataFrame:
     """Commit-log records (seq, key, value) answering every valid request.
 
     ``seq`` is the request's; key is the sha and value the commit JSON with
     localDateTime from the commit time in ``zone``.  Rows without author or
-    sha give no record.
+    sha give no record.  ``found_at`` as in ``recent_commits``.
     """
-    rc = recent_commits(lines, history, as_of, zone, keep_order_columns=True).where(
+    rc = recent_commits(lines, history, as_of, zone, keep_order_columns=True, found_at=found_at).where(
         F.col("author").isNotNull() & F.col("sha").isNotNull()
     )
     cols = [

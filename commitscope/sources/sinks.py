@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitscope import schemas
-from commitscope.sources import batches
+from commitscope.sources import batches, tables
 
 POSITION = "next long"
 
@@ -45,30 +45,29 @@ def _next_position(spark: SparkSession, log_dir: str, batch_id: int) -> int:
     return 0
 
 
-def append_commit_log(
-    spark: SparkSession, records: DataFrame, log_dir: str, batch_id: int, order=None, keep=()
-) -> DataFrame:
-    """Append ``records`` (key, value, [order columns]) as batch ``batch_id``.
+def append_log(spark: SparkSession, rows: DataFrame, log_dir: str, batch_id: int, order, columns) -> DataFrame:
+    """Append these ``columns`` of ``rows`` as batch ``batch_id`` of a log and return them as stored.
 
-    Each record gets a new log position ``seq``: unique, and rising in write
-    order (``order`` columns, when given) and after every record of the
-    earlier batches.  ``keep`` names extra columns stored alongside (readers
-    with the envelope schema do not see them).  Writing batch ``batch_id``
-    again replaces what readers see.  Returns the stored batch.
+    Each row gets a log position ``seq``: unique, and rising in write order (``order``
+    columns, when given) and after every row of the earlier batches.  Writing the batch
+    again replaces what readers see.
     """
     base = _next_position(spark, log_dir, batch_id)
-    ordered = records
-    if order:
-        ordered = records.repartitionByRange(*order).sortWithinPartitions(*order)
-    batch = ordered.select(
-        (F.lit(base).cast("bigint") + F.monotonically_increasing_id()).alias("seq"), "key", "value", *keep
-    )
-    stored = spark.read.parquet(batches.write_batch(batch, log_dir, batch_id))
+    stored = spark.read.parquet(batches.write_batch(tables.in_order(rows, order, base).select("seq", *columns), log_dir, batch_id))
     top = stored.agg(F.max("seq")).first()[0]
     batches.write_batch(spark.createDataFrame([(base if top is None else top + 1,)], POSITION).coalesce(1), f"{log_dir}_positions", batch_id)
     return stored
 
 
+def append_commit_log(spark: SparkSession, records: DataFrame, log_dir: str, batch_id: int, order=(), keep=()) -> DataFrame:
+    """Append ``records`` (key, value) to a commit log (see ``append_log``).
+
+    ``keep`` names extra columns stored alongside; readers with the envelope schema do
+    not see them.
+    """
+    return append_log(spark, records, log_dir, batch_id, order, ["key", "value", *keep])
+
+
 # ------------------------------------------------------------- metric logs
 
 

@@ -6,16 +6,13 @@ use, so Spark prunes the rest at the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitscope import schemas
-
-# Bits of a line's ``seq`` that count lines; the file's number is above them.
-LINE_BITS = 32
-# Names of request files: those with a number.
-NUMBERED = "*[0-9]*"
-
+from commitscope.functions.times import utc_wall_clock
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -52,55 +49,52 @@ def commit_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_lines(files: DataFrame) -> DataFrame:
-    """(seq, file_id, line_no, value) of every line of text files (file_id, content).
+    """Every line of text files: the columns of ``files``, with line_no (from 1) and value instead of content.
 
-    LF, CRLF and a lone CR end a line, nothing else does; the last line needs no
-    end.  ``seq`` is unique and rises by file, then line (see ``line_origin``).
+    LF, CRLF and a lone CR end a line, nothing else does; the last line needs no end.
     """
     lines = F.split("content", "\r\n|\r|\n", -1)
     lines = F.when(F.element_at(lines, -1) == "", F.slice(lines, F.lit(1), F.size(lines) - 1)).otherwise(lines)
-    return files.select("file_id", F.posexplode(lines).alias("at", "value")).select(
-        (F.shiftleft("file_id", LINE_BITS) + F.col("at")).alias("seq"), "file_id", (F.col("at") + 1).cast("long").alias("line_no"), "value"
-    )
-
-
-def line_origin(seq: str) -> dict[str, Column]:
-    """The file and the line that a ``seq`` of ``file_lines`` stands for."""
-    return {"file_id": F.shiftright(seq, LINE_BITS), "line_no": F.col(seq).bitwiseAND(F.lit((1 << LINE_BITS) - 1)) + 1}
+    rest = [name for name in files.columns if name != "content"]
+    return files.select(*rest, F.posexplode(lines).alias("at", "value")).select(*rest, (F.col("at") + 1).cast("long").alias("line_no"), "value")
 
 
-def _numbered(texts: DataFrame) -> DataFrame:
-    return texts.select(F.regexp_extract("_metadata.file_name", r"(\d+)", 1).cast("long").alias("file_id"), F.col("value").alias("content"))
+def in_order(rows: DataFrame, order: Sequence[str | Column], base: int = 0) -> DataFrame:
+    """The rows with ``seq``: numbers from ``base`` on that are unique and rise in this order, with gaps."""
+    if order:
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return rows.withColumn("seq", F.lit(base).cast("long") + F.monotonically_increasing_id())
 
 
 def account_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the account-request text files in ``folder`` (see ``file_lines``).
+    """(seq, file, line_no, value) of every line of the account-request text files in ``folder``.
 
-    The first number in a file's name is its ``file_id`` and must rise with arrival;
-    files without one are not requests.  One file is one row until it is cut into
-    lines, so it must fit in a task's memory.
+    Any file is one of requests, whatever its name; ``seq`` rises by name, then line.
+    One file is one row until it is cut into lines, so it must fit in a task's memory.
     """
-    return file_lines(_numbered(spark.read.text(folder, wholetext=True, pathGlobFilter=NUMBERED)))
+    files = spark.read.text(folder, wholetext=True).select(F.col("_metadata.file_name").alias("file"), F.col("value").alias("content"))
+    return in_order(file_lines(files), ["file", "line_no"]).select("seq", "file", "line_no", "value")
 
 
 def stream_account_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same lines as a stream that reads each file once.
+    """(file, arrived_at, line_no, value) of the same lines as a stream that reads each file once.
 
-    New requests must arrive as new, complete files: lines appended to a file that
-    was already read are not seen again.
+    ``arrived_at`` is the UTC time of the batch that picks the file up.  New requests
+    must arrive as new, complete files: lines appended to a file that was already read
+    are not seen again.
     """
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return file_lines(_numbered(reader.text(folder, wholetext=True, pathGlobFilter=NUMBERED)))
+    files = reader.text(folder, wholetext=True)
+    return file_lines(files.select(F.col("_metadata.file_name").alias("file"), utc_wall_clock(F.current_timestamp()).alias("arrived_at"), F.col("value").alias("content")))
 
 
 def empty_account_files(spark: SparkSession, folder: str) -> DataFrame:
-    """(file_id) of the numbered files without any text, which Spark's readers pass over."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{NUMBERED}")
+    """(file) of the files without any text, which Spark's readers pass over."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/[!._]*")
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
-    names = [(f.getPath().getName(),) for f in found if f.isFile() and f.getLen() == 0]
-    return spark.createDataFrame(names, "name string").select(F.regexp_extract("name", r"(\d+)", 1).cast("long").alias("file_id"))
+    return spark.createDataFrame([(f.getPath().getName(),) for f in found if f.isFile() and f.getLen() == 0], "file string")
 
 
 def stream_envelope(

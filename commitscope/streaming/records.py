@@ -1,9 +1,9 @@
 """Streaming record jobs: first-wins dedup, request decoding and ingest.
 
 Request-side jobs are stateless per request, so each micro-batch is handled
-by the batch operators inside ``foreachBatch`` (the commit history is a fixed
-table: each request is answered once, against the whole table, when its
-batch runs).  Outputs are written to folders named by the batch id, which
+by the batch operators inside ``foreachBatch``: each request is answered once,
+when its batch runs.  The commit history is a table, or a function that opens it;
+a function is called for each batch, so commits added since the start are found.  Outputs are written to folders named by the batch id, which
 makes a re-run batch replace its own output; the checkpoint makes a restart
 resume after the last committed batch, so no line is answered twice.
 """
@@ -11,6 +11,7 @@ resume after the last committed batch, so no line is answered twice.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -113,28 +114,37 @@ def start_decode_accounts(spark: SparkSession, lines: DataFrame, root: str, avai
     return _start(lines, f"{root}/checkpoint", handle, "accounts-" + root.rsplit("/", 1)[-1], available_now=available_now)
 
 
+History = DataFrame | Callable[[], DataFrame]
+
+
+def _now(history: History) -> DataFrame:
+    return history() if callable(history) else history
+
+
 def start_recent_commits(
-    spark: SparkSession, lines: DataFrame, history: DataFrame, root: str,
+    spark: SparkSession, lines: DataFrame, history: History, root: str,
     as_of=DEFAULT_AS_OF, zone: str = DEFAULT_ZONE, available_now: bool = True,
 ) -> StreamingQuery:
-    """Answer arriving requests against the fixed history table, once each."""
+    """Answer arriving requests from the commit history, once each."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        state.write_version(I.recent_commits(batch, history, as_of, zone), f"{root}/out", batch_id)
+        state.write_version(I.recent_commits(batch, _now(history), as_of, zone), f"{root}/out", batch_id)
         batch.unpersist()
 
     return _start(lines, f"{root}/checkpoint", handle, "recent-" + root.rsplit("/", 1)[-1], available_now=available_now)
 
 
-def _append_answers(spark: SparkSession, lines: DataFrame, history: DataFrame, root: str, batch_id: int, as_of, zone: str) -> DataFrame:
+def _append_answers(
+    spark: SparkSession, lines: DataFrame, history: History, root: str, batch_id: int, as_of, zone: str, found_at: str | None = None
+) -> DataFrame:
     """Append the commits that answer the lines to ``root/commit_log`` as batch N; returns what was stored."""
-    records = I.ingest_records(lines, history, as_of, zone, keep_order_columns=True).withColumnRenamed("seq", "request_seq")
+    records = I.ingest_records(lines, _now(history), as_of, zone, keep_order_columns=True, found_at=found_at).withColumnRenamed("seq", "request_seq")
     order = ["request_seq", "author_date", "sha", "repo_full_name"]
     return sinks.append_commit_log(spark, records, f"{root}/commit_log", batch_id, order, keep=["request_seq"])
 
 
 def start_ingest(
-    spark: SparkSession, lines: DataFrame, history: DataFrame, root: str,
+    spark: SparkSession, lines: DataFrame, history: History, root: str,
     as_of=DEFAULT_AS_OF, zone: str = DEFAULT_ZONE, available_now: bool = True,
 ) -> StreamingQuery:
     """Continuous request job: each batch of request lines is decoded (bad
@@ -152,28 +162,56 @@ def start_ingest(
     return _start(lines, f"{root}/checkpoint", handle, "ingest-" + root.rsplit("/", 1)[-1], available_now=available_now)
 
 
-RECEIPT = "file_id long, lines long, requests long, rejected long, commits long"
+LINE = "seq long, file string, arrived_at timestamp_ntz, line_no long, value string"
+RECEIPT = "file string, lines long, requests long, rejected long, commits long"
+
+
+def _append_lines(spark: SparkSession, lines: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Append the lines of newly arrived files to ``root/lines``, where they get their ``seq``."""
+    return sinks.append_log(spark, lines, f"{root}/lines", batch_id, ["file", "line_no"], ["file", "arrived_at", "line_no", "value"])
+
+
+def start_read_files(spark: SparkSession, lines: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    """Collect the lines of request files (see ``tables.stream_account_files``) as they arrive, each once.
+
+    ``file_lines`` reads them.  Their ``seq`` rises by batch, then by the file's name and
+    the line.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _append_lines(spark, batch, root, batch_id)
+
+    return _start(lines, f"{root}/checkpoint", handle, "lines-" + root.rsplit("/", 1)[-1], available_now=available_now)
+
+
+def file_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line read so far from request files: seq, file, arrived_at, line_no and value."""
+    return state.read_all(spark, f"{root}/lines", LINE)
 
 
 def start_answer_files(
-    spark: SparkSession, lines: DataFrame, history: DataFrame, root: str,
-    as_of=DEFAULT_AS_OF, zone: str = DEFAULT_ZONE, available_now: bool = True,
+    spark: SparkSession, lines: DataFrame, history: History, root: str,
+    as_of=None, zone: str = DEFAULT_ZONE, available_now: bool = True,
 ) -> StreamingQuery:
     """Answer request files (see ``tables.stream_account_files``) as they arrive.
 
-    Each batch of files appends its commits to ``root/commit_log``, its rejected
-    lines with file, line number and reason to ``root/quarantine``, and a receipt
-    for each file to ``root/receipts``.
+    Lookbacks count from each file's arrival, and only commits dated up to then are
+    found; with ``as_of`` they all count from that time and find every commit.  Each
+    batch of files appends its commits to ``root/commit_log``, its rejected lines with
+    file, line number and reason to ``root/quarantine``, and a receipt for each file to
+    ``root/receipts``.
     """
+    since, found_at = (F.col("arrived_at"), "arrived_at") if as_of is None else (as_of, None)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = state.write_version(A.request_status(batch, as_of).withColumns(tables.line_origin("seq")), f"{root}/lines", batch_id)
-        rejected = judged.where("status != 'ok'").select("file_id", "line_no", "value", F.col("status").alias("reason"))
+        numbered = _append_lines(spark, batch, root, batch_id)
+        judged = state.write_version(A.request_status(numbered, since, ["file", "line_no"]), f"{root}/judged", batch_id)
+        rejected = judged.where("status != 'ok'").select("file", "line_no", "value", F.col("status").alias("reason"))
         state.write_version(rejected, f"{root}/quarantine", batch_id)
-        answers = _append_answers(spark, judged.select("seq", "value"), history, root, batch_id, as_of, zone)
-        commits = answers.groupBy(tables.line_origin("request_seq")["file_id"].alias("file_id")).agg(F.count("*").alias("commits"))
-        receipts = judged.groupBy("file_id").agg(F.count("*").alias("lines"), F.count_if(F.col("status") == "ok").alias("requests"))
-        receipts = receipts.join(commits, "file_id", "left").select(
-            "file_id", "lines", "requests", (F.col("lines") - F.col("requests")).alias("rejected"), F.coalesce("commits", F.lit(0)).alias("commits")
+        answers = _append_answers(spark, numbered, history, root, batch_id, since, zone, found_at)
+        commits = answers.groupBy(F.col("request_seq").alias("seq")).agg(F.count("*").alias("commits"))
+        requests, found = F.count_if(F.col("status") == "ok"), F.coalesce(F.sum("commits"), F.lit(0))
+        receipts = judged.join(commits, "seq", "left").groupBy("file").agg(
+            F.count("*").alias("lines"), requests.alias("requests"), (F.count("*") - requests).alias("rejected"), found.alias("commits")
         )
         state.write_version(receipts, f"{root}/receipts", batch_id)
 
@@ -183,7 +221,12 @@ def start_answer_files(
 def file_receipts(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """What became of each file answered so far: its lines, requests, rejected lines and commits."""
     none = [F.lit(0).cast("long").alias(name) for name in ("lines", "requests", "rejected", "commits")]
-    return state.read_all(spark, f"{root}/receipts", RECEIPT).unionByName(tables.empty_account_files(spark, folder).select("file_id", *none))
+    return state.read_all(spark, f"{root}/receipts", RECEIPT).unionByName(tables.empty_account_files(spark, folder).select("file", *none))
+
+
+def file_answers(spark: SparkSession, root: str) -> DataFrame:
+    """(file, line_no, key, value): every commit record appended so far, with the line that it answers."""
+    return ingested_records(spark, root).join(file_lines(spark, root).select("seq", "file", "line_no"), "seq").select("file", "line_no", "key", "value")
 
 
 def ingested_records(spark: SparkSession, root: str) -> DataFrame:

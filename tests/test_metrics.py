@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import brute_force
 import pytest
+from pyspark.sql import functions as F
 from table_folders import data_dir
 
 from commitscope.operators import metrics as M
@@ -161,6 +162,30 @@ def test_running_leaderboard_across_many_buckets(spark):
     assert counts == sorted(tuple(r) for r in R.running_language_counts(log).collect())
 
 
+def test_running_values_keep_large_positions(spark):
+    """Log positions beyond 2 ** 53, which floats can't hold, in many buckets."""
+    log = tables.commit_log(spark, data_dir("odd")).withColumn("seq", F.col("seq") + (1 << 55))
+    expected = brute_force.running_updates([tuple(r) for r in log.collect()])
+
+    def of(metric):
+        return sorted((seq, value) for seq, m, _, value in expected if m == f"github-metrics-{metric}")
+
+    assert sorted(tuple(r) for r in R.running_top_committers(log, min_width=7, max_width=7).collect()) == of("top-committers")
+    assert sorted((r.seq, f"total_committers: {r.total_committers}") for r in R.running_total_committers(log).collect()) == of("total-committers")
+    assert sorted((r.seq, f"{r.language}: {r.commits}") for r in R.running_language_counts(log).collect()) == of("languages")
+
+
+def test_lines_and_estimates_have_the_right_values(spark):
+    log = tables.commit_log(spark, data_dir("odd"))
+    rows = [tuple(r) for r in log.collect()]
+    report = brute_force.metrics_report(rows)
+    board = {line for line in report if line[0] == "github-metrics-top-committers"}
+    assert {tuple(r) for r in RP.leaderboard_line(log).collect()} == board
+    assert {tuple(r) for r in RP.metric_lines(log).collect()} == report - board
+    counts = sorted(brute_force.commits_per_author(rows).items(), key=lambda x: (-x[1], x[0].encode()))
+    assert [tuple(r) for r in M.approx_top_committers(log).orderBy("rank").collect()] == [(i, a, float(n)) for i, (a, n) in enumerate(counts[:5], 1)]
+
+
 @pytest.mark.parametrize("partitions", [1, 13])
 def test_results_ignore_partitioning(spark, partitions):
     log = tables.commit_log(spark, data_dir("odd"))
