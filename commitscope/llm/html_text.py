@@ -28,10 +28,16 @@ FURNITURE_NAMES = re.compile(
     r"newsletter|notices?|notification|pagination|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|"
     r"toolbar|widget)(?![a-z])"
 )
+# Furniture that is never the text of a page that has one elsewhere, however long it is.
+# The other names also occur around articles, such as "related-work".
+APART_TAGS = frozenset("aside dialog footer header menu nav".split())
+APART_NAMES = re.compile(
+    r"(?<![a-z])(?<!has[-_])(?<!with[-_])(?<!no[-_])(ads?|advert\w*|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|nav\w*|newsletter|replies|sidebar)(?![a-z])"
+)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 # Comments and elements whose content isn't page text (an open one runs to the end), tags, text.
 TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|math|object|iframe)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|object|iframe)\b.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>|([^<]+|<)""",
     re.DOTALL | re.IGNORECASE,
 )
@@ -102,11 +108,12 @@ class Block:
     furniture: int  # pieces of page furniture around it
     article: bool
     room: int  # number of the innermost of these; 0 without any
+    apart: bool  # whether one of them is never part of an article
 
 
 def blocks(page: str) -> Iterator[Block]:
     """The page's text blocks in order; white space inside one is a single space."""
-    open_tags = [("", 0, False, 0)]  # containers: tag, then as in a block
+    open_tags = [("", 0, False, 0, False)]  # containers: tag, then as in a block
     rooms = 0
     parts: list[str] = []
     linked: list[str] = []
@@ -143,15 +150,17 @@ def blocks(page: str) -> Iterator[Block]:
             else:
                 if tag == "body":
                     del open_tags[1:]
-                _, furniture, article, room = open_tags[-1]
+                _, furniture, article, room, apart = open_tags[-1]
                 if tag == "main":
                     furniture = room = 0
+                    apart = False
                 elif tag != "body":
                     names = " ".join(NAMES.findall(token[4])).lower() if token[4] else ""
                     if tag in FURNITURE_TAGS or names and FURNITURE_NAMES.search(names):
                         furniture += 1
                         room = rooms = rooms + 1
-                open_tags.append((tag, furniture, article or tag in ("article", "main"), room))
+                        apart = apart or tag in APART_TAGS or bool(APART_NAMES.search(names))
+                open_tags.append((tag, furniture, article or tag in ("article", "main"), room, apart))
         elif tag in ("br", "td", "th", "img"):
             parts.append(" ")
     yield from flush()
@@ -205,8 +214,11 @@ def _text_rooms(found: list[Block]) -> set[int]:
 
 def main_text(page: str | None, tree: Split | bool) -> str:
     """The main text of one page: kept blocks in page order, with an empty line between."""
-    none = Block("", 0, 0.0, 0, False, 0)
+    none = Block("", 0, 0.0, 0, False, 0, False)
     found = list(blocks(page or ""))
+    own = [b for b in found if not b.apart]
+    if any(b.article and not b.furniture for b in own) or sum(b.words * (1 - b.links) for b in own) >= LEAST_WORDS:
+        found = own
     text_rooms = _text_rooms(found)
     rooms: dict[int, list[int]] = {}
     for b in found:

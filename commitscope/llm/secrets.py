@@ -26,12 +26,19 @@ class Part:
 PARTS = (
     Part("assign", "secret", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12, True),
     Part("access", "identifier", r"AKIA[A-Z0-9]{14,}", 0, 18, True),
-    Part("hex", "secret", r"[0-9a-f]{16,}", 0, 16, True),
+    # Most of these are digests of files or commits, which complete no credential.
+    Part("hex", "digest", r"[0-9a-f]{16,}", 0, 16, True),
     Part("user", "identifier", r"""(?i)\b(?:user(?:_?name)?|login|account|client_?id|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?[A-Za-z0-9._@+-]{3,}""", 0, 0, False),
     Part("endpoint", "endpoint", r"""(?i)\b(?:[a-z]{2,10}\+)?(?:https?|s3|ftps?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqps?|srv)://[^\s"'<>]+""", 0, 0, False),
     Part("opaque", "secret", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{24,}", 0, 0, False),
-    # Values too short for "assign", with all characters that passwords have.
-    Part("short", "secret", r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(?![A-Za-z0-9+/_.=-]{12})[^\s"'<>,;&]+""", 0, 0, False),
+    # Values too short for "assign", with all characters that passwords have.  In prose
+    # a colon precedes ordinary words, so there a value needs quotes or a digit and a letter.
+    Part(
+        "short", "secret",
+        r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*(?:=\x20*["']?|:\x20*["']|:\x20*(?=[^\s"'<>,;&]*[0-9])(?=[^\s"'<>,;&]*[a-z]))"""
+        r"""(?![A-Za-z0-9+/_.=-]{12})[^\s"'<>,;&]+""",
+        0, 0, False,
+    ),
 )
 # Characters between two findings of one credential.
 REACH = 300
@@ -99,13 +106,13 @@ def link_parts(parts: DataFrame, reach: int = REACH) -> DataFrame:
 
 
 def secret_spans(documents: DataFrame, reach: int = REACH) -> DataFrame:
-    """(doc_id, spans) of the documents with findings: structs (start, rank, end, kind, strong) in order.
+    """(doc_id, spans) of the documents with findings: structs (start, rank, end, kind, strong, role) in order.
 
     Null and empty texts have none.  Rows that repeat a doc_id count as one document.
     """
     return (
         link_parts(stored(find_parts(documents), "secret-parts"), reach)
-        .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "rank", "end", "kind", "strong"))).alias("spans"))
+        .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "rank", "end", "kind", "strong", "role"))).alias("spans"))
     )
 
 
@@ -134,8 +141,18 @@ def secret_report(documents: DataFrame, reach: int = REACH) -> DataFrame:
 
 
 def mask_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
-    """The documents with every secret replaced by ``MASK``, and n_chars, where there is such a column, counted anew."""
-    rows = with_summary(documents, stored(secret_spans(documents, reach).select("doc_id", F.col("spans").alias("_spans")), "secret-spans"), "doc_id")
+    """The documents with every secret and access key replaced by ``MASK``.
+
+    User names and addresses beside them stay.  Null and empty texts stay as they are,
+    and rows that repeat a doc_id are masked alike.  Where there is a column n_chars, it
+    is counted anew.
+    """
+    secret = F.filter("spans", lambda s: s["strong"] | (s["role"] == "secret"))
+    hidden = "_spans"
+    while hidden in documents.columns:
+        hidden += "_"
+    found = secret_spans(documents, reach).select("doc_id", secret.alias(hidden)).where(F.size(hidden) > 0)
+    rows = with_summary(documents, stored(found, "secret-spans"), "doc_id")
     # Each span yields the clear text since the furthest end before it, and a mask if it reaches further.
     none = F.struct(F.lit(0).cast("long").alias("end"), F.lit("").alias("text"))
 
@@ -145,9 +162,9 @@ def mask_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
             F.struct(span["end"].alias("end"), F.concat(done["text"], clear, F.when(span["start"] >= done["end"], MASK).otherwise("")).alias("text"))
         )
 
-    masked = F.aggregate("_spans", none, add, lambda done: F.concat(done["text"], F.substring(F.col("text"), (done["end"] + 1).cast("int"), F.char_length("text"))))
-    rows = rows.withColumn("text", F.when(F.col("_spans").isNotNull(), masked).otherwise(F.col("text")))
+    masked = F.aggregate(hidden, none, add, lambda done: F.concat(done["text"], F.substring(F.col("text"), (done["end"] + 1).cast("int"), F.char_length("text"))))
+    rows = rows.withColumn("text", F.when(F.col(hidden).isNotNull(), masked).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
-        rows = rows.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), F.char_length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return rows.drop("_spans")
+        rows = rows.withColumn("n_chars", F.when(F.col(hidden).isNotNull(), F.char_length("text").cast(kind)).otherwise(F.col("n_chars")))
+    return rows.drop(hidden)
