@@ -7,6 +7,7 @@ text falls into groups; the tokens of a group are linked with each other.
 from __future__ import annotations
 
 import functools
+import gc
 import hashlib
 from array import array
 from collections import Counter
@@ -25,7 +26,7 @@ from commitscope.llm.packing import token_ids
 
 TEXTS_AT_ONCE = 256
 # Token ids that remembered windows hold before they are forgotten; bounds a task's memory.
-REMEMBERED_IDS = 2_000_000
+REMEMBERED_IDS = 3_000_000
 # Pairs whose counts are sent to all executors, the most frequent ones: some 10 MB.
 FREQUENT_PAIRS = 250_000
 PAIR_BITS = 32
@@ -66,23 +67,6 @@ class Pieces:
         return self.model.encode(texts, num_threads=1)
 
 
-def align(a: tuple[int, ...], b: tuple[int, ...], length_a: list[int], length_b: list[int]) -> Iterator[tuple[tuple[int, ...], tuple[int, ...]]]:
-    """The groups of tokens between the byte offsets at which tokens of both sides end; both have as many bytes."""
-    i = k = 0
-    while i < len(a):
-        from_a, from_b = i, k
-        ahead = length_a[a[i]] - length_b[b[k]]
-        i, k = i + 1, k + 1
-        while ahead:
-            if ahead < 0:
-                ahead += length_a[a[i]]
-                i += 1
-            else:
-                ahead -= length_b[b[k]]
-                k += 1
-        yield a[from_a:i], b[from_b:k]
-
-
 class Windows:
     """Alignments of token windows, each worked out once and then looked up by its ids."""
 
@@ -97,23 +81,34 @@ class Windows:
         self.groups, self.links = array("q"), array("q")  # how many a window has
         self.ends, self.pair, self.times = array("q", [0]), array("q"), array("q")  # its distinct id pairs
 
-    def number(self, window: tuple[tuple[int, ...], tuple[int, ...]]) -> int:
-        if (found := self.known.get(window)) is not None:
-            return found
-        written, pairs = [], {}
-        for a, b in align(*window, *self.lengths):
-            written.append(f"{a[0]}|{b[0]}" if len(a) == len(b) == 1 else f"{','.join(map(str, a))}|{','.join(map(str, b))}")
-            if len(a) * len(b) < 100:
-                for i in a:
-                    for k in b:
-                        pair = i << PAIR_BITS | k
-                        pairs[pair] = pairs.get(pair, 0) + 1
+    def add(self, window: tuple[tuple[int, ...], tuple[int, ...]]) -> int:
+        """Align a new window (ids of one tokenizer, ids of the other), whose tokens cover the same bytes; returns its number."""
+        (a, b), (length_a, length_b) = window, self.lengths
+        written, pairs, to_a, to_b = [], {}, 0, 0
+        while to_a < len(a):
+            from_a, from_b, one, other = to_a, to_b, a[to_a], b[to_b]
+            to_a, to_b = to_a + 1, to_b + 1
+            ahead = length_a[one] - length_b[other]
+            if not ahead:  # most groups are one token each
+                written.append(f"{one}|{other}")
+                pair = one << PAIR_BITS | other
+                pairs[pair] = pairs.get(pair, 0) + 1
                 continue
+            while ahead:
+                if ahead < 0:
+                    ahead += length_a[a[to_a]]
+                    to_a += 1
+                else:
+                    ahead -= length_b[b[to_b]]
+                    to_b += 1
+            own_a, own_b = a[from_a:to_a], b[from_b:to_b]
+            written.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
             # Ids that a long group repeats are multiplied, not paired one by one.
-            times_b = Counter(b).items()
-            for i, n in Counter(a).items():
-                for k, m in times_b:
-                    pair = i << PAIR_BITS | k
+            short = len(own_a) * len(own_b) < 100
+            times_b = [(i, 1) for i in own_b] if short else Counter(own_b).items()
+            for one, n in [(i, 1) for i in own_a] if short else Counter(own_a).items():
+                for other, m in times_b:
+                    pair = one << PAIR_BITS | other
                     pairs[pair] = pairs.get(pair, 0) + n * m
         self.held += len(window[0]) + len(window[1])
         self.written.append(";".join(written))
@@ -130,8 +125,10 @@ def _anchors(a: np.ndarray, b: np.ndarray, tables: tuple[np.ndarray, ...]) -> tu
     """Where windows end in both texts' ids: at ends that both share before tokens that begin with a space, and at the end."""
     length_a, spaced_a, length_b, spaced_b = tables
     at_a, at_b = np.nonzero(spaced_a[a[1:]])[0] + 1, np.nonzero(spaced_b[b[1:]])[0] + 1
-    _, i, k = np.intersect1d(np.cumsum(length_a[a])[at_a - 1], np.cumsum(length_b[b])[at_b - 1], assume_unique=True, return_indices=True)
-    return [*at_a[i].tolist(), len(a)], [*at_b[k].tolist(), len(b)]
+    ends_a, ends_b = np.cumsum(length_a[a])[at_a - 1], np.cumsum(length_b[b])[at_b - 1]
+    place = np.searchsorted(ends_b, ends_a)
+    both = np.nonzero(np.r_[ends_b, -1][place] == ends_a)[0]
+    return [*at_a[both].tolist(), len(a)], [*at_b[place[both]].tolist(), len(b)]
 
 
 @functools.cache
@@ -150,6 +147,7 @@ def aligned_texts(documents: DataFrame, byte_level: str, pieces: str) -> DataFra
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one, other, tables, windows = _tools(byte_level, pieces)
+        length_a = windows.lengths[0]
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 doc_ids, texts = batch.slice(at, TEXTS_AT_ONCE).to_pydict().values()
@@ -158,20 +156,24 @@ def aligned_texts(documents: DataFrame, byte_level: str, pieces: str) -> DataFra
                 rows, used = [], []
                 for text, a, b in zip(spaced, one.ids(spaced), other.ids(filled), strict=True):
                     full = text.encode()
-                    if len(text) == 1 or b"".join(map(one.pieces.__getitem__, a)) != full or b"".join(map(other.pieces.__getitem__, b)) != full:
+                    # A byte-level tokenizer only cuts the text, so its length tells.
+                    if len(text) == 1 or sum(map(length_a.__getitem__, a)) != len(full) or b"".join(map(other.pieces.__getitem__, b)) != full:
                         rows.append((0, 0, ""))
                         used.append([])
                         continue
                     ends_a, ends_b = _anchors(np.array(a), np.array(b), tables)
-                    a, b, from_a, from_b, own = tuple(a), tuple(b), 0, 0, []
+                    a, b, from_a, from_b, own, known = tuple(a), tuple(b), 0, 0, [], windows.known
                     for to_a, to_b in zip(ends_a, ends_b, strict=True):
-                        own.append(windows.number((a[from_a:to_a], b[from_b:to_b])))
+                        window = a[from_a:to_a], b[from_b:to_b]
+                        number = known.get(window)
+                        own.append(windows.add(window) if number is None else number)
                         from_a, from_b = to_a, to_b
                     rows.append((len(a), len(b), hashlib.sha256(";".join(map(windows.written.__getitem__, own)).encode()).hexdigest()))
                     used.append(own)
                 yield _batch(doc_ids, rows, used, windows)
                 if windows.held > REMEMBERED_IDS:
                     windows.forget()
+                gc.freeze()  # or each search for cycles goes through all known windows
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(work, from_arrow_schema(ALIGNED))
 

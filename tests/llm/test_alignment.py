@@ -46,19 +46,16 @@ def test_long_group_counts_repeated_ids():
     """Tokens of 3 bytes against tokens of 2 with one of 1 in front share few ends."""
     lengths = [1, 2, 3]
     windows = alignment.Windows(lengths, lengths)
-    a, b = (2,) * 81 + (0,), (1,) * 122
-    windows.number((a, b))
-    groups = list(alignment.align(a, b, lengths, lengths))
-    assert list(windows.links) == [sum(len(x) * len(y) for x, y in groups)] and sum(windows.times) == windows.links[0]
+    windows.add(((2,) * 81 + (0,), (1,) * 122))
+    assert list(windows.links) == [40 * 2 * 3 + 2 * 2] and sum(windows.times) == windows.links[0]
     shifted = (0, *(1,) * 60, 0), (1,) * 61
-    windows.number(shifted)
+    windows.add(shifted)
     assert windows.links[1] == 62 * 61 and len(windows.pair) - windows.ends[1] == 2
 
 
 def test_forgotten_windows_are_worked_out_again(spark, monkeypatch):
     lengths = [1, 2, 3]
     windows = alignment.Windows(lengths, lengths)
-    first = windows.number(((0, 1), (2,)))
-    assert windows.number(((0, 1), (2,))) == first and windows.written[first] == "0,1|2" and list(windows.links) == [2]
+    assert windows.known == {((0, 1), (2,)): windows.add(((0, 1), (2,)))} and windows.written == ["0,1|2"] and list(windows.links) == [2]
     windows.forget()
-    assert windows.number(((1,), (0, 0))) == 0 and windows.written == ["1|0,0"]
+    assert windows.add(((1,), (0, 0))) == 0 and windows.written == ["1|0,0"]
