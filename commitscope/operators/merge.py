@@ -22,25 +22,37 @@ def _in_chunks(rows: DataFrame, *order: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def merge_log_partitions(log: DataFrame) -> DataFrame:
-    """(seq, log_partition, log_offset, key, value) of a partitioned log, ``seq`` counting from 0 without gaps.
+def with_times(log: DataFrame) -> DataFrame:
+    """The records with ``time``: the latest ``logged_at`` of their partition up to their own offset.
 
-    A record's time is the latest ``logged_at`` of its partition up to its own
-    offset, so a slow clock never moves a record ahead of an earlier one; equal
-    times are ordered by partition and offset.  Rows that repeat a partition and
-    offset are one record.  No step gathers a log partition in one task: both the
-    latest time and the count carry over from chunk to chunk of the sorted log.
+    So a slow clock never moves a record ahead of an earlier one.  The latest time
+    carries over from chunk to chunk of the sorted log, so no step gathers a partition
+    in one task.
     """
-    once = log.select("log_partition", "log_offset", "logged_at", "key", "value").dropDuplicates(["log_partition", "log_offset"])
-    chunks = _in_chunks(once, "log_partition", "log_offset")
+    chunks = _in_chunks(log, "log_partition", "log_offset").drop("place")
     earlier = Window.partitionBy("log_partition").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = chunks.groupBy("log_partition", "chunk").agg(F.max("logged_at").alias("latest")).select(
         "log_partition", "chunk", F.max("latest").over(earlier).alias("carried")
     )
     so_far = Window.partitionBy("log_partition", "chunk").orderBy("log_offset").rowsBetween(Window.unboundedPreceding, 0)
     timed = chunks.join(carried, ["log_partition", "chunk"]).withColumn("time", F.greatest("carried", F.max("logged_at").over(so_far)))
-    merged = _in_chunks(timed.drop("chunk", "place", "carried"), "time", "log_partition", "log_offset")
+    return timed.drop("chunk", "carried")
+
+
+def numbered(timed: DataFrame, base: int = 0) -> DataFrame:
+    """The records with ``seq``, which counts from ``base`` without gaps by time, partition and offset."""
+    merged = _in_chunks(timed, "time", "log_partition", "log_offset")
     before = Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     # One row for each chunk, however long the log is.
     bases = merged.groupBy("chunk").agg(F.count("*").alias("n")).select("chunk", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    return merged.join(bases, "chunk").select((F.col("base") + F.col("place")).alias("seq"), "log_partition", "log_offset", "key", "value")
+    return merged.join(bases, "chunk").withColumn("seq", F.lit(base) + F.col("base") + F.col("place")).drop("chunk", "place", "base")
+
+
+def merge_log_partitions(log: DataFrame) -> DataFrame:
+    """(seq, log_partition, log_offset, key, value) of a partitioned log, ``seq`` counting from 0 without gaps.
+
+    Records are ordered by time (see ``with_times``), then partition and offset.  Rows
+    that repeat a partition and offset are one record.
+    """
+    once = log.select("log_partition", "log_offset", "logged_at", "key", "value").dropDuplicates(["log_partition", "log_offset"])
+    return numbered(with_times(once)).select("seq", "log_partition", "log_offset", "key", "value")

@@ -17,7 +17,7 @@ from commitscope.functions.intervals import DEFAULT_AS_OF
 from commitscope.functions.times import DEFAULT_ZONE
 from commitscope.operators import merge
 from commitscope.operators import accounts as A
-from commitscope.operators import activity
+from commitscope.operators import activity, upkeep
 from commitscope.operators import ingest as I
 from commitscope.operators import metrics as M
 from commitscope.operators import records as RC
@@ -333,3 +333,27 @@ def merge_log_partitions(spark: SparkSession, folder: str) -> DataFrame:
     merged = merge.merge_log_partitions(spark.read.schema(schemas.COMMIT_PARTITIONS).parquet(tables.table_path(folder, "commit_partitions")))
     merged.select("seq", "key", "value").write.parquet(f"{root}/commit_log")
     return merged
+
+
+def repair_commit_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The commit log repaired from the history, written as a new log (seq, key, value); says what became of each key."""
+    root = new_work_dir(spark, "repaired_log")
+    repaired = upkeep.repair_commit_log(tables.commit_log(spark, folder), tables.commit_history(spark, folder))
+    # Old records keep their order; added ones follow.
+    order = [F.col("seq").asc_nulls_last(), "key"]
+    return sinks.append_log(spark, repaired, f"{root}/commit_log", 0, order, ["key", "value", "action"]).select("key", "value", "action")
+
+
+def daily_log_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, repeats, unreadable records and delays of each day of the commit log."""
+    return upkeep.daily_log_health(spark.read.schema(schemas.COMMIT_RECORDS).parquet(tables.table_path(folder, "commit_records")))
+
+
+def key_distribution(spark: SparkSession, folder: str, partitions: int = 3) -> DataFrame:
+    """How evenly four choices of record key would spread the commit log over its partitions."""
+    return upkeep.key_distribution(tables.commit_log(spark, folder), partitions)
+
+
+def fork_families(spark: SparkSession, folder: str) -> DataFrame:
+    """Repositories that share history, as families, with each one's own commits."""
+    return upkeep.fork_families(tables.commit_history(spark, folder))

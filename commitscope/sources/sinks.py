@@ -32,7 +32,7 @@ def read_commit_log_with(spark: SparkSession, log_dir: str, schema) -> DataFrame
     return batches.read_batches(spark, log_dir, schema)
 
 
-def _next_position(spark: SparkSession, log_dir: str, batch_id: int) -> int:
+def next_position(spark: SparkSession, log_dir: str, batch_id: int) -> int:
     """The first log position after the batches below ``batch_id``.  Each batch stores it
     for the next one; only after a gap in the batch ids are all earlier batches listed."""
     stored = batches.read_batches(spark, f"{log_dir}_positions", POSITION, only=[batch_id - 1]).first()
@@ -45,6 +45,12 @@ def _next_position(spark: SparkSession, log_dir: str, batch_id: int) -> int:
     return 0
 
 
+def store_position(spark: SparkSession, stored: DataFrame, log_dir: str, batch_id: int, base: int) -> None:
+    """Keep the position after a batch, whose first one is ``base``, for the next batch."""
+    top = stored.agg(F.max("seq")).first()[0]
+    batches.write_batch(spark.createDataFrame([(base if top is None else top + 1,)], POSITION).coalesce(1), f"{log_dir}_positions", batch_id)
+
+
 def append_log(spark: SparkSession, rows: DataFrame, log_dir: str, batch_id: int, order, columns) -> DataFrame:
     """Append these ``columns`` of ``rows`` as batch ``batch_id`` of a log and return them as stored.
 
@@ -52,10 +58,9 @@ def append_log(spark: SparkSession, rows: DataFrame, log_dir: str, batch_id: int
     columns, when given) and after every row of the earlier batches.  Writing the batch
     again replaces what readers see.
     """
-    base = _next_position(spark, log_dir, batch_id)
+    base = next_position(spark, log_dir, batch_id)
     stored = spark.read.parquet(batches.write_batch(tables.in_order(rows, order, base).select("seq", *columns), log_dir, batch_id))
-    top = stored.agg(F.max("seq")).first()[0]
-    batches.write_batch(spark.createDataFrame([(base if top is None else top + 1,)], POSITION).coalesce(1), f"{log_dir}_positions", batch_id)
+    store_position(spark, stored, log_dir, batch_id, base)
     return stored
 
 
