@@ -7,15 +7,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitscope.llm.common import stored
-
 UNKNOWN = "und"
 ORDER = 3  # bytes of context
-# Documents whose bytes are counted for each language: those whose doc_id has the
-# smallest hashes, so the choice does not depend on how the table is laid out.
+# Documents whose bytes are counted for each language, on average: those whose hash is
+# below a limit, so the choice does not depend on how the table is laid out.
 TRAINING_DOCUMENTS = 1000
 # Longer contexts seen less often are left out of the trees.
 LEAST_SEEN = 5
@@ -128,22 +126,23 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
     return labelled.select("lang", "text").mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
+def training_documents(labelled: DataFrame, per_language: int) -> DataFrame:
+    """(text, lang): all documents of a language with at most ``per_language``, else about that many.
+
+    A hash of doc_id and text chooses them.  Rows without text or lang are left out.
+    """
+    labelled = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("documents"))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / (1 << 40)
+    return labelled.join(sizes, "lang").where(place * F.col("documents") < per_language).select("text", "lang")
+
+
 def train(labelled: DataFrame, documents_per_language: int = TRAINING_DOCUMENTS) -> ContextTrees | None:
-    """Context trees from (doc_id, text, lang); rows without text or lang are left out.
+    """Context trees from (doc_id, text, lang), with about ``documents_per_language`` documents of each at most.
 
-    At most ``documents_per_language`` documents of each language are counted.
-    None if there are none.
+    None if there are no documents with text and lang.
     """
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = stored(
-        labelled.select("doc_id", "lang", F.row_number().over(order).alias("place"))
-        .where(F.col("place") <= documents_per_language)
-        .select("doc_id")
-        .distinct(),
-        "training-documents",
-    )
-    counts = gram_counts(labelled.join(chosen, "doc_id", "left_semi")).toPandas()
+    counts = gram_counts(training_documents(labelled, documents_per_language)).toPandas()
     return ContextTrees.from_counts(counts) if len(counts) else None
 
 

@@ -83,6 +83,84 @@ python; spdx; spdx licen[cs]e identifier (?:python|psf) 2 0
 php; spdx; spdx licen[cs]e identifier php 3 01?
 ruby; spdx; spdx licen[cs]e identifier ruby
 postgresql; spdx; spdx licen[cs]e identifier postgresql
+cc-by; creativecommons; creativecommons org licenses by \\d \\d
+cc-by-sa; creativecommons; creativecommons org licenses by sa \\d \\d
+cc-by-nc; creativecommons; creativecommons org licenses by nc \\d \\d
+cc-by-nd; creativecommons; creativecommons org licenses by nd \\d \\d
+cc-by-nc-sa; creativecommons; creativecommons org licenses by nc sa \\d \\d
+cc-by-nc-nd; creativecommons; creativecommons org licenses by nc nd \\d \\d
+cc0; creativecommons; creativecommons org publicdomain zero 1 0
+public-domain; creativecommons; creativecommons org publicdomain mark 1 0
+cc-by; creative; under a creative commons attribution(?: \\d \\d)?(?: international| unported| generic)? license
+cc0; universal; cc0 1 0 universal
+apache; apache; (?:https? )?(?:www )?apache org licenses license 2 0
+gpl; gnu; (?:https? )?(?:www )?gnu org licenses(?: old licenses)? gpl(?: \\d \\d)?(?: (?:html|txt))?
+lgpl; gnu; (?:https? )?(?:www )?gnu org licenses(?: old licenses)? lgpl(?: \\d \\d)?(?: (?:html|txt))?
+agpl; gnu; (?:https? )?(?:www )?gnu org licenses agpl(?: \\d \\d)?(?: (?:html|txt))?
+gfdl; gnu; (?:https? )?(?:www )?gnu org licenses fdl(?: \\d \\d)?(?: (?:html|txt))?
+mit; opensource; opensource org licenses? mit(?: license)?(?: (?:php|html))?
+bsd; opensource; opensource org licenses? bsd(?: \\d clause| license)?(?: (?:php|html))?
+isc; opensource; opensource org licenses? isc(?: license)?(?: (?:php|html|txt))?
+mpl; mozilla; mozilla org mpl(?: \\d \\d)?
+epl; eclipse; eclipse org legal epl v\\d0(?: html)?
+boost; boost; boost org license 1 0 txt
+ofl; sil; scripts sil org ofl
+unlicense; unlicense; unlicense org
+mit; warranty; the software is provided as is without warranty of any kind express or implied
+mit; portions; the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software
+bsd; endorse; may be used to endorse or promote products derived from this software without specific prior written permission
+bsd; redistributions; redistributions of source code must retain the above copyright notice
+bsd; redistributions; redistributions in binary form must reproduce the above copyright notice
+bsd; advertising; all advertising materials mentioning features or use of this software must display the following acknowledge?ment
+apache; compliance; you may not use this file except in compliance with the license
+gpl; foundation; gnu general public license as published by the free software foundation
+lgpl; foundation; gnu (?:lesser|library) general public license as published by the free software foundation
+agpl; foundation; gnu affero general public license as published by the free software foundation
+gpl; gplv2; gplv2(?: only| or later)
+gpl; gplv3; gplv3(?: only| or later)
+mpl; mozilla; this source code form is subject to the terms of the mozilla public license
+epl; eclipse; this program and the accompanying materials are made available under the terms of the eclipse public license
+gfdl; documentation; permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license
+unlicense; unencumbered; this is free and unencumbered software released into the public domain
+wtfpl; fuck; do what the fuck you want to public license
+beerware; beer; you can buy me a beer in return
+zlib; misrepresented; the origin of this software must not be misrepresented
+zlib; altered; altered source versions must be plainly marked as such
+boost; boost; distributed under the boost software license
+ofl; font; this font software is licensed under the sil open font license
+isc; hereby; permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
+postgresql; postgresql; postgresql licen[cs]e
+ruby; ruby; (?:the )?ruby licen[cs]e
+vim; vim; (?:the )?vim licen[cs]e
+curl; curl; (?:the )?curl licen[cs]e
+openssl; openssl; (?:the )?openssl licen[cs]e
+perl; perl; (?:under the )?same terms as perl(?: \\d)?(?: itself)?
+ms-pl; microsoft; microsoft public licen[cs]e
+ms-rl; microsoft; microsoft reciprocal licen[cs]e
+upl; universal; universal permissive licen[cs]e
+ogl; government; open government licen[cs]e(?: v\\d(?: 0)?)?
+sspl; server; server side public licen[cs]e
+busl; business; business source licen[cs]e
+elastic; elastic; elastic licen[cs]e(?: \\d 0)?
+commons-clause; commons; commons clause(?: license condition)?
+dual; dual; dual licen[cs]ed
+cecill; cecill; cecill(?: (?:a|b|c))?(?: \\d \\d)?
+public-domain; public; (?:is|are|now) in the public domain
+public-domain; restrictions; no (?:known )?copyright restrictions
+public-domain; waived; waived all copyright and related or neighboring rights
+public-domain; disclaims; the author disclaims copyright to this source code
+copyright; copyrighted; copyrighted (?:by|material|work)
+copyright; trademarks; all (?:other )?trademarks are (?:the )?property of their respective owners
+reserved; droits; tous droits réservés
+reserved; rechte; alle rechte vorbehalten
+reserved; derechos; todos los derechos reservados
+reserved; diritti; tutti i diritti riservati
+reserved; direitos; todos os direitos reservados
+reserved; rechten; alle rechten voorbehouden
+reserved; reproduced; no part of this (?:publication|book|work|document|website) may be reproduced
+proprietary; confidential; this (?:document|message|file) is confidential
+proprietary; trade; contains trade secrets
+proprietary; agreement; end user licen[cs]e agreement
 """
 # Short names, each its own keyword: label; name; versions with which it names the
 # license by itself, apart or joined by a v.  Without one it needs a context.

@@ -83,6 +83,13 @@ def cutoff(chance: float, features: int) -> float:
     return features * (1 - share + NormalDist().inv_cdf(1 - chance) * share**0.5) ** 3
 
 
+def consistency_factor(share: float, features: int) -> float:
+    """How much larger a normal table's covariance is than that of its ``share`` of rows nearest to the centre."""
+    spread = 2 / (9 * (features + 2))
+    nearest = ((cutoff(1 - share, features) / (features + 2)) ** (1 / 3) - 1 + spread) / spread**0.5
+    return share / NormalDist().cdf(nearest)
+
+
 def _distance(rows: DataFrame) -> DataFrame:
     """Adds ``distance``, squared, from the group's centre ``m_`` and the lower triangle ``l_`` of its scatter's root."""
     names = list(FEATURES)
@@ -108,10 +115,11 @@ def _root(groups: DataFrame) -> DataFrame:
 
 
 def _estimates(rows: DataFrame) -> DataFrame:
-    """Centre and scatter root of each group of rows."""
+    """Centre and scatter root of each group, from the ``KEPT_SHARE`` of its rows nearest to the centre."""
     names = list(FEATURES)
     pairs = [(a, b) for i, a in enumerate(names) for b in names[: i + 1]]
-    groups = rows.groupBy("group").agg(*(F.avg(a).alias(f"m_{a}") for a in names), *(F.covar_pop(a, b).alias(f"c_{a}_{b}") for a, b in pairs))
+    factor = consistency_factor(KEPT_SHARE, len(names))
+    groups = rows.groupBy("group").agg(*(F.avg(a).alias(f"m_{a}") for a in names), *((factor * F.covar_pop(a, b)).alias(f"c_{a}_{b}") for a, b in pairs))
     return _root(groups).drop(*(f"c_{a}_{b}" for a, b in pairs))
 
 
@@ -144,7 +152,8 @@ def judge_quality(documents: DataFrame, chance: float = CHANCE) -> DataFrame:
     further from the centre of their language and source than ``chance`` allows.
     Sources with under ``MIN_GROUP`` such documents are judged together within
     their language, languages with under ``MIN_GROUP`` in these together.  Null
-    languages and sources are groups of their own.
+    languages and sources are groups of their own.  Every repeated row counts and
+    is judged.
     """
     rows = stored(text_statistics(documents), "statistics").withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))

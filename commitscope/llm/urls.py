@@ -19,10 +19,9 @@ WRITTEN_RULES = (
 MIN_CONFIDENCE = 0.8
 # Unwanted URLs that a rule rests on at least, in a table of any size.
 LEAST_URLS = 20
-# Tokens of a URL that take part in combinations: those most frequent among unwanted
-# URLs.  It bounds the combinations that one URL has, however long its path is; rules
-# of one token and matching use all tokens.
-MINED_TOKENS = 12
+# Labelled URLs that combinations are mined from, on average, if a table has more.  It
+# bounds the frequent tokens that FP-growth gathers.  Single tokens are counted in all.
+COMBINED_URLS = 1_000_000
 UNWANTED = "label=unwanted"
 
 
@@ -42,48 +41,65 @@ def tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(parts(host, r"\.", "host="), parts(path, "/", "path=")))
 
 
-def mine_rules(labelled: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_confidence: float = MIN_CONFIDENCE, combined_urls: int = COMBINED_URLS) -> DataFrame:
     """(antecedent, confidence): tokens and token combinations whose URLs are mostly unwanted.
 
     ``labelled`` has url and a boolean unwanted; rows with a null are left out.  A
-    rule holds for at least ``LEAST_URLS`` unwanted URLs.  Single tokens are counted
-    exactly; FP-growth finds the combinations of those frequent enough.
+    rule holds for at least ``LEAST_URLS`` unwanted URLs.  ``antecedent`` lists what
+    a URL must hold, each part as the tokens of which any one will do: tokens that
+    always occur together, such as the folders of a deep path, are one part.  Parts
+    are judged alone first; FP-growth then finds combinations of the others, in
+    ``combined_urls`` URLs or all if there are fewer.
     """
     known = labelled.where(F.col("unwanted").isNotNull() & F.col("url").isNotNull())
     known = stored(known.select(F.monotonically_increasing_id().alias("row"), tokens(*host_and_path(F.col("url"))).alias("tokens"), "unwanted"), "labelled-urls")
     each = known.select("row", "unwanted", F.explode("tokens").alias("token"))
-    counts = each.groupBy("token").agg(F.count_if("unwanted").alias("hits"), F.count("*").alias("urls"))
-    counts = stored(counts.where(F.col("hits") >= LEAST_URLS), "url-tokens")
-    single = counts.select(F.array("token").alias("antecedent"), (F.col("hits") / F.col("urls")).alias("confidence")).where(F.col("confidence") >= min_confidence)
+    # Two sums over the hashes of a token's URLs tell whether two tokens have the same.
+    urls = [F.bit_xor(F.xxhash64("row", F.lit(seed))).alias(f"urls{seed}") for seed in (1, 2)]
+    counts = each.groupBy("token").agg(F.count_if("unwanted").alias("hits"), F.count("*").alias("urls"), *urls).where(F.col("hits") >= LEAST_URLS)
+    parts = stored(
+        counts.groupBy("hits", "urls", "urls1", "urls2").agg(F.array_sort(F.collect_list("token")).alias("part"))
+        .select("part", F.col("part")[0].alias("name"), (F.col("hits") / F.col("urls")).alias("confidence")),
+        "url-parts",
+    )
+    single = parts.where(F.col("confidence") >= min_confidence).select(F.array("part").alias("antecedent"), "confidence")
+    unsure = parts.where(F.col("confidence") < min_confidence).select("name", "part")
 
-    ranked = F.array_sort(F.collect_list(F.struct((-F.col("hits")).alias("order"), "token")))
+    chosen = F.pmod(F.xxhash64("row"), F.lit(1 << 40)) / (1 << 40) * max(known.count(), 1) < combined_urls
     baskets = stored(
-        each.join(counts, "token").groupBy("row").agg(F.slice(ranked["token"], 1, MINED_TOKENS).alias("tokens"), F.bool_or("unwanted").alias("unwanted"))
-        .select(F.concat("tokens", F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array().cast("array<string>"))).alias("items")),
+        each.where(chosen).join(unsure.select(F.col("name").alias("token")), "token")
+        .groupBy("row").agg(F.collect_list("token").alias("items"), F.bool_or("unwanted").alias("unwanted"))
+        .where(F.size("items") > 1)
+        .select(F.when(F.col("unwanted"), F.array_append("items", F.lit(UNWANTED))).otherwise(F.col("items")).alias("items")),
         "baskets",
     )
     # FP-growth rounds the count up; half a URL less keeps it exact.
     support = min(1.0, (LEAST_URLS - 0.5) / max(baskets.count(), 1))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
-    combined = model.associationRules.where((F.col("consequent") == F.array(F.lit(UNWANTED))) & (F.size("antecedent") > 1))
+    found = model.associationRules.where((F.col("consequent") == F.array(F.lit(UNWANTED))) & (F.size("antecedent") > 1))
+    combined = (
+        found.select(F.array_sort("antecedent").alias("names"), "confidence", F.explode("antecedent").alias("name")).join(unsure, "name")
+        .groupBy("names", "confidence").agg(F.array_sort(F.collect_list("part")).alias("antecedent"))
+    )
     return single.unionByName(combined.select("antecedent", "confidence"))
 
 
 def matched(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
-    """(tokens, confidence): the sets that hold all tokens of a rule, with the surest rule's confidence.
+    """(tokens, confidence): the sets that hold all parts of a rule, with the surest rule's confidence.
 
-    Each rule is indexed under the one of its tokens that the fewest rules have, so
+    Each rule is indexed under the one of its parts that the fewest rules have, so
     a common token such as a top-level domain brings few candidates.
     """
-    listed = rules.select("antecedent", "confidence", F.explode("antecedent").alias("token"))
+    listed = rules.select("antecedent", "confidence", F.explode("antecedent").alias("part"))
     index = (
-        listed.join(listed.groupBy("token").agg(F.count("*").alias("rules")), "token")
-        .groupBy("antecedent").agg(F.min_by("token", F.struct("rules", "token")).alias("token"), F.max("confidence").alias("confidence"))
+        listed.join(listed.groupBy("part").agg(F.count("*").alias("rules")), "part")
+        .groupBy("antecedent").agg(F.min_by("part", F.struct("rules", "part")).alias("part"), F.max("confidence").alias("confidence"))
+        .select("antecedent", "confidence", F.explode("part").alias("token"))
     )
     return (
         token_sets.select("tokens", F.explode("tokens").alias("token"))
         .join(stored(index, "url-rules"), "token")
-        .where(F.size(F.array_except("antecedent", "tokens")) == 0)
+        .where(F.forall("antecedent", lambda part: F.arrays_overlap(part, F.col("tokens"))))
         .groupBy("tokens").agg(F.max("confidence").alias("confidence"))
     )
 
@@ -92,9 +108,9 @@ def judge(pages: DataFrame, rules: DataFrame, written: tuple[tuple[str, str, str
     """(page_id, host, path, rule, verdict, confidence) of every page, by its ``url``.
 
     The longest written rule that fits decides.  Where none does, ``rule`` is null
-    and a URL that holds all tokens of a mined rule is blocked with that rule's
+    and a URL that holds all parts of a mined rule is blocked with that rule's
     confidence, any other allowed.  A null url has neither host nor path and is
-    allowed.
+    allowed.  Repeated rows are each judged.
     """
     host, path = host_and_path(F.col("url"))
     rule, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
