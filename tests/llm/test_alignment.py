@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from itertools import pairwise
 
+import numpy as np
 import plain_python as plain
 from pyspark.sql import functions as F
 
@@ -42,20 +44,34 @@ def test_tokens_groups_and_links(spark, monkeypatch):
     assert {r[0] for r in expected if not r[1]} == {0, 1, 8}
 
 
+def numbers(windows, *given):
+    """The numbers that windows, each (ids of one side, ids of the other), get when they follow each other."""
+    a, b = ([ids for w in given for ids in w[side]] for side in (0, 1))
+    ends = (np.cumsum([len(w[side]) for w in given]) for side in (0, 1))
+    return windows.numbers(np.array(a), np.array(b), *ends).tolist()
+
+
 def test_long_group_counts_repeated_ids():
     """Tokens of 3 bytes against tokens of 2 with one of 1 in front share few ends."""
-    lengths = [1, 2, 3]
+    lengths = np.array([1, 2, 3])
     windows = alignment.Windows(lengths, lengths)
-    windows.add(((2,) * 81 + (0,), (1,) * 122))
-    assert list(windows.links) == [40 * 2 * 3 + 2 * 2] and sum(windows.times) == windows.links[0]
     shifted = (0, *(1,) * 60, 0), (1,) * 61
-    windows.add(shifted)
-    assert windows.links[1] == 62 * 61 and len(windows.pair) - windows.ends[1] == 2
+    mixed, far, one, again = numbers(windows, ((2,) * 81 + (0,), (1,) * 122), shifted, ((0,), (0,)), shifted)
+    assert far == again and [windows.links[n] for n in (mixed, far, one)] == [40 * 2 * 3 + 2 * 2, 62 * 61, 1]
+    assert [sum(windows.times[i:j]) for i, j in pairwise(windows.ends)] == list(windows.links)
+    assert windows.ends[far + 1] - windows.ends[far] == 2
 
 
-def test_forgotten_windows_are_worked_out_again(spark, monkeypatch):
-    lengths = [1, 2, 3]
+def test_forgotten_windows_are_worked_out_again():
+    lengths = np.array([1, 2, 3])
     windows = alignment.Windows(lengths, lengths)
-    assert windows.known == {((0, 1), (2,)): windows.add(((0, 1), (2,)))} and windows.written == ["0,1|2"] and list(windows.links) == [2]
+    assert numbers(windows, ((0, 1), (2,))) == [0] and windows.known == {((0, 1), (2,)): 0}
+    assert windows.written == [b"0,1|2;"] and list(windows.links) == [2]
     windows.forget()
-    assert windows.add(((1,), (0, 0))) == 0 and windows.written == ["1|0,0"]
+    assert [windows.written[n] for n in numbers(windows, ((1,), (0, 0)), ((0, 1), (2,)))] == [b"1|0,0;", b"0,1|2;"]
+
+
+def test_windows_are_told_apart_by_order_and_length():
+    ids, start, size = np.array([1, 2, 2, 1, 1, 2, 1]), np.array([0, 2, 4, 6]), np.array([2, 2, 2, 1])
+    first, same = alignment._distinct((ids, start, size), (ids, start, size))
+    assert first[same].tolist() == [0, 1, 0, 3]
