@@ -49,7 +49,8 @@ def mine_rules(labelled: DataFrame, min_confidence: float = MIN_CONFIDENCE, comb
     a URL must hold, each part as the tokens of which any one will do: tokens that
     always occur together, such as the folders of a deep path, are one part.  Parts
     are judged alone first; FP-growth then finds combinations of the others, in
-    ``combined_urls`` URLs or all if there are fewer.
+    ``combined_urls`` URLs or all if there are fewer.  The work can double with each
+    further such part that ``LEAST_URLS`` URLs share.
     """
     known = labelled.where(F.col("unwanted").isNotNull() & F.col("url").isNotNull())
     known = stored(known.select(F.monotonically_increasing_id().alias("row"), tokens(*host_and_path(F.col("url"))).alias("tokens"), "unwanted"), "labelled-urls")
