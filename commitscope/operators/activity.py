@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from commitscope.functions.intervals import DEFAULT_AS_OF
 from commitscope.operators.accounts import account_cutoffs
-from commitscope.operators.ingest import commit_fields
+from commitscope.operators.ingest import commit_fields, reachable_history
 from commitscope.operators.metrics import dedup_by_key
 from commitscope.operators.records import with_decoded
 
@@ -22,7 +22,7 @@ def requested_history(lines: DataFrame, history: DataFrame, as_of=DEFAULT_AS_OF)
     """The history rows that answer at least one valid request, each once."""
     requests = account_cutoffs(lines, as_of).where(F.col("account").isNotNull())
     reach = requests.groupBy(F.lower("account").alias("login")).agg(F.min("cutoff").alias("cutoff"))
-    return history.join(reach, (F.lower("author_login") == F.col("login")) & (F.col("author_date") > F.col("cutoff")), "left_semi")
+    return reachable_history(requests, history).join(reach, (F.lower("author_login") == F.col("login")) & (F.col("author_date") > F.col("cutoff")), "left_semi")
 
 
 def account_profiles(lines: DataFrame, history: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -17,6 +17,7 @@ from commitscope.functions.intervals import DEFAULT_AS_OF, as_of_literal, local_
 from commitscope.functions.json_codec import encode_commit
 from commitscope.functions.times import DEFAULT_ZONE, localize
 from commitscope.operators.accounts import account_cutoffs, request_status
+from commitscope.sources import layout
 
 
 def commit_fields(history: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -58,6 +59,24 @@ def encode_commits(commits: DataFrame) -> DataFrame:
     )
 
 
+def reachable_history(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """The history without rows that are too old for every request (account, cutoff).
+
+    The earliest cutoff reaches the scan as a pushed filter.  Of a history stored by
+    login (see ``sources.layout``) only the buckets of requested accounts are read, each
+    back to its own earliest cutoff.  Reads the requests once to find these.
+    """
+    asked = requests.where(F.col("account").isNotNull() & F.col("cutoff").isNotNull())
+    # One row for each bucket at most.
+    reach = dict(asked.groupBy(layout.login_bucket(F.col("account"))).agg(F.min("cutoff")).collect())
+    history = history.where(F.col("author_login").isNotNull())
+    if not reach:
+        return history.limit(0)
+    if layout.BUCKET in history.columns:
+        history = layout.within_reach(history, reach)
+    return history.where(F.col("author_date") > local_time_literal(min(reach.values())))
+
+
 def recent_commits(
     lines: DataFrame,
     history: DataFrame,
@@ -82,16 +101,7 @@ def recent_commits(
     """
     requests = account_cutoffs(lines, as_of, [found_at] if found_at else []).where(F.col("account").isNotNull())
     requests = requests.withColumn("login", F.lower("account"))
-    # The earliest cutoff, as a literal, reaches the history scan as a pushed
-    # filter (row groups and date partitions older than every request are
-    # skipped).  Computing it reads only the small request side.
-    earliest = requests.agg(F.min("cutoff")).first()[0]
-    hist = history.where(F.col("author_login").isNotNull())
-    if earliest is None:
-        hist = hist.limit(0)
-    else:
-        hist = hist.where(F.col("author_date") > local_time_literal(earliest))
-    hist = hist.withColumn("login", F.lower("author_login"))
+    hist = reachable_history(requests, history).withColumn("login", F.lower("author_login"))
     joined = requests.drop("interval").join(hist, "login").where(F.col("author_date") > F.col("cutoff"))
     if found_at:
         joined = joined.where(F.col("commit_date") <= F.col(found_at))
@@ -158,7 +168,8 @@ def request_outcomes(lines: DataFrame, history: DataFrame, as_of=DEFAULT_AS_OF)
     )
     asked = requests.where(F.col("login").isNotNull()).select("login", "hours").distinct()
     found = (
-        history.select(F.lower("author_login").alias("login"), _whole_hours(F.col("author_date"), as_of).alias("hours"))
+        reachable_history(requests.where("status = 'ok'"), history)
+        .select(F.lower("author_login").alias("login"), _whole_hours(F.col("author_date"), as_of).alias("hours"))
         .join(asked.select("login").distinct(), "login", "left_semi")
         .groupBy("login", "hours").agg(F.count("*").alias("n"))
     )

@@ -26,7 +26,7 @@ from commitscope.plans import history as H
 from commitscope.plans import jobs as J
 from commitscope.plans import report as RP
 from commitscope.session import new_work_dir
-from commitscope.sources import sinks, tables
+from commitscope.sources import layout, sinks, tables
 
 # ------------------------------------------------------------ the commit log
 
@@ -293,6 +293,13 @@ def recent_commits(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, zone:
     )
 
 
+def stored_history_commits(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Store the history by login and month, then answer each request from its part of it; rows as ``recent_commits``."""
+    root = new_work_dir(spark, "history")
+    layout.add_history(tables.commit_history(spark, folder), root)
+    return I.recent_commits(tables.request_lines(spark, folder), layout.open_history(spark, root), as_of, zone)
+
+
 def commit_log_sink(spark: SparkSession, folder: str, n_batches: int = 3) -> DataFrame:
     """Append the encoded history to a commit-log folder in batches, retrying
     one batch; returns the stored records (seq, key, value)."""

@@ -15,7 +15,7 @@ metrics_file_sink running_total_commits running_total_committers running_languag
 upsert_metric_table merge_into_commit_table accounts_log_source decode_accounts drop_malformed_accounts account_cutoffs invalid_intervals
 account_rejects request_outcomes normalize_commits localize_commit_times encode_commits recent_commits commit_log_sink
 ingest_recent_commits account_activity_report account_profiles committer_retention repository_bus_factor weekly_language_trends
-reconcile_commit_log repair_commit_log daily_log_health fork_families
+reconcile_commit_log repair_commit_log daily_log_health fork_families stored_history_commits
 """.split()
 
 
