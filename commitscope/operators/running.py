@@ -74,13 +74,18 @@ class Buckets:
 def seq_buckets(
     log: DataFrame, max_buckets: int = MAX_BUCKETS, min_width: int = MIN_WIDTH, max_width: int = MAX_WIDTH
 ) -> Buckets:
-    """Buckets over the ``seq`` range of ``log`` (evaluated as scalar subqueries).
+    """Buckets over the ``seq`` range of ``log`` (evaluated as scalar subqueries)."""
+    return buckets_between(log.select(F.min("seq")).scalar(), log.select(F.max("seq")).scalar(), max_buckets, min_width, max_width)
+
+
+def buckets_between(
+    lo: Column, hi: Column, max_buckets: int = MAX_BUCKETS, min_width: int = MIN_WIDTH, max_width: int = MAX_WIDTH
+) -> Buckets:
+    """Buckets over the range from ``lo`` to ``hi`` (null: there are no rows).
 
     The width aims at ``max_buckets`` buckets, but stays between
     ``min_width`` and ``max_width`` seq units.
     """
-    lo = log.select(F.min("seq")).scalar()
-    hi = log.select(F.max("seq")).scalar()
     aimed = F.ceil((hi - lo + F.lit(1)) / F.lit(max_buckets))
     width = F.least(F.greatest(aimed, F.lit(min_width)), F.lit(max(max_width, min_width))).cast("long")
     return Buckets(F.coalesce(lo, F.lit(0)), width)

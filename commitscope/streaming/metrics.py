@@ -132,6 +132,10 @@ class MetricOutput:
     def updates(self) -> str:
         return f"{self.root}/updates"
 
+    @property
+    def touched(self) -> str:
+        return f"{self.root}/touched"
+
 
 def batch_time() -> Column:
     """The time that all rows of a micro-batch share."""
@@ -246,11 +250,9 @@ def _update_handler(spark: SparkSession, metric: Metric, out: MetricOutput, k: i
     """
 
     def handle(touched: DataFrame, batch_id: int) -> None:
-        fresh = touched.where("fresh")
-        rows = fresh.where(F.col("f.grp").isNotNull()).select(F.col("f.seq").alias("seq"), F.col("f.grp").alias("grp"))
-        rows = rows.persist()
+        rows = touched.where("fresh and f.grp is not null").select(F.col("f.seq").alias("seq"), F.col("f.grp").alias("grp"))
         before, _ = _merge_counts(spark, rows.select("grp", F.lit(1).alias("d")), out, batch_id)
-        buckets = R.seq_buckets(rows)
+        buckets = R.buckets_between(*(F.lit(bound).cast("long") for bound in rows.agg(F.min("seq"), F.max("seq")).first()))
         ranked = R.running_count(rows, ["grp"], buckets, "r").join(
             before.select("grp", F.col("n").alias("prev")), "grp", "left"
         ).select("seq", "grp", (F.coalesce(F.col("prev"), F.lit(0)) + F.col("r")).alias("n"))
@@ -267,24 +269,27 @@ def _update_handler(spark: SparkSession, metric: Metric, out: MetricOutput, k: i
         updates = state.write_version(updates, out.updates, batch_id)
         state.write_version(updates.select("metric", "key", "value"), out.log, batch_id)
         batches.write_batch(updates.select("value"), f"{out.metrics_file}/{metric.name}", batch_id, fmt="text")
-        rows.unpersist()
 
     return handle
 
 
-def _in_order(handler):
-    """The handler for batches whose marks rise; it fails at the first that doesn't, before anything is counted."""
+def _in_order(spark: SparkSession, handler, out: MetricOutput):
+    """The handler for batches whose marks rise; it fails at the first that doesn't, before anything is counted.
+
+    A stateful stream plans with a fixed number of partitions, however few rows there
+    are.  So what a batch touched is stored once, and all that follows reads it with
+    the caller's session, which fits its tasks to the rows.
+    """
     last = None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         nonlocal last
-        touched = batch.persist()
+        touched = spark.read.schema(batch.schema).parquet(batches.write_batch(batch, out.touched, batch_id))
         now = touched.agg(F.max("now")).first()[0]
         if last and now and now <= last:
             raise RuntimeError(f"the clock went back from {last.time} to {now.time}; start the query again to go on")
         last = now or last
         handler(touched, batch_id)
-        touched.unpersist()
 
     return handle
 
@@ -298,11 +303,13 @@ def start_metric(
     By default each micro-batch publishes the changed lines; with
     ``per_record`` it publishes every per-record update instead.
     """
-    handler = _in_order((_update_handler if per_record else _handler)(spark, metric, out, k))
+    handler = _in_order(spark, (_update_handler if per_record else _handler)(spark, metric, out, k), out)
+    # Every batch writes its counts, so the next start has a higher number.
+    touched = first_seen(stream, metric, start=batches.next_batch_id(spark, out.counts))
+    if per_record:
+        touched = touched.select(F.when(F.col("fresh"), F.struct("f.seq", "f.grp")).alias("f"), "now", "fresh")
     writer = (
-        # Every batch writes its counts, so the next start has a higher number.
-        first_seen(stream, metric, start=batches.next_batch_id(spark, out.counts))
-        .writeStream.outputMode("update")
+        touched.writeStream.outputMode("update")
         .option("checkpointLocation", out.checkpoint)
         .queryName(f"{metric.name}-{out.root.rsplit('/', 1)[-1]}")
         .foreachBatch(handler)

@@ -82,6 +82,23 @@ def test_per_record_updates_stream_equals_batch_history(spark):
     assert got == want
 
 
+def test_only_the_state_has_a_fixed_number_of_partitions(spark):
+    """All jobs after the stateful step fit their tasks to the few rows of the batch."""
+    root = tempfile.mkdtemp(prefix="stream-tasks-")
+    write_files(spark, f"{root}/source", FILES[:1])
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "19")
+    try:
+        metric = SM.commits_per_author_metric(leaderboard=True)
+        query = SM.start_metric(spark, stream(spark, f"{root}/source"), metric, SM.MetricOutput(f"{root}/top"), per_record=True)
+        run([query])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {i for job in tracker.getJobIdsForGroup(str(query.runId)) for i in tracker.getJobInfo(job).stageIds}
+    assert [found.numTasks for i in stages if (found := tracker.getStageInfo(i))].count(19) == 1
+
+
 def test_dedup_stream_is_append_only_first_wins(spark):
     root = tempfile.mkdtemp(prefix="stream-dedup-")
     source = f"{root}/source"
