@@ -118,7 +118,8 @@ def read_batches(spark: SparkSession, root: str, schema, fmt: str = "parquet", w
             df = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         parts.append(df)
     if not parts:
-        empty = spark.createDataFrame([], schema)
+        # Known to be empty without a task, unlike a frame made from an empty list.
+        empty = spark.range(0).select(F.from_json(F.lit(None).cast("string"), schema).alias("row")).select("row.*")
         return empty.withColumn("batch_id", F.lit(None).cast("long")) if with_batch_id else empty
     out = parts[0]
     for p in parts[1:]:
