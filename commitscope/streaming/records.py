@@ -13,12 +13,12 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from commitscope import schemas
 from commitscope.functions.intervals import DEFAULT_AS_OF
@@ -45,47 +45,51 @@ def _start(df: DataFrame, checkpoint: str, handler, name: str, output_mode: str
     return writer.start()
 
 
-def _first_by_key(batches):
-    """The lowest-seq record of each key in each chunk of a task's records."""
-    for chunk in batches:
-        yield chunk.loc[chunk.groupby("key")["seq"].idxmin()]
+def _firsts(records: pa.Table) -> pa.Table:
+    """The lowest-seq record of each key."""
+    order = pc.sort_indices(records, sort_keys=[("seq", "ascending")])
+    ranked = pa.table({"key": records["key"].take(order), "rank": pa.array(range(len(order)), pa.int64())})
+    return records.take(order.take(ranked.group_by("key").aggregate([("rank", "min")])["rank_min"]))
 
 
-def _first_record_of_new_key(key, batches, group_state):
-    """Per key and micro-batch: the lowest-seq record, if the key is new.  Holds one record at a time."""
-    if group_state.exists:
-        return
-    first = None
-    for chunk in batches:
-        row = chunk.loc[chunk["seq"].idxmin()]
-        if first is None or row["seq"] < first[0]:
-            first = int(row["seq"]), key[0], row["value"]
-    group_state.update((True,))
-    yield pd.DataFrame([first], columns=["seq", "key", "value"])
+def _first_in_chunk(chunks):
+    """The first record of each key in each chunk of a task's records."""
+    for chunk in chunks:
+        yield from _firsts(pa.Table.from_batches([chunk])).to_batches()
+
+
+def _first_in_task(chunks):
+    """The first record of each key among all of a task's records.  Holds about two records a key."""
+    held, rows, limit = [], 0, 1 << 16
+    for chunk in chunks:
+        held.append(chunk)
+        rows += chunk.num_rows
+        if rows >= limit:
+            held = _firsts(pa.Table.from_batches(held)).to_batches()
+            rows = sum(part.num_rows for part in held)
+            limit = max(limit, 2 * rows)
+    if held:
+        yield from _firsts(pa.Table.from_batches(held)).to_batches(max_chunksize=1 << 14)
 
 
 def start_dedup_by_key(spark: SparkSession, stream: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
     """Pass the first record of each key through, forever (append-only output).
 
-    The state store keeps one flag per key, nothing else, so state grows
+    The state store keeps the keys, nothing else, so state grows
     with the number of keys, not with the records.  In the micro-batch where
     a key first appears its lowest-seq record is emitted; later records of
-    the key are dropped.  Output goes through Spark's file sink to
-    ``root/out``, which commits each batch exactly once.
+    the key are dropped.  Each micro-batch is first cut down to one record a key,
+    so that it doesn't matter in which order the state store meets them.  Output
+    goes through Spark's file sink to ``root/out``, which commits each batch exactly once.
     """
     firsts = (
         stream.where(F.col("key").isNotNull() & F.col("value").isNotNull())
         .select("seq", "key", "value")
         # A key with much of a batch leaves each task as few rows.
-        .mapInPandas(_first_by_key, schemas.ENVELOPE)
-        .groupBy("key")
-        .applyInPandasWithState(
-            _first_record_of_new_key,
-            "seq long, key string, value string",
-            "seen boolean",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
+        .mapInArrow(_first_in_chunk, schemas.ENVELOPE)
+        .repartition("key")
+        .mapInArrow(_first_in_task, schemas.ENVELOPE)
+        .dropDuplicates(["key"])
     )
     writer = (
         firsts.writeStream.format("parquet").outputMode("append")

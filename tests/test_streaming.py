@@ -111,6 +111,19 @@ def test_dedup_stream_is_append_only_first_wins(spark):
     assert [s for s, k, _ in got if k == "k1"] == [1]
 
 
+def test_dedup_stream_runs_no_python_for_each_key(spark):
+    """Spark's own state tells new keys; the first record wins, however many tasks and chunks a key is spread over."""
+    root = tempfile.mkdtemp(prefix="stream-dedup-")
+    # Made-up records: later ones come first, and one key has half of them.
+    records = spark.range(200_000, 0, -1, 4).select(
+        F.col("id").alias("seq"), F.when(F.col("id") % 2 == 0, "hot").otherwise((F.col("id") % 1009).cast("string")).alias("key"), F.col("id").cast("string").alias("value"))
+    records.write.parquet(f"{root}/source")
+    query = SR.start_dedup_by_key(spark, spark.readStream.schema(schemas.ENVELOPE).parquet(f"{root}/source"), f"{root}/dedup")
+    run([query])
+    assert {o.operatorName for p in query.recentProgress for o in p.stateOperators} == {"dedupe"}
+    assert sorted(map(tuple, SR.dedup_output(spark, f"{root}/dedup").collect())) == sorted(map(tuple, M.dedup_by_key(records).collect()))
+
+
 def test_replayed_batch_leaves_one_copy(spark):
     root = tempfile.mkdtemp(prefix="stream-replay-")
     out = SM.MetricOutput(root)
