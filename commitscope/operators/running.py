@@ -19,14 +19,17 @@ distinct ``seq`` values, so a hot group (a language or an author with a third
 of all commits) is spread over many tasks.  Bucket bounds come from the
 ``seq`` range of the raw log as scalar subqueries, so nothing is collected.
 
-The leaderboard is replayed per bucket in parallel (``applyInPandas``): each
+The leaderboard is replayed per bucket in parallel: each
 bucket starts from the top k as of its first record.  Counts only grow, so an
 author who is not in the top k at the end of the last bucket in which it was
 active can never re-enter without a new record; the top k as of a bucket's
 start is therefore the top k over the per-bucket top-k summaries of all
 earlier buckets.  Those summaries hold at most k rows per bucket and are
-walked in two levels (``bucket_seeds``), so no step gathers more than a
-few thousand rows in one place, whatever the log size.
+walked in two levels (``bucket_standings``), so no step gathers more than a
+few thousand rows in one place, whatever the log size.  Only events that reach
+the last place as of their bucket's start can change the line; the replay
+(``applyInPandas``) sees those alone, and every other event repeats the line
+before it.
 """
 
 from __future__ import annotations
@@ -223,51 +226,20 @@ def _top(state: dict, k: int) -> list:
     return sorted(state.items(), key=lambda kv: _rank_key(kv[0], kv[1]))[:k]
 
 
-def _seed_buckets(k: int):
-    def seed(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Top k as of each bucket's start, from per-bucket top-k summaries."""
-        out_b, out_a, out_n = [], [], []
-        state: dict = {}
-        for b, part in pdf.sort_values("_b").groupby("_b", sort=True):
-            for author, n in _top(state, k):
-                out_b.append(b), out_a.append(author), out_n.append(n)
-            for author, n in zip(part["author"], part["n"]):
-                if n > state.get(author, 0):
-                    state[author] = int(n)
-            state = dict(_top(state, k))
-        return pd.DataFrame(
-            {
-                "_b": pd.Series(out_b, dtype="int64"),
-                "author": pd.Series(out_a, dtype="object"),
-                "n": pd.Series(out_n, dtype="int64"),
-            }
-        )
-
-    return seed
-
-
 def _replay_bucket(k: int):
     label = L.TOP_COMMITTERS_LABEL + ": "
 
-    def line(top) -> str:
-        return label + ", ".join(f"{a} ({c})" for a, c in top)
-
     def replay(pdf: pd.DataFrame) -> pd.DataFrame:
         seeds = pdf[pdf["_seed"]]
         state = {a: int(n) for a, n in zip(seeds["author"], seeds["n"])}
         events = pdf[~pdf["_seed"]].sort_values("seq", ignore_index=True)
-        # The k-th place only rises, so an event below it changes nothing.
-        least = min(state.values()) if len(state) == k else 0
-        lines_out = pd.Series(None, index=events.index, dtype="object")
-        changes = events[events["n"] >= least]
         found = []
-        for author, n in zip(changes["author"], changes["n"]):
+        for author, n in zip(events["author"], events["n"]):
             state[author] = int(n)
             top = _top(state, k)
             state = dict(top)
-            found.append(line(top))
-        lines_out[changes.index] = found
-        return pd.DataFrame({"seq": events["seq"].astype("int64"), "line": lines_out.ffill().fillna(line(_top(dict(zip(seeds["author"], seeds["n"])), k)))})
+            found.append(label + ", ".join(f"{a} ({c})" for a, c in top))
+        return pd.DataFrame({"_b": events["_b"], "seq": events["seq"], "line": pd.Series(found, dtype="object")})
 
     return replay
 
@@ -278,8 +250,33 @@ def _top_k_per(df: DataFrame, part: str, k: int) -> DataFrame:
     return best.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k).drop("_r")
 
 
-def bucket_seeds(summaries: DataFrame, k: int = 5, seed_group: int = SEED_GROUP) -> DataFrame:
-    """The standing (top k) as of each bucket's start, as (_b, author, n).
+# A standing: its authors from the first place down; ``behind`` is minus the count, so that
+# the natural order of the entries is that of the places.
+STANDING = "array<struct<behind: bigint, author: string>>"
+
+
+def _standing() -> Column:
+    return F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("behind"), "author"))).cast(STANDING)
+
+
+def _walked(parts: Column, first: Column, k: int) -> Column:
+    """The standing before each of ``parts``, an array of (_b, top) in order of ``_b``, from the standing ``first``."""
+
+    def step(done: Column, part: Column) -> Column:
+        # Counts only grow: an author's newer entry replaces the older one.
+        newer = F.transform(part["top"], lambda entry: entry["author"])
+        kept = F.filter(done["now"], lambda entry: ~F.array_contains(newer, entry["author"]))
+        return F.struct(
+            F.slice(F.array_sort(F.concat(kept, part["top"])), 1, k).alias("now"),
+            F.concat(done["found"], F.array(F.struct(part["_b"].alias("_b"), done["now"].alias("standing")))).alias("found"),
+        )
+
+    none = F.array().cast(f"array<struct<_b: bigint, standing: {STANDING}>>")
+    return F.aggregate(parts, F.struct(first.alias("now"), none.alias("found")), step, lambda done: done["found"])
+
+
+def bucket_standings(summaries: DataFrame, k: int = 5, seed_group: int = SEED_GROUP) -> DataFrame:
+    """The top k as of each bucket's start, as (_b, standing).
 
     ``summaries`` holds each bucket's top k at its end.  Buckets are grouped
     into super-buckets of ``seed_group``; one small group walks the
@@ -289,16 +286,13 @@ def bucket_seeds(summaries: DataFrame, k: int = 5, seed_group: int = SEED_GROUP)
     k * (seed_group + 1) rows, or k rows per super-bucket.
     """
     with_g = summaries.withColumn("_g", F.floor(F.col("_b") / F.lit(seed_group)).cast("long"))
-    supers = _top_k_per(with_g, "_g", k).select(F.col("_g").alias("_b"), "author", "n")
-    super_seeds = supers.groupBy(F.lit(0).alias("_one")).applyInPandas(
-        lambda pdf: _seed_buckets(k)(pdf.drop(columns=["_one"], errors="ignore")), "_b long, author string, n long"
-    )
-    tagged = with_g.select("_g", "_b", "author", "n").unionByName(
-        super_seeds.select(F.col("_b").alias("_g"), F.lit(-1).cast("long").alias("_b"), "author", "n")
-    )
-    return tagged.groupBy("_g").applyInPandas(
-        lambda pdf: _seed_buckets(k)(pdf.drop(columns=["_g"], errors="ignore")), "_b long, author string, n long"
+    parts = F.array_sort(F.collect_list(F.struct("_b", "top"))).alias("parts")
+    supers = _top_k_per(with_g, "_g", k).groupBy(F.col("_g").alias("_b")).agg(_standing().alias("top"))
+    starts = supers.agg(parts).select(F.inline(_walked(F.col("parts"), F.array().cast(STANDING), k))).select(
+        F.col("_b").alias("_g"), F.col("standing").alias("first")
     )
+    buckets = with_g.groupBy("_g", "_b").agg(_standing().alias("top")).groupBy("_g").agg(parts)
+    return buckets.join(starts, "_g").select(F.inline(_walked(F.col("parts"), F.col("first"), k)))
 
 
 def leaderboard_lines(
@@ -315,12 +309,27 @@ def leaderboard_lines(
     if initial is not None:
         # Bucket ids start at 0, so the earlier standing sorts first.
         summaries = summaries.unionByName(initial.select(F.lit(-1).cast("long").alias("_b"), "author", "n"))
-    seeds = bucket_seeds(summaries, k, seed_group)
+    standings = bucket_standings(summaries, k, seed_group)
+    # The last place only rises, so an event below it changes nothing.
+    least = F.when(F.size("standing") == k, -F.element_at("standing", -1)["behind"]).otherwise(0)
+    contenders = events.join(standings.select("_b", least.alias("least")), "_b").where("n >= least")
     # Seeds have a number for seq too: a null would turn the column, and large positions, into floats.
-    tagged = events.select("_b", "seq", "author", "n", F.lit(False).alias("_seed")).unionByName(
-        seeds.select("_b", F.lit(0).cast("long").alias("seq"), "author", "n", F.lit(True).alias("_seed"))
+    seeds = standings.select("_b", F.inline("standing")).select(
+        "_b", F.lit(0).cast("long").alias("seq"), "author", (-F.col("behind")).alias("n"), F.lit(True).alias("_seed")
+    )
+    tagged = contenders.select("_b", "seq", "author", "n", F.lit(False).alias("_seed")).unionByName(seeds)
+    changes = tagged.groupBy("_b").applyInPandas(_replay_bucket(k), "_b long, seq long, line string")
+
+    entries = F.transform("standing", lambda entry: F.concat(entry["author"], F.lit(" ("), -entry["behind"], F.lit(")")))
+    first = F.concat(F.lit(L.TOP_COMMITTERS_LABEL + ": "), F.concat_ws(", ", entries))
+    # In each bucket: the line at its start, then at each place the line that an event made before the event itself.
+    steps = (
+        standings.select("_b", F.lit(0).alias("_step"), F.lit(None).cast("long").alias("seq"), first.alias("line"))
+        .unionByName(changes.withColumn("_step", F.lit(1)))
+        .unionByName(events.select("_b", F.lit(2).alias("_step"), "seq", F.lit(None).cast("string").alias("line")))
     )
-    return tagged.groupBy("_b").applyInPandas(_replay_bucket(k), "seq long, line string")
+    so_far = Window.partitionBy("_b").orderBy(F.asc_nulls_first("seq"), "_step").rowsBetween(Window.unboundedPreceding, 0)
+    return steps.withColumn("line", F.last("line", ignorenulls=True).over(so_far)).where("_step = 2").select("seq", "line")
 
 
 def running_top_committers(

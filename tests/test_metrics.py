@@ -226,3 +226,27 @@ def test_hot_key_and_hot_author(spark):
     assert leaders == want
     commits = sorted((r.seq, r.total_commits) for r in runs["commits"].collect())
     assert [n for _, n in commits] == list(range(1, len(commits) + 1))
+
+
+def test_only_events_that_reach_the_last_place_are_replayed(spark, monkeypatch):
+    """A new author's first commit can't change a full leaderboard, so Python never sees it."""
+    replay_bucket = R._replay_bucket
+
+    def checked(k):
+        replay = replay_bucket(k)
+
+        def checked_replay(pdf):
+            places = pdf[pdf["_seed"]]["n"]
+            events = pdf[~pdf["_seed"]]["n"]
+            assert len(places) < k or (events >= places.min()).all()
+            return replay(pdf)
+
+        return checked_replay
+
+    monkeypatch.setattr(R, "_replay_bucket", checked)
+    events = [(i, f"a{i % 2}", i // 2 + 1) for i in range(8)] + [(i, f"new{i}", 1) for i in range(8, 16)] + [(16, "a1", 5)]
+    rows = spark.createDataFrame(events, "seq long, author string, n long")
+    buckets = R.buckets_between(F.lit(0), F.lit(16), min_width=8, max_width=8)
+    lines = [row.line.removeprefix("top5_committers: ") for row in R.leaderboard_lines(rows, buckets, k=2).orderBy("seq").collect()]
+    assert lines[:3] == ["a0 (1)", "a0 (1), a1 (1)", "a0 (2), a1 (1)"]
+    assert lines[7:] == ["a0 (4), a1 (4)"] * 9 + ["a1 (5), a0 (4)"]
