@@ -48,7 +48,8 @@ def next_position(spark: SparkSession, log_dir: str, batch_id: int) -> int:
 def store_position(spark: SparkSession, stored: DataFrame, log_dir: str, batch_id: int, base: int) -> None:
     """Keep the position after a batch, whose first one is ``base``, for the next batch."""
     top = stored.agg(F.max("seq")).first()[0]
-    batches.write_batch(spark.createDataFrame([(base if top is None else top + 1,)], POSITION).coalesce(1), f"{log_dir}_positions", batch_id)
+    following = spark.range(1).coalesce(1).select(F.lit(base if top is None else top + 1).cast("long").alias("next"))
+    batches.write_batch(following, f"{log_dir}_positions", batch_id)
 
 
 def append_log(spark: SparkSession, rows: DataFrame, log_dir: str, batch_id: int, order, columns) -> DataFrame:

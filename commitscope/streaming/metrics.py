@@ -17,11 +17,16 @@ looks only at earlier batch ids, so a micro-batch that runs again after a
 failure rewrites the same files: together with the checkpoint this gives
 exactly-once results across stops and restarts.  Queries advance
 independently, one checkpoint each.
+
+Every update of the metrics, one per record, comes from ``start_updates``: one query
+for any number of metrics, so that they share one reading of the log, one state and
+the jobs of each micro-batch.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,12 +37,13 @@ from commitscope.operators import running as R
 from commitscope.operators.records import decoded_field, with_decoded
 from commitscope.operators.metrics import top_committers
 from commitscope.plans.report import leaderboard_from_ranked
-from commitscope.sources import batches
+from commitscope.sources import batches, sinks
 from commitscope.streaming import state
 
 COUNTS_SCHEMA = "grp string, n long"
 MOVED_SCHEMA = "id string, grp string"
 LINES_SCHEMA = "metric string, key string, value string"
+UPDATES_SCHEMA = f"seq long, {LINES_SCHEMA}"
 PER_AUTHOR_LOG = "github-metrics-commits-per-author"
 
 
@@ -128,10 +134,6 @@ class MetricOutput:
     def metrics_file(self) -> str:
         return self.metrics_dir or f"{self.root}/metrics"
 
-    @property
-    def updates(self) -> str:
-        return f"{self.root}/updates"
-
     @property
     def touched(self) -> str:
         return f"{self.root}/touched"
@@ -184,12 +186,14 @@ def _moves(spark: SparkSession, touched: DataFrame, out: MetricOutput, batch_id:
     return moved.select(F.inline(F.array(F.struct("grp", F.lit(1).alias("d")), F.struct(F.col("last").alias("grp"), F.lit(-1).alias("d")))))
 
 
-def _merge_counts(spark: SparkSession, deltas: DataFrame, out: MetricOutput, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Adds ``deltas`` (grp, d) to the counts; returns those before the batch and the changed ones."""
-    before = batches.read_table(spark, out.counts, batch_id, COUNTS_SCHEMA, ["grp"])
-    delta = deltas.where(F.col("grp").isNotNull()).groupBy("grp").agg(F.sum("d").alias("d")).where("d != 0")
-    changed = delta.join(before, "grp", "left").select("grp", (F.coalesce("n", F.lit(0)) + F.col("d")).alias("n"))
-    batches.write_changes(changed, out.counts, batch_id, ["grp"])
+def _merge_counts(
+    spark: SparkSession, deltas: DataFrame, out: MetricOutput, batch_id: int, schema: str = COUNTS_SCHEMA, keys: tuple[str, ...] = ("grp",)
+) -> tuple[DataFrame, DataFrame]:
+    """Adds ``deltas`` (``keys``, d) to the counts; returns those before the batch and the changed ones."""
+    before = batches.read_table(spark, out.counts, batch_id, schema, keys)
+    delta = deltas.where(F.col("grp").isNotNull()).groupBy(*keys).agg(F.sum("d").alias("d")).where("d != 0")
+    changed = delta.join(before, list(keys), "left").select(*keys, (F.coalesce("n", F.lit(0)) + F.col("d")).alias("n"))
+    batches.write_changes(changed, out.counts, batch_id, keys)
     return before, changed
 
 
@@ -239,8 +243,28 @@ def _handler(spark: SparkSession, metric: Metric, out: MetricOutput, k: int):
     return handle
 
 
-def _update_handler(spark: SparkSession, metric: Metric, out: MetricOutput, k: int):
-    """Handler that emits every per-record update, as the record-driven metric
+def _first_arrivals(stream: DataFrame, metrics: list[Metric], start: int) -> DataFrame:
+    """The stateful part of ``start_updates``: (name, seq, grp) of the first record of every
+    identity that this micro-batch touches, null unless this batch brought the identity, and
+    the batch's mark ``now``.  ``start`` must rise with every start of the query.
+    """
+    mark = F.struct(F.lit(start).alias("start"), batch_time().alias("time"))
+    identities = F.array(*(
+        F.struct(F.lit(m.name).alias("name"), F.when(m.where, m.identity).alias("id"), (F.lit("") if m.group is None else m.group).alias("grp"))
+        for m in metrics
+    ))
+    src = with_decoded(stream) if any(m.needs_decoding for m in metrics) else stream
+    return (
+        src.select("seq", F.explode(identities).alias("i"), mark.alias("at"))
+        .where("i.id is not null")
+        .groupBy("i.name", "i.id")
+        .agg(F.min(F.struct("at", "seq", "i.grp")).alias("arrived"), F.max("at").alias("now"))
+        .select("name", F.when(F.col("arrived.at") == F.col("now"), F.struct("arrived.seq", "arrived.grp")).alias("f"), "now")
+    )
+
+
+def _update_handler(spark: SparkSession, metrics: list[Metric], out: MetricOutput, k: int):
+    """Handler that emits every per-record update, as the record-driven metrics
     would, however many records share the micro-batch.
 
     The batch's newly seen identities are ranked by seq inside the batch (the
@@ -249,30 +273,42 @@ def _update_handler(spark: SparkSession, metric: Metric, out: MetricOutput, k: i
     were sent stay: a record that arrives after a later one of its key is ignored.
     """
 
+    def of_metric(value) -> Column:
+        return F.coalesce(*(F.when(F.col("name") == m.name, value(m)) for m in metrics))
+
     def handle(touched: DataFrame, batch_id: int) -> None:
-        rows = touched.where("fresh and f.grp is not null").select(F.col("f.seq").alias("seq"), F.col("f.grp").alias("grp"))
-        before, _ = _merge_counts(spark, rows.select("grp", F.lit(1).alias("d")), out, batch_id)
+        rows = touched.where("f.grp is not null").select("name", "f.seq", "f.grp")
+        keys = ("name", "grp")
+        before, _ = _merge_counts(spark, rows.select(*keys, F.lit(1).alias("d")), out, batch_id, f"name string, {COUNTS_SCHEMA}", keys)
         buckets = R.buckets_between(*(F.lit(bound).cast("long") for bound in rows.agg(F.min("seq"), F.max("seq")).first()))
-        ranked = R.running_count(rows, ["grp"], buckets, "r").join(
-            before.select("grp", F.col("n").alias("prev")), "grp", "left"
-        ).select("seq", "grp", (F.coalesce(F.col("prev"), F.lit(0)) + F.col("r")).alias("n"))
-        if metric.leaderboard:
-            lines = R.leaderboard_lines(
-                ranked.select("seq", F.col("grp").alias("author"), "n"), buckets, k,
-                _ranked(before, k).select("author", F.col("commits").alias("n")),
-            )
-            updates = lines.select("seq", F.lit(metric.log).alias("metric"), F.lit(L.TOP_COMMITTERS_KEY).alias("key"),
-                                   F.col("line").alias("value"))
-        else:
-            updates = ranked.select("seq", F.lit(metric.log).alias("metric"), metric.line_key().alias("key"),
-                                    metric.line_value().alias("value"))
-        updates = state.write_version(updates, out.updates, batch_id)
-        state.write_version(updates.select("metric", "key", "value"), out.log, batch_id)
-        batches.write_batch(updates.select("value"), f"{out.metrics_file}/{metric.name}", batch_id, fmt="text")
+        ranked = R.running_count(rows, list(keys), buckets, "r").join(
+            before.withColumnRenamed("n", "prev"), list(keys), "left"
+        ).select("seq", *keys, (F.coalesce(F.col("prev"), F.lit(0)) + F.col("r")).alias("n"))
+        # Stored, as every metric's lines and each step of the leaderboard read it.
+        ranked = state.write_version(ranked, f"{out.root}/ranked", batch_id)
+        boards = [m for m in metrics if m.leaderboard]
+        updates = [
+            R.leaderboard_lines(
+                ranked.where(F.col("name") == m.name).select("seq", F.col("grp").alias("author"), "n"), buckets, k,
+                _ranked(before.where(F.col("name") == m.name), k).select("author", F.col("commits").alias("n")),
+            ).select("seq", F.lit(m.log).alias("metric"), F.lit(L.TOP_COMMITTERS_KEY).alias("key"), F.col("line").alias("value"))
+            for m in boards
+        ]
+        if len(boards) < len(metrics):
+            counted = ranked.where(~F.col("name").isin([m.name for m in boards]))
+            updates.append(counted.select("seq", of_metric(lambda m: F.lit(m.log)).alias("metric"), of_metric(Metric.line_key).alias("key"),
+                                          of_metric(Metric.line_value).alias("value")))
+        stored = batches.write_batch(reduce(DataFrame.unionByName, updates), out.log, batch_id, partition_by=["metric"])
+        values = spark.read.schema(UPDATES_SCHEMA).parquet(stored)
+        sinks.write_metrics_file(values, f"{out.metrics_file}/{_names(metrics)}", batch_id)
 
     return handle
 
 
+def _names(metrics: list[Metric]) -> str:
+    return "-".join(m.name for m in metrics)
+
+
 def _in_order(spark: SparkSession, handler, out: MetricOutput):
     """The handler for batches whose marks rise; it fails at the first that doesn't, before anything is counted.
 
@@ -294,6 +330,18 @@ def _in_order(spark: SparkSession, handler, out: MetricOutput):
     return handle
 
 
+def _start(touched: DataFrame, handler, name: str, out: MetricOutput, available_now: bool) -> StreamingQuery:
+    writer = (
+        touched.writeStream.outputMode("update")
+        .option("checkpointLocation", out.checkpoint)
+        .queryName(f"{name}-{out.root.rsplit('/', 1)[-1]}")
+        .foreachBatch(handler)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def start_metric(
     spark: SparkSession, stream: DataFrame, metric: Metric, out: MetricOutput, k: int = 5,
     available_now: bool = True, per_record: bool = False,
@@ -303,20 +351,21 @@ def start_metric(
     By default each micro-batch publishes the changed lines; with
     ``per_record`` it publishes every per-record update instead.
     """
-    handler = _in_order(spark, (_update_handler if per_record else _handler)(spark, metric, out, k), out)
+    if per_record:
+        return start_updates(spark, stream, [metric], out, k, available_now)
     # Every batch writes its counts, so the next start has a higher number.
     touched = first_seen(stream, metric, start=batches.next_batch_id(spark, out.counts))
-    if per_record:
-        touched = touched.select(F.when(F.col("fresh"), F.struct("f.seq", "f.grp")).alias("f"), "now", "fresh")
-    writer = (
-        touched.writeStream.outputMode("update")
-        .option("checkpointLocation", out.checkpoint)
-        .queryName(f"{metric.name}-{out.root.rsplit('/', 1)[-1]}")
-        .foreachBatch(handler)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(touched, _in_order(spark, _handler(spark, metric, out, k), out), metric.name, out, available_now)
+
+
+def start_updates(
+    spark: SparkSession, stream: DataFrame, metrics: list[Metric], out: MetricOutput, k: int = 5, available_now: bool = True,
+) -> StreamingQuery:
+    """Start one query that publishes every per-record update of several metrics over a
+    stream of (seq, key, value) records, each to its metric's own log (see ``per_record_updates``).
+    """
+    touched = _first_arrivals(stream, metrics, start=batches.next_batch_id(spark, out.counts))
+    return _start(touched, _in_order(spark, _update_handler(spark, metrics, out, k), out), _names(metrics), out, available_now)
 
 
 def current_counts(spark: SparkSession, out: MetricOutput) -> DataFrame:
@@ -348,5 +397,5 @@ def latest_lines(spark: SparkSession, out: MetricOutput) -> DataFrame:
 
 
 def per_record_updates(spark: SparkSession, out: MetricOutput) -> DataFrame:
-    """Every per-record update a ``per_record`` query emitted: (seq, metric, key, value)."""
-    return state.read_all(spark, out.updates, "seq long, " + LINES_SCHEMA)
+    """Every per-record update a query emitted: (seq, metric, key, value)."""
+    return batches.read_batches(spark, out.log, UPDATES_SCHEMA, partition_columns=True).select("seq", "metric", "key", "value")

@@ -82,6 +82,17 @@ def test_per_record_updates_stream_equals_batch_history(spark):
     assert got == want
 
 
+def test_one_query_publishes_the_updates_of_all_metrics(spark):
+    """Several metrics share one state, over a restart too, and each still has its own log."""
+    root = tempfile.mkdtemp(prefix="stream-all-updates-")
+    out = SM.MetricOutput(f"{root}/metrics")
+    for files in (FILES[:1], FILES[1:]):
+        write_files(spark, f"{root}/source", files)
+        run([SM.start_updates(spark, stream(spark, f"{root}/source"), SM.four_metrics(), out)])
+    got = sorted(map(tuple, SM.per_record_updates(spark, out).collect()))
+    assert got == sorted(map(tuple, H.metric_update_history(all_records(spark)).collect()))
+
+
 def test_only_the_state_has_a_fixed_number_of_partitions(spark):
     """All jobs after the stateful step fit their tasks to the few rows of the batch."""
     root = tempfile.mkdtemp(prefix="stream-tasks-")
